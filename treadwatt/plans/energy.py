@@ -91,7 +91,8 @@ def _first_device(spark: SparkSession, data_dir: str) -> str | None:
 def site_feasibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site against the first device of the catalog (by id)."""
     t = tables(spark, data_dir)
-    return feasibility.site_feasibility(site_metrics(spark, data_dir), t.devices, _first_device(spark, data_dir))
+    return feasibility.site_feasibility(site_metrics(spark, data_dir), t.devices, _first_device(spark, data_dir)).select(
+        "city", "location", "runtime_days", "coverage_pct", "coverage_capped", "tier", "activation_rate_pct")
 
 
 def device_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,12 +104,13 @@ def device_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device coverage rows by coverage, highest first."""
-    return feasibility.rank_devices(device_coverage(spark, data_dir))
+    return feasibility.rank_devices(device_coverage(spark, data_dir)).select("position", "id", "coverage_pct")
 
 
 def rank_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sites by watt-hours, highest first."""
-    return feasibility.rank_locations(site_metrics(spark, data_dir))
+    return feasibility.rank_locations(site_metrics(spark, data_dir)).select(
+        "position", "city", "location", "total_watt_hours")
 
 
 def feasibility_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ days, UTC, up to the reporting clock)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import timeseries as ts
 from .common import facts, first_value, tables
@@ -29,9 +30,8 @@ def daily_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_city(spark: SparkSession, data_dir: str) -> str:
     """The first city name (binary order) among cities that have sites."""
     t = tables(spark, data_dir)
-    named = t.cities.join(t.chokepoints.select("city_id").distinct(), t.cities["id"] == t.chokepoints["city_id"],
-                          "left_semi")
-    return first_value(named, "name")
+    sited = t.chokepoints.select(F.col("city_id").alias("id"))
+    return first_value(t.cities.join(sited, "id", "left_semi"), "name")
 
 
 def daily_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
