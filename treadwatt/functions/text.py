@@ -36,14 +36,23 @@ def is_whitespace_only(c: Column) -> Column:
     return c.isNull() | c.rlike(r"^\s*$")
 
 
+DAY_MICROS = 86_400_000_000
+
+
+def _utc_day_start_micros(ts: Column) -> Column:
+    micros = F.unix_micros(ts)
+    return micros - F.pmod(micros, F.lit(DAY_MICROS))
+
+
 def utc_date(ts: Column) -> Column:
-    """Calendar date of an instant in UTC, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+    """Calendar date of an instant in UTC, whatever the session time zone (integer
+    arithmetic on epoch microseconds)."""
+    return F.date_from_unix_date((_utc_day_start_micros(ts) / F.lit(DAY_MICROS)).cast("int"))
 
 
 def utc_midnight(ts: Column) -> Column:
     """UTC midnight of the day of an instant."""
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)) * F.lit(86_400_000_000))
+    return F.timestamp_micros(_utc_day_start_micros(ts))
 
 
 def local_date(ts: Column, tz: str) -> Column:
