@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from ..config import (DEFAULT_AS_OF, DEFAULT_TILE, EVENT_FIELDS, EVENT_TYPE, MAX_EVENT_ID_LENGTH,
                       MAX_PAYLOAD_BYTES, TileModel)
 from ..functions import energy
+from ..functions.partitioning import spread_narrow_input
 from ..functions.text import (EPOCH_INT_PATTERN, EPOCH_NUMBER_PATTERN, UUID_PATTERN,
                               ZONED_INSTANT_PATTERN, is_blank, jvm_trim, utc_date)
 
@@ -171,7 +172,7 @@ def route_events(raw: DataFrame, tiles: DataFrame, as_of: dt.datetime | None = N
     Admission is one left join with the tile catalog. Rows that cannot be admitted carry a
     join key that matches no tile and spreads evenly, so they never pile up in one
     partition; a hot tile is split by adaptive skew-join handling."""
-    df = validate_events(decode_events(gate_payloads(raw, max_bytes)), as_of, tile)
+    df = validate_events(decode_events(gate_payloads(spread_narrow_input(raw), max_bytes)), as_of, tile)
     candidate = F.col("gate").isNull() & F.col("decode_ok") & (F.size("violations") == 0)
     df = df.withColumn("_candidate", candidate).withColumn(
         "_join_key",
@@ -208,7 +209,7 @@ def event_violations(raw: DataFrame, as_of: dt.datetime | None = None,
                      max_bytes: int = MAX_PAYLOAD_BYTES, tile: TileModel = DEFAULT_TILE) -> DataFrame:
     """For each non-blank, not oversized, decodable payload that breaks a rule: its
     ``arrival_seq`` and the sorted names of the broken fields."""
-    df = validate_events(decode_events(gate_payloads(raw, max_bytes)), as_of, tile)
+    df = validate_events(decode_events(gate_payloads(spread_narrow_input(raw), max_bytes)), as_of, tile)
     return (df.filter(F.col("gate").isNull() & F.col("decode_ok") & (F.size("violations") > 0))
             .select("arrival_seq", F.col("violations").alias("fields")))
 
