@@ -119,3 +119,102 @@ def test_stream_equals_batch_and_restarts(spark, scratch_dir):
     want = {r["request_id"]: r["allowed"] for r in qt.quota_decisions(qt.attribute_requests(df), SMALL).collect()}
     assert len(out) == len(rows)
     assert got == want
+
+
+def brute_force_state(rows, rules):
+    machine = qt.QuotaMachine(rules)
+    states = {}
+    for rid, micros, client in sorted(rows, key=lambda r: (r[2], r[1], r[0])):
+        s = states.get(client) or machine.start(micros)
+        states[client] = s
+        machine.decide(s, micros)
+    return states
+
+
+def _history(seed, n, clients):
+    """Bursts, pauses of minutes and of days, and one client with most of the traffic."""
+    rnd = random.Random(seed)
+    rows, t = [], 0.0
+    for rid in range(1, n + 1):
+        t += rnd.choice([0, 0.2, 0.5, 1, 5, 61, 70, 400, 4000, 90000, 200000])
+        client = "10.0.0.1" if rnd.random() < 0.4 else f"10.0.0.{rnd.randint(2, clients)}"
+        rows.append((rid, T0 + dt.timedelta(seconds=t), "/api/v1/a", None, client))
+    return rows
+
+
+def _micros(rows):
+    epoch = dt.datetime(1970, 1, 1)
+    return [(r[0], (r[1] - epoch) // dt.timedelta(microseconds=1), r[4]) for r in rows]
+
+
+def _state_micros(row):
+    out = {}
+    for k in qt.STATE_FIELDS:
+        v = row[k]
+        if isinstance(v, dt.datetime):
+            v = (v.replace(tzinfo=None) - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+        out[k] = v
+    return out
+
+
+NO_BLOCK = QuotaRules(limit=2, window_seconds=60, penalty_minutes=(5, 15, 30, 1440), block_after=5, reset_hours=24)
+SHORT_RESET = QuotaRules(limit=3, window_seconds=10, penalty_minutes=(1, 2), block_after=4, reset_hours=1)
+
+
+def test_pieces_of_one_history_match_the_sequential_replay(spark):
+    rows = _history(11, 4000, 7)
+    df = spark.createDataFrame(rows, schemas.REQUESTS)
+    attributed = qt.attribute_requests(df)
+    for rules in (SMALL, NO_BLOCK, SHORT_RESET):
+        got = {r["request_id"]: r["allowed"] for r in qt.quota_decisions(attributed, rules, 5).collect()}
+        assert got == brute_force(_micros(rows), rules), rules
+        want_state = {c: dict(zip(qt.STATE_FIELDS, s.as_row()))
+                      for c, s in brute_force_state(_micros(rows), rules).items()}
+        got_state = {r["client_ip"]: _state_micros(r) for r in qt.quota_state(attributed, rules, 5).collect()}
+        assert got_state == want_state, rules
+    assert qt.can_block(SMALL) and qt.can_block(SHORT_RESET) and not qt.can_block(NO_BLOCK)
+
+
+def _bursts(seed, clients, sessions):
+    """Per client: bursts of requests a second apart, minutes between bursts, days
+    between sessions; enough repeated bursts to reach a permanent block."""
+    rnd = random.Random(seed)
+    rows = []
+    for k in range(clients):
+        t = rnd.uniform(0, 3000)
+        for _ in range(sessions):
+            for _ in range(rnd.randint(1, 6)):
+                for _ in range(rnd.randint(1, 7)):
+                    rows.append((T0 + dt.timedelta(seconds=t), f"10.0.2.{k}"))
+                    t += rnd.choice([0.3, 1.0, 2.0])
+                t += rnd.choice([65, 130, 400, 1000])
+            t += rnd.choice([3 * 3600, 2 * 86400, 5 * 86400])
+    rows.sort()
+    return [(i + 1, ts, "/api/v1/a", None, c) for i, (ts, c) in enumerate(rows)]
+
+
+def test_blocks_carry_over_into_later_pieces(spark):
+    rows = _bursts(2, 6, 12)
+    attributed = qt.attribute_requests(spark.createDataFrame(rows, schemas.REQUESTS))
+    for rules in (SMALL, SHORT_RESET):
+        got = {r["request_id"]: r["allowed"] for r in qt.quota_decisions(attributed, rules, 4).collect()}
+        assert got == brute_force(_micros(rows), rules), rules
+        want_state = {c: dict(zip(qt.STATE_FIELDS, s.as_row()))
+                      for c, s in brute_force_state(_micros(rows), rules).items()}
+        got_state = {r["client_ip"]: _state_micros(r) for r in qt.quota_state(attributed, rules, 4).collect()}
+        assert got_state == want_state, rules
+        assert any(s["permanently_blocked"] for s in want_state.values())
+    pieces = qt.segment_history(attributed, SHORT_RESET).groupBy("client").agg({"_seg": "count"}).collect()
+    assert min(r[1] for r in pieces) > 1
+
+
+def test_a_busy_client_is_split_into_pieces(spark):
+    rows = _history(5, 3000, 4)
+    pieces = qt.segment_history(qt.attribute_requests(spark.createDataFrame(rows, schemas.REQUESTS)), SMALL)
+    per_piece = pieces.filter("client = '10.0.0.1'").groupBy("_seg").count().collect()
+    assert len(per_piece) > 5
+    assert max(r["count"] for r in per_piece) < 0.5 * sum(r["count"] for r in per_piece)
+
+
+def test_default_rules_never_block():
+    assert not qt.can_block(qt.DEFAULT_QUOTA)

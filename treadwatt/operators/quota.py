@@ -4,10 +4,12 @@ A client is named by the first hop of ``X-Forwarded-For``, else its peer address
 client's requests are judged in order by a small state machine: a fixed window that
 restarts at the first request after it ends, escalating penalties for going over the
 limit, a permanent block after enough violations, and a violation reset after a quiet
-day. The machine is sequential per client, so it runs where Spark has put each client's
-requests together and in order: the log is hash-partitioned by client and sorted within
-partitions, and ``mapInPandas`` walks each partition's Arrow batches once, holding only
-the current client's state.
+day. The machine is sequential per client, but a client's history falls into pieces that
+start from a fresh state: after a silence of one window that comes long enough after the
+last possible violation, nothing of the past matters (except a permanent block). The log
+is cut there, each piece is hash-partitioned on (client, piece start) and sorted within
+partitions, and ``mapInPandas`` walks the pieces' Arrow batches, holding one piece's state
+at a time. A client with most of the traffic is thus walked by many tasks at once.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from ..config import DEFAULT_AS_OF, DEFAULT_QUOTA, QuotaRules
 from ..functions.text import jvm_trim
@@ -115,49 +118,131 @@ STATE_MICROS_SCHEMA = T.StructType([
 ])
 
 
-def _ordered(attributed: DataFrame, num_partitions: int | None) -> DataFrame:
-    keyed = attributed.select("client", F.unix_micros("ts").alias("_t"), "request_id")
-    parts = keyed.repartition(num_partitions, "client") if num_partitions else keyed.repartition("client")
-    return parts.sortWithinPartitions("client", "_t", "request_id")
+def state_horizon_micros(rules: QuotaRules) -> int:
+    """How long after its last possible violation a client's quota state is forgotten:
+    the longest of the window, the longest penalty and the violation reset."""
+    return max(rules.window_seconds * 1_000_000, max(rules.penalty_minutes) * MINUTE_MICROS,
+               rules.reset_hours * 60 * MINUTE_MICROS)
+
+
+def can_block(rules: QuotaRules) -> bool:
+    """Whether a permanent block is reachable. The n-th violation comes no earlier than the
+    end of the (n-1)-th penalty, so when the first ``block_after - 1`` penalties already
+    last as long as the violation reset, the count is always cleared before it reaches
+    ``block_after``."""
+    steps = [rules.penalty_minutes[min(n, len(rules.penalty_minutes) - 1)] for n in range(rules.block_after - 1)]
+    return sum(steps) * MINUTE_MICROS < rules.reset_hours * 60 * MINUTE_MICROS
+
+
+def segment_history(attributed: DataFrame, rules: QuotaRules) -> DataFrame:
+    """The attributed requests with ``_t`` (epoch microseconds) and ``_seg``, the start of
+    an independent piece of the client's history.
+
+    A piece starts at a request that follows a silence of at least one window and comes a
+    state horizon after the last request that could have been a violation. There the
+    window restarts, any penalty has passed and violations are cleared, so the piece can
+    be judged from a fresh state (a permanent block, if the rules allow one, is carried
+    over separately). A violation needs more than ``limit`` requests within one window,
+    hence within two neighbouring window-sized buckets, so only buckets where those two
+    counts add up beyond the limit can hold one.
+
+    The cut points come from per-client bucket summaries (count, first and last time),
+    an aggregate combined map-side, whose size follows the time span, not the request
+    volume. Each request finds its piece by an equi-join on (client, bucket), so a client
+    with most of the traffic is spread over many keys."""
+    width = rules.window_seconds * 1_000_000
+    limit = max(1, rules.limit)
+    keyed = attributed.select("request_id", "client", F.unix_micros("ts").alias("_t")) \
+        .withColumn("_b", F.floor(F.col("_t") / F.lit(width)).cast("long"))
+    buckets = keyed.groupBy("client", "_b").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_first"), F.max("_t").alias("_last"))
+    by_client = Window.partitionBy("client").orderBy("_b")
+    before = by_client.rowsBetween(Window.unboundedPreceding, -1)
+    upto = by_client.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev_b, prev_n, prev_last = (F.lag(c).over(by_client) for c in ("_b", "_n", "_last"))
+    hot = (F.col("_n") + F.when(prev_b == F.col("_b") - 1, prev_n).otherwise(F.lit(0))) > F.lit(limit)
+    marked = buckets.withColumns({"_hot": hot, "_prev_last": prev_last})
+    last_hot = F.max(F.when(F.col("_hot"), F.col("_last"))).over(before)
+    cut = (F.col("_prev_last").isNull()
+           | (((F.col("_first") - F.col("_prev_last")) >= F.lit(width))
+              & (last_hot.isNull() | ((F.col("_first") - last_hot) >= F.lit(state_horizon_micros(rules))))))
+    pieces = marked.withColumn("_cut", cut) \
+        .select("client", "_b", F.max(F.when(F.col("_cut"), F.col("_b"))).over(upto).alias("_seg"))
+    return keyed.join(pieces, ["client", "_b"]).select("request_id", "client", "_t", "_seg")
+
+
+def _ordered(segmented: DataFrame, num_partitions: int | None) -> DataFrame:
+    keys = ("client", "_seg")
+    parts = segmented.repartition(num_partitions, *keys) if num_partitions else segmented.repartition(*keys)
+    return parts.sortWithinPartitions("client", "_seg", "_t", "request_id")
 
 
 _NULLABLE_INTS = {"window_start": "Int64", "request_count": "Int32", "violation_count": "Int32",
                   "first_violation_at": "Int64", "penalty_until": "Int64", "last_seen_at": "Int64"}
 
+WALK_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("client", T.StringType()),
+    T.StructField("_seg", T.LongType()),
+    T.StructField("allowed", T.BooleanType()),
+])
+
+PIECE_STATE_SCHEMA = T.StructType([T.StructField("_seg", T.LongType()), *STATE_MICROS_SCHEMA.fields])
+
 
 def _state_frame(rows: list[tuple]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=["client_ip", *STATE_FIELDS]).astype(_NULLABLE_INTS)
+    return pd.DataFrame(rows, columns=["_seg", "client_ip", *STATE_FIELDS]).astype(_NULLABLE_INTS)
 
 
 def _walk(batches: Iterator[pd.DataFrame], rules: QuotaRules, emit_state: bool) -> Iterator[pd.DataFrame]:
+    """Walks sorted (client, piece) runs, each from a fresh state; yields decisions, or
+    the state at the end of every piece."""
     machine = QuotaMachine(rules)
-    client, state = None, None
+    key, state = None, None
     for pdf in batches:
         clients = pdf["client"].tolist()
+        segs = pdf["_seg"].tolist()
         times = pdf["_t"].tolist()
         ids = pdf["request_id"].tolist()
         allowed, finished = [], []
-        for c, t, rid in zip(clients, times, ids):
-            if c != client:
+        for c, g, t in zip(clients, segs, times):
+            if (c, g) != key:
                 if state is not None and emit_state:
-                    finished.append((client, *state.as_row()))
-                client, state = c, machine.start(t)
+                    finished.append((key[1], key[0], *state.as_row()))
+                key, state = (c, g), machine.start(t)
             allowed.append(machine.decide(state, t))
         if emit_state:
             if finished:
                 yield _state_frame(finished)
         else:
-            yield pd.DataFrame({"request_id": ids, "client": clients, "allowed": allowed})
+            yield pd.DataFrame({"request_id": ids, "client": clients, "_seg": segs, "allowed": allowed})
     if emit_state and state is not None:
-        yield _state_frame([(client, *state.as_row())])
+        yield _state_frame([(key[1], key[0], *state.as_row())])
+
+
+def _walked(attributed: DataFrame, rules: QuotaRules, num_partitions: int | None, emit_state: bool) -> DataFrame:
+    schema = PIECE_STATE_SCHEMA if emit_state else WALK_SCHEMA
+    return _ordered(segment_history(attributed, rules), num_partitions).mapInPandas(
+        lambda it: _walk(it, rules, emit_state), schema)
 
 
 def quota_decisions(attributed: DataFrame, rules: QuotaRules = DEFAULT_QUOTA,
                     num_partitions: int | None = None) -> DataFrame:
     """One row per attributed request: allowed or denied, judged per client in
-    (ts, request_id) order."""
-    return _ordered(attributed, num_partitions).mapInPandas(
-        lambda it: _walk(it, rules, emit_state=False), DECISION_SCHEMA)
+    (ts, request_id) order.
+
+    Each independent piece of a client's history is walked in its own task. When the
+    rules allow a permanent block, every piece after a client's first blocking piece is
+    denied; the blocking pieces are found from the piece states, one row per piece."""
+    walked = _walked(attributed, rules, num_partitions, emit_state=False)
+    if not can_block(rules):
+        return walked.select("request_id", "client", "allowed")
+    blocked = (_walked(attributed, rules, num_partitions, emit_state=True)
+               .filter(F.col("permanently_blocked"))
+               .groupBy(F.col("client_ip").alias("client")).agg(F.min("_seg").alias("_block_seg")))
+    after_block = F.coalesce(F.col("_seg") > F.col("_block_seg"), F.lit(False))
+    return (walked.join(blocked, "client", "left")
+            .select("request_id", "client", (F.col("allowed") & ~after_block).alias("allowed")))
 
 
 def _state_times(df: DataFrame) -> DataFrame:
@@ -169,9 +254,25 @@ def _state_times(df: DataFrame) -> DataFrame:
 
 def quota_state(attributed: DataFrame, rules: QuotaRules = DEFAULT_QUOTA,
                 num_partitions: int | None = None) -> DataFrame:
-    """Each client's quota state after its whole log (no expiry during the run)."""
-    raw = _ordered(attributed, num_partitions).mapInPandas(
-        lambda it: _walk(it, rules, emit_state=True), STATE_MICROS_SCHEMA)
+    """Each client's quota state after its whole log (no expiry during the run).
+
+    Combined from the state at the end of each piece: the last piece's window and
+    violations, the latest penalty ever set (a penalty time is kept once passed) and the
+    latest request seen; or, for a client blocked for good, the state of its first
+    blocking piece with the latest request seen."""
+    pieces = _walked(attributed, rules, num_partitions, emit_state=True)
+    fields = [F.col(c) for c in STATE_FIELDS]
+    last = F.max_by(F.struct(*fields), F.col("_seg"))
+    first_block = F.min(F.when(F.col("permanently_blocked"), F.struct(F.col("_seg"), *fields)))
+    per_client = pieces.groupBy("client_ip").agg(
+        last.alias("_last"), first_block.alias("_block"),
+        F.max("penalty_until").alias("_penalty"), F.max("last_seen_at").alias("_seen"))
+    blocked = F.col("_block").isNotNull()
+    columns = {c: F.when(blocked, F.col(f"_block.{c}")).otherwise(F.col(f"_last.{c}")) for c in STATE_FIELDS}
+    columns["penalty_until"] = F.when(blocked, F.col("_block.penalty_until")).otherwise(F.col("_penalty"))
+    columns["permanently_blocked"] = blocked
+    columns["last_seen_at"] = F.col("_seen")
+    raw = per_client.select("client_ip", *[columns[c].alias(c) for c in STATE_FIELDS])
     return _state_times(raw)
 
 
