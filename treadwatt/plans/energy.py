@@ -228,3 +228,46 @@ SELECT coalesce(sum(total_joules), 0.0) AS total_joules, coalesce(sum(total_watt
          AS activation_rate_pct
 FROM lm
 """)
+
+_TIER = ("CASE WHEN {c} IS NULL THEN 'no_target' WHEN {c} < 50 THEN 'insufficient' "
+         "WHEN {c} <= 100 THEN 'partial' ELSE 'viable' END")
+
+_COVERAGE_CTE = f"""
+cov AS (
+  SELECT d.id, d.name, d.daily_required_wh,
+         CASE WHEN d.daily_required_wh > 0 THEN n.wh / d.daily_required_wh END AS runtime_days,
+         CASE WHEN d.daily_required_wh > 0 THEN n.wh / d.daily_required_wh * 100.0 END AS coverage_pct
+  FROM devices d CROSS JOIN (SELECT coalesce({_WH}, 0.0) AS wh FROM facts) n
+)
+"""
+
+DEVICE_COVERAGE_SQL = with_ctes(FACTS_CTE, _COVERAGE_CTE, body=f"""
+SELECT id, name, daily_required_wh, runtime_days, coverage_pct, {_TIER.format(c="coverage_pct")} AS tier FROM cov
+""")
+
+RANK_DEVICES_SQL = with_ctes(FACTS_CTE, _COVERAGE_CTE, body="""
+SELECT (row_number() OVER (ORDER BY coverage_pct DESC NULLS LAST, name, id) - 1)::INTEGER AS position,
+       id, coverage_pct
+FROM cov
+""")
+
+# Every site against the device with the smallest id.
+SITE_FEASIBILITY_SQL = with_ctes(FACTS_CTE, SITE_METRICS_CTE, body=f"""
+SELECT city, location, runtime_days, coverage_pct, least(coverage_pct, 100.0) AS coverage_capped,
+       {_TIER.format(c="coverage_pct")} AS tier, activation_rate_pct
+FROM (
+  SELECT lm.city, lm.location,
+         CASE WHEN dev.load > 0 THEN lm.total_watt_hours / dev.load END AS runtime_days,
+         CASE WHEN dev.load > 0 THEN lm.total_watt_hours / dev.load * 100.0 END AS coverage_pct,
+         CASE WHEN lm.total_compressions > 0
+              THEN lm.successful_activations / lm.total_compressions * 100.0 END AS activation_rate_pct
+  FROM lm LEFT JOIN (SELECT daily_required_wh AS load FROM devices
+                     WHERE id = (SELECT min(id) FROM devices)) dev ON true
+)
+""")
+
+RANK_LOCATIONS_SQL = with_ctes(FACTS_CTE, SITE_METRICS_CTE, body="""
+SELECT (row_number() OVER (ORDER BY total_watt_hours DESC, city, location) - 1)::INTEGER AS position,
+       city, location, total_watt_hours
+FROM lm
+""")

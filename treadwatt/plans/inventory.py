@@ -171,3 +171,33 @@ SELECT chokepoint_id, dimension,
        count(*)::BIGINT AS tiles
 FROM lab GROUP BY 1, 2, 3
 """
+
+_STATUS_CTE = """
+st AS (
+  SELECT *, CASE WHEN stale THEN 'stale' WHEN last_compression_at IS NULL THEN 'no_activity' END AS status,
+         CASE WHEN last_compression_at IS NOT NULL THEN greatest(0,
+           (epoch_us(TIMESTAMP '2026-01-01 00:00:00') - epoch_us(last_compression_at)) // 86400000000)::BIGINT
+         END AS idle_days
+  FROM det
+)
+"""
+
+TILE_STATUS_SQL = with_ctes(FACTS_CTE, TILE_DIM_CTE, _ACT_CTE, _DETAILS_CTE, _STATUS_CTE, body="""
+SELECT tile_id, chokepoint_id, active, stale, status, idle_days, total_compressions FROM st
+""")
+
+SITE_INVENTORY_REPORT_SQL = with_ctes(FACTS_CTE, TILE_DIM_CTE, _ACT_CTE, _DETAILS_CTE, body="""
+SELECT d.chokepoint_id, ci.name AS city_name, c.name AS chokepoint_name, count(*)::BIGINT AS registered,
+       count(*) FILTER (WHERE d.active)::BIGINT AS active, count(*) FILTER (WHERE d.stale)::BIGINT AS stale,
+       sum(d.total_compressions)::BIGINT AS total_compressions, max(d.last_compression_at) AS last_compression_at
+FROM det d JOIN chokepoints c ON c.id = d.chokepoint_id JOIN cities ci ON ci.id = c.city_id
+GROUP BY d.chokepoint_id, ci.name, c.name
+""")
+
+# The first page (50 rows) of the tiles of the site with the smallest id.
+TILES_PAGE_SQL = with_ctes(FACTS_CTE, TILE_DIM_CTE, _ACT_CTE, _DETAILS_CTE, body="""
+SELECT (row_number() OVER (ORDER BY tile_id) - 1)::INTEGER AS position, tile_id, manufacturer_name, active,
+       last_compression_at, total_compressions
+FROM det WHERE chokepoint_id = (SELECT min(id) FROM chokepoints)
+ORDER BY tile_id LIMIT 50
+""")

@@ -123,3 +123,26 @@ CROSS JOIN (SELECT unnest(generate_series(DATE '2025-12-03', DATE '2026-01-01',
 LEFT JOIN cd ON cd.series = k.series AND cd.day = CAST(d.day AS DATE)
 GROUP BY 1, 2
 """)
+
+# The city whose name comes first among cities with sites, over the default 744-day window.
+DAILY_BY_LOCATION_SQL = with_ctes(FACTS_CTE, body=f"""
+SELECT {_DAY} AS bucket_start, ci.name AS city, c.name AS location, {_MEASURES}
+FROM {_SITE_FACTS}
+CROSS JOIN (SELECT min(name) AS name FROM cities WHERE id IN (SELECT city_id FROM chokepoints)) dc
+WHERE {_SERIES_BOUNDS} AND lower(trim(ci.name)) = lower(trim(dc.name))
+GROUP BY 1, 2, 3
+""")
+
+_FILLED_CTE = "fg AS (" + FILL_DAILY_GAPS_SQL.split(_CITY_DAILY_CTE.strip())[1].strip() + ")"
+
+VISIBLE_NETWORK_TOTAL_SQL = with_ctes(FACTS_CTE, _CITY_DAILY_CTE, _FILLED_CTE, body="""
+SELECT CAST(d.day AS DATE) AS day, greatest(0.0, coalesce(sum(fg.total_watt_hours), 0.0)) AS total_watt_hours
+FROM (SELECT unnest(generate_series(DATE '2025-12-03', DATE '2026-01-01', INTERVAL 1 DAY)) AS day) d
+LEFT JOIN fg ON fg.day = CAST(d.day AS DATE)
+GROUP BY 1
+""")
+
+# Day positions 0 to 6 of the dense city trend.
+SLICE_SERIES_SQL = with_ctes(FACTS_CTE, _CITY_DAILY_CTE, _FILLED_CTE, body="""
+SELECT day, series, total_watt_hours FROM fg WHERE day <= (SELECT min(day) FROM fg) + 6
+""")
