@@ -252,18 +252,38 @@ FROM cov
 """)
 
 # Every site against the device with the smallest id.
-SITE_FEASIBILITY_SQL = with_ctes(FACTS_CTE, SITE_METRICS_CTE, body=f"""
-SELECT city, location, runtime_days, coverage_pct, least(coverage_pct, 100.0) AS coverage_capped,
-       {_TIER.format(c="coverage_pct")} AS tier, activation_rate_pct
-FROM (
-  SELECT lm.city, lm.location,
-         CASE WHEN dev.load > 0 THEN lm.total_watt_hours / dev.load END AS runtime_days,
-         CASE WHEN dev.load > 0 THEN lm.total_watt_hours / dev.load * 100.0 END AS coverage_pct,
-         CASE WHEN lm.total_compressions > 0
-              THEN lm.successful_activations / lm.total_compressions * 100.0 END AS activation_rate_pct
-  FROM lm LEFT JOIN (SELECT daily_required_wh AS load FROM devices
-                     WHERE id = (SELECT min(id) FROM devices)) dev ON true
+_FEASIBILITY_CTE = f"""
+fz AS (
+  SELECT city, location, total_watt_hours, runtime_days, coverage_pct,
+         least(coverage_pct, 100.0) AS coverage_capped, {_TIER.format(c="coverage_pct")} AS tier, activation_rate_pct
+  FROM (
+    SELECT lm.city, lm.location, lm.total_watt_hours,
+           CASE WHEN dev.load > 0 THEN lm.total_watt_hours / dev.load END AS runtime_days,
+           CASE WHEN dev.load > 0 THEN lm.total_watt_hours / dev.load * 100.0 END AS coverage_pct,
+           CASE WHEN lm.total_compressions > 0
+                THEN lm.successful_activations / lm.total_compressions * 100.0 END AS activation_rate_pct
+    FROM lm LEFT JOIN (SELECT daily_required_wh AS load FROM devices
+                       WHERE id = (SELECT min(id) FROM devices)) dev ON true
+  )
 )
+"""
+
+SITE_FEASIBILITY_SQL = with_ctes(FACTS_CTE, SITE_METRICS_CTE, _FEASIBILITY_CTE, body="""
+SELECT city, location, runtime_days, coverage_pct, coverage_capped, tier, activation_rate_pct FROM fz
+""")
+
+FEASIBILITY_REPORT_SQL = with_ctes(FACTS_CTE, SITE_METRICS_CTE, _FEASIBILITY_CTE, body="""
+SELECT (row_number() OVER (ORDER BY total_watt_hours DESC, city, location) - 1)::INTEGER AS position,
+       city, location, total_watt_hours, coverage_pct, tier
+FROM fz
+""")
+
+ACTIVATION_DEVICE_CARDS_SQL = with_ctes(FACTS_CTE, _COVERAGE_CTE, body=f"""
+SELECT (row_number() OVER (ORDER BY coverage_pct DESC NULLS LAST, name, id) - 1)::INTEGER AS position,
+       id, coverage_pct, {_TIER.format(c="coverage_pct")} AS tier, n.total_watt_hours, n.successful_activations
+FROM cov CROSS JOIN (SELECT coalesce({_WH}, 0.0) AS total_watt_hours,
+                            count(*) FILTER (WHERE activation_successful)::BIGINT AS successful_activations
+                     FROM facts) n
 """)
 
 RANK_LOCATIONS_SQL = with_ctes(FACTS_CTE, SITE_METRICS_CTE, body="""
@@ -271,3 +291,4 @@ SELECT (row_number() OVER (ORDER BY total_watt_hours DESC, city, location) - 1):
        city, location, total_watt_hours
 FROM lm
 """)
+

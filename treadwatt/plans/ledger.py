@@ -62,3 +62,9 @@ SELECT n AS total_elements, pages AS total_pages,
        (CASE WHEN 0 > pages - 1 AND pages > 0 THEN pages - 1 ELSE 0 END) >= pages - 1 AS last
 FROM (SELECT count(*)::BIGINT AS n, ceil(count(*) / 50.0)::BIGINT AS pages FROM led)
 """)
+
+LEDGER_FILTERED_SQL = with_ctes(FACTS_CTE, LEDGER_CTE, body="""
+SELECT id, event_id, tile_id, city, location, manufacturer_name, calculated_energy_joules, impact_multiplier,
+       activation_successful, event_timestamp
+FROM led
+""")

@@ -82,3 +82,15 @@ SELECT scenario_id, force_newtons, joules_per_step, activated, joules_per_step *
        joules_per_step >= 4.99 AS at_max
 FROM scored
 """
+
+SCENARIO_DEVICE_CARDS_SQL = "WITH " + _NORM + _SCORED + """
+SELECT s.scenario_id, d.id AS device_id,
+       CASE WHEN d.daily_required_wh > 0 THEN s.wh / d.daily_required_wh END AS runtime_days,
+       CASE WHEN d.daily_required_wh > 0 THEN s.wh / d.daily_required_wh * 100.0 END AS coverage_pct,
+       CASE WHEN NOT (d.daily_required_wh > 0) OR d.daily_required_wh IS NULL THEN 'no_target'
+            WHEN s.wh / d.daily_required_wh * 100.0 < 50 THEN 'insufficient'
+            WHEN s.wh / d.daily_required_wh * 100.0 <= 100 THEN 'partial' ELSE 'viable' END AS tier
+FROM (SELECT scenario_id, floor(joules_per_step * compressions / 3600.0 * 1000.0 + 0.5) / 1000.0 AS wh
+      FROM scored) s
+CROSS JOIN devices d
+"""
