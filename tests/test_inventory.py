@@ -85,3 +85,28 @@ def test_active_tiles_fails_when_none(spark):
     import pytest
     with pytest.raises(Exception):
         inv.active_tiles(tiles.filter("false")).collect()
+
+
+def test_lifetime_yield_counts_days_in_service(spark):
+    tiles = spark.createDataFrame([
+        (1, "a", 1, 1, "s", "c", dt.date(2026, 7, 1), None, dt.date(2026, 7, 1), True),
+        (2, "b", 1, 1, "s", "c", dt.date(2026, 6, 27), dt.date(2026, 7, 1), dt.date(2026, 7, 1), False),
+        (3, "c", 1, 1, "s", "c", dt.date(2026, 7, 1), dt.date(2027, 1, 1), dt.date(2026, 7, 1), True),
+        (4, "d", 1, 1, "s", "c", dt.date(2026, 8, 1), None, dt.date(2026, 8, 1), True),
+        (5, "e", 1, 1, "s", "c", dt.date(2026, 7, 6), None, dt.date(2026, 7, 6), True),
+    ], schemas.TILES)
+    t = dt.datetime(2026, 7, 2, 8)
+    facts = spark.createDataFrame([
+        (1, "e1", "tile_compression", "a", 80.0, 1.2, 941.76, 3600.0, True, t, t),
+        (2, "e2", "tile_compression", "a", 80.0, 1.2, 941.76, 3600.0, True, t, t),
+        (3, "e3", "tile_compression", "b", 40.0, 1.0, 392.4, 0.0, False, t, t),
+    ], schemas.FACTS)
+    got = {r["tile_id"]: r for r in inv.tile_lifetime_yield(tiles, facts, AS_OF).collect()}
+    # Installed on the 1st, clock on the 6th: six days, both ends counted.
+    assert got["a"]["service_days"] == 6 and got["a"]["total_watt_hours"] == 2.0
+    assert abs(got["a"]["wh_per_day"] - 2.0 / 6) < 1e-12 and got["a"]["total_compressions"] == 2
+    assert got["b"]["service_end"] == dt.date(2026, 7, 1) and got["b"]["service_days"] == 5
+    assert got["b"]["wh_per_day"] == 0.0 and got["b"]["total_compressions"] == 1
+    assert got["c"]["service_end"] == dt.date(2026, 7, 6) and got["c"]["service_days"] == 6
+    assert got["d"]["service_days"] is None and got["d"]["wh_per_day"] is None
+    assert got["e"]["service_days"] == 1 and got["e"]["total_compressions"] == 0

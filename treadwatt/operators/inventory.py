@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_AS_OF, STALE_AFTER_DAYS
 from ..functions.ordering import small_position, with_position
+from ..functions.energy import watt_hours_rounded
 from .dimensions import tile_dimension
 from .ledger import clamp_size
+from .metrics import per_tile_totals
 
 EM_DASH = "—"
 DAY_MICROS = 86_400_000_000
@@ -225,3 +227,27 @@ def sort_inventory(status: DataFrame, sort: str = "tile_id", descending: bool =
         key = F.col(sort)
     first = key.desc_nulls_last() if descending else key.asc_nulls_last()
     return with_position(status, [first, F.col("tile_id").asc()])
+
+
+def tile_lifetime_yield(tiles: DataFrame, facts: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+    """Per tile of the catalog: days in service and harvested energy per day in service,
+    to spot weak tiles.
+
+    Service runs from ``installation_date`` to ``removal_date``, or to the UTC date of
+    ``as_of`` when the tile is not removed or removed later; both ends count. A tile not
+    yet in service has null days and yield. Facts are reduced per tile (map-side, so a
+    hot tile costs one row per task) before the join with the catalog; tiles without
+    facts have zero energy."""
+    now = (as_of or DEFAULT_AS_OF).astimezone(dt.timezone.utc).date()
+    end = F.least(F.coalesce(F.col("removal_date"), F.lit(now)), F.lit(now))
+    days = F.datediff(end, F.col("installation_date")) + 1
+    joules = F.coalesce(F.col("_joules"), F.lit(0.0))
+    return (tiles.select("tile_id", "chokepoint_id", "is_active", "installation_date", "removal_date")
+            .join(per_tile_totals(facts), "tile_id", "left")
+            .select(
+                "tile_id", "chokepoint_id", "is_active", "installation_date", end.alias("service_end"),
+                F.when(days >= 1, days).cast("int").alias("service_days"),
+                F.coalesce(F.col("_count"), F.lit(0)).cast("bigint").alias("total_compressions"),
+                watt_hours_rounded(joules).alias("total_watt_hours"),
+                F.when(days >= 1, joules / F.lit(3600.0) / days).alias("wh_per_day"),
+            ))

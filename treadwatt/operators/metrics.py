@@ -151,3 +151,30 @@ def known_sites(metrics: DataFrame, city: str | None = None) -> DataFrame:
         pairs = pairs.filter(F.col("city") == F.lit(city))
     return pairs.distinct().withColumn(
         "label", F.concat(F.col("city"), F.lit(" " + EM_DASH + " "), F.col("location")))
+
+
+def place_type_metrics(facts: DataFrame, tiles: DataFrame, chokepoints: DataFrame,
+                       place_types: DataFrame) -> DataFrame:
+    """The four measures per place type and traffic tier, with the number of sites that
+    have facts and the activation rate, to compare how kinds of site perform.
+
+    Facts are reduced per tile, then per site, before the catalog joins, so the joins
+    carry one row per site. A site whose place type is not in ``place_types`` is counted
+    under a null type."""
+    per_site = (per_tile_totals(facts)
+                .join(tiles.select("tile_id", "chokepoint_id"), "tile_id")
+                .groupBy("chokepoint_id")
+                .agg(F.sum("_joules").alias("_joules"), F.sum("_count").alias("_count"),
+                     F.sum("_activations").alias("_activations")))
+    kinds = place_types.select(F.col("id").alias("place_type_id"), F.col("code").alias("place_type_code"),
+                               F.col("label").alias("place_type_label"), "traffic_tier")
+    sites = chokepoints.select(F.col("id").alias("chokepoint_id"), "place_type_id").join(kinds, "place_type_id", "left")
+    grouped = (per_site.join(sites, "chokepoint_id")
+               .groupBy("place_type_code", "place_type_label", "traffic_tier")
+               .agg(F.count(F.lit(1)).alias("site_count"), F.sum("_joules").alias("_j"),
+                    F.sum("_count").alias("_n"), F.sum("_activations").alias("_a")))
+    return grouped.select(
+        "place_type_code", "place_type_label", "traffic_tier", "site_count",
+        *_measures(F.col("_j"), F.col("_n"), F.col("_a")),
+        F.when(F.col("_n") > 0, F.col("_a") / F.col("_n") * 100.0).alias("activation_rate_pct"),
+    )

@@ -122,6 +122,12 @@ def feasibility_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "position", "city", "location", "total_watt_hours", "coverage_pct", "tier")
 
 
+def site_energy_by_place_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy, compressions and activations per place type and traffic tier."""
+    t = tables(spark, data_dir)
+    return metrics.place_type_metrics(facts(spark, data_dir), t.tiles, t.chokepoints, t.place_types)
+
+
 def activation_device_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network summary's watt-hours and activations beside each device's coverage."""
     t = tables(spark, data_dir)
@@ -292,3 +298,14 @@ SELECT (row_number() OVER (ORDER BY total_watt_hours DESC, city, location) - 1):
 FROM lm
 """)
 
+
+SITE_ENERGY_BY_PLACE_TYPE_SQL = with_ctes(FACTS_CTE, body=f"""
+SELECT p.code AS place_type_code, p.label AS place_type_label, p.traffic_tier,
+       count(DISTINCT c.id)::BIGINT AS site_count, sum(calculated_energy_joules) AS total_joules,
+       {_WH} AS total_watt_hours, count(*)::BIGINT AS total_compressions,
+       count(*) FILTER (WHERE activation_successful)::BIGINT AS successful_activations,
+       count(*) FILTER (WHERE activation_successful) / count(*) * 100.0 AS activation_rate_pct
+FROM facts f JOIN tiles t ON t.tile_id = f.tile_id JOIN chokepoints c ON c.id = t.chokepoint_id
+LEFT JOIN place_types p ON p.id = c.place_type_id
+GROUP BY 1, 2, 3
+""")

@@ -70,6 +70,12 @@ def tiles_page(spark: SparkSession, data_dir: str) -> DataFrame:
         "position", "tile_id", "manufacturer_name", "active", "last_compression_at", "total_compressions")
 
 
+def tile_lifetime_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tile's days in service and energy per day in service."""
+    t = tables(spark, data_dir)
+    return inv.tile_lifetime_yield(t.tiles, facts(spark, data_dir))
+
+
 def inventory_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tile counts, stale tiles and compressions per site."""
     return inv.inventory_summary(inv.tile_status(_details(spark, data_dir))).drop("last_compression_at")
@@ -201,3 +207,18 @@ SELECT (row_number() OVER (ORDER BY tile_id) - 1)::INTEGER AS position, tile_id,
 FROM det WHERE chokepoint_id = (SELECT min(id) FROM chokepoints)
 ORDER BY tile_id LIMIT 50
 """)
+
+# Service ends at the removal date or at 2026-01-01, whichever comes first; both ends count.
+TILE_LIFETIME_YIELD_SQL = with_ctes(FACTS_CTE, body="""
+SELECT t.tile_id, t.chokepoint_id, t.is_active, t.installation_date,
+       least(coalesce(t.removal_date, DATE '2026-01-01'), DATE '2026-01-01') AS service_end,
+       CASE WHEN days >= 1 THEN days END::INTEGER AS service_days,
+       coalesce(p.n, 0)::BIGINT AS total_compressions,
+       floor(coalesce(p.j, 0.0) / 3600.0 * 1000.0 + 0.5) / 1000.0 AS total_watt_hours,
+       CASE WHEN days >= 1 THEN coalesce(p.j, 0.0) / 3600.0 / days END AS wh_per_day
+FROM (SELECT *, date_diff('day', installation_date,
+                          least(coalesce(removal_date, DATE '2026-01-01'), DATE '2026-01-01')) + 1 AS days
+      FROM tiles) t
+LEFT JOIN (SELECT tile_id, sum(calculated_energy_joules) AS j, count(*) AS n FROM facts GROUP BY tile_id) p
+  ON p.tile_id = t.tile_id
+""")
