@@ -21,6 +21,21 @@ from pyspark.sql import functions as F
 from .. import schemas
 
 
+def empty_frame(spark: SparkSession, schema) -> DataFrame:
+    """An empty DataFrame of ``schema`` planned on the JVM side (no Python rows)."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def _partition_ids(files: list[str], part: str) -> set[int]:
+    """The values of partition column ``part`` named in file paths (``.../part=N/...``)."""
+    found = set()
+    for path in files:
+        for piece in path.split("/"):
+            if piece.startswith(part + "="):
+                found.add(int(piece.split("=", 1)[1]))
+    return found
+
+
 class FactStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -29,15 +44,26 @@ class FactStore:
     def _path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
-    def _read(self, name: str, schema, part: str) -> DataFrame | None:
+    def _scan(self, name: str) -> DataFrame | None:
         path = self._path(name)
         try:
-            df = self.spark.read.option("basePath", path).parquet(path)
+            return self.spark.read.option("basePath", path).parquet(path)
         except Exception:
             return None
+
+    def _typed(self, df: DataFrame, schema, part: str) -> DataFrame:
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
         return df.select(*cols, F.col(part).cast("long").alias(part))
 
+    def _read(self, name: str, schema, part: str) -> DataFrame | None:
+        df = self._scan(name)
+        return None if df is None else self._typed(df, schema, part)
+
+    def _ids(self, name: str, part: str) -> set[int]:
+        """Partition values of a stored table, from the file listing (no job runs)."""
+        df = self._scan(name)
+        return set() if df is None else _partition_ids(df.inputFiles(), part)
+
     def facts_with_batch(self) -> DataFrame | None:
         return self._read("facts", schemas.FACTS, "batch_id")
 
@@ -45,7 +71,7 @@ class FactStore:
         """Stored facts, optionally only those of batches before ``before``."""
         df = self.facts_with_batch()
         if df is None:
-            return self.spark.createDataFrame([], schemas.FACTS)
+            return empty_frame(self.spark, schemas.FACTS)
         if before is not None:
             df = df.filter(F.col("batch_id") < before)
         return df.drop("batch_id")
@@ -53,34 +79,26 @@ class FactStore:
     def dead_letters(self, before: int | None = None) -> DataFrame:
         df = self._read("dead_letters", schemas.DEAD_LETTERS, "batch_id")
         if df is None:
-            return self.spark.createDataFrame([], schemas.DEAD_LETTERS)
+            return empty_frame(self.spark, schemas.DEAD_LETTERS)
         if before is not None:
             df = df.filter(F.col("batch_id") < before)
         return df.drop("batch_id")
 
-    def _snapshots(self) -> DataFrame | None:
-        return self._read("activity", schemas.ACTIVITY, "snapshot")
-
     def activity(self, before: int | None = None) -> DataFrame:
-        """The latest activity snapshot (of a batch before ``before``, if given)."""
-        snaps = self._snapshots()
-        if snaps is None:
-            return self.spark.createDataFrame([], schemas.ACTIVITY)
-        if before is not None:
-            snaps = snaps.filter(F.col("snapshot") < before)
-        ids = [r[0] for r in snaps.select("snapshot").distinct().collect()]
+        """The latest activity snapshot (of a batch before ``before``, if given). Only that
+        snapshot's folder is read."""
+        ids = {i for i in self._ids("activity", "snapshot") if before is None or i < before}
         if not ids:
-            return self.spark.createDataFrame([], schemas.ACTIVITY)
+            return empty_frame(self.spark, schemas.ACTIVITY)
         latest = max(ids)
-        return snaps.filter(F.col("snapshot") == latest).drop("snapshot")
+        snap = self.spark.read.parquet(os.path.join(self._path("activity"), f"snapshot={latest}"))
+        return snap.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.ACTIVITY.fields])
 
     def batch_ids(self) -> list[int]:
-        df = self.facts_with_batch()
-        ids = set() if df is None else {r[0] for r in df.select("batch_id").distinct().collect()}
-        snaps = self._snapshots()
-        if snaps is not None:
-            ids |= {r[0] for r in snaps.select("snapshot").distinct().collect()}
-        return sorted(ids)
+        return sorted(self._ids("facts", "batch_id") | self._ids("activity", "snapshot"))
+
+    def has_batches_before(self, batch_id: int) -> bool:
+        return any(i < batch_id for i in self.batch_ids())
 
     def next_batch_id(self) -> int:
         ids = self.batch_ids()

@@ -29,11 +29,17 @@ def load_batch(store: FactStore, raw: DataFrame, tiles: DataFrame, batch_id: int
     routed = ingest.route_events(raw, tiles, as_of, max_bytes).persist()
     try:
         admitted = routed.filter(F.col("outcome") == ingest.ADMITTED)
-        prior_ids = store.facts(before=batch_id).select("event_id")
+        letters = ingest.dead_letters(routed)
+        if store.has_batches_before(batch_id):
+            prior_ids = store.facts(before=batch_id).select("event_id")
+            letters = letters.join(store.dead_letters(before=batch_id).select("arrival_seq"), "arrival_seq",
+                                   "left_anti")
+        else:
+            prior_ids = None
         facts = ingest.to_facts(ingest.first_deliveries(admitted, prior_ids), ingest.as_of_literal(as_of)).persist()
-        letters = ingest.dead_letters(routed).join(
-            store.dead_letters(before=batch_id).select("arrival_seq"), "arrival_seq", "left_anti")
-        activity = merge_activity(store.activity(before=batch_id), tile_activity(facts))
+        activity = tile_activity(facts)
+        if prior_ids is not None:
+            activity = merge_activity(store.activity(before=batch_id), activity)
         store.write_batch(batch_id, facts, letters, activity)
         facts.unpersist()
     finally:
