@@ -122,3 +122,23 @@ def test_plan_pushes_and_combines(spark):
     facts = ingest.ingest_facts(raw(spark, DELIVERIES), tiles(spark))
     plan = facts._jdf.queryExecution().toString()
     assert "partial_min" in plan
+
+
+def test_first_delivery_keeps_the_earliest_arrival_and_exact_tile_ids(spark):
+    edge_tiles = ["00000000-0000-0000-0000-000000000000", "ffffffff-ffff-ffff-ffff-ffffffffffff",
+                  "80000000-0000-0000-8000-000000000000", "7fffffff-ffff-4fff-bfff-ffffffffffff", TILE]
+    t = dt.datetime(2024, 6, 15, 10, 30, 0, 123456)
+    rows = []
+    for i, tile in enumerate(edge_tiles):
+        # Three admitted copies of one event id; the later ones differ in tile and mass.
+        rows += [(100 - i, f"e{i}", tile, 80.0 + i, 1.2, t),
+                 (200 + i, f"e{i}", OLD_TILE, 10.0, 1.0, t),
+                 (50 + 300 * i, f"e{i}", GONE_TILE, 11.0, 1.1, t)]
+    df = spark.createDataFrame(rows, "arrival_seq long, event_id string, tile_id string, mass_kg double, "
+                                     "impact_multiplier double, event_timestamp timestamp")
+    got = {r["event_id"]: r for r in ingest.first_deliveries(df).collect()}
+    assert got["e0"]["arrival_seq"] == 50 and got["e0"]["tile_id"] == GONE_TILE
+    for i, tile in enumerate(edge_tiles[1:], start=1):
+        r = got[f"e{i}"]
+        assert (r["arrival_seq"], r["tile_id"], r["mass_kg"], r["deliveries"]) == (100 - i, tile, 80.0 + i, 3)
+        assert r["event_timestamp"] == t

@@ -214,20 +214,41 @@ def event_violations(raw: DataFrame, as_of: dt.datetime | None = None,
             .select("arrival_seq", F.col("violations").alias("fields")))
 
 
+def _uuid_halves(text: Column) -> tuple[Column, Column]:
+    """A canonical UUID's 128 bits as two signed longs."""
+    digits = F.regexp_replace(text, "-", "")
+    return (F.conv(F.substring(digits, 1, 16), 16, -10).cast("long"),
+            F.conv(F.substring(digits, 17, 16), 16, -10).cast("long"))
+
+
+def _uuid_text(high: Column, low: Column) -> Column:
+    """Lower-case canonical UUID text from its two halves."""
+    h = F.lower(F.concat(F.lpad(F.hex(high), 16, "0"), F.lpad(F.hex(low), 16, "0")))
+    return F.concat_ws("-", *[F.substring(h, start, n) for start, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))])
+
+
 def first_deliveries(admitted: DataFrame, stored_event_ids: DataFrame | None = None) -> DataFrame:
     """One row per event id: the admitted delivery with the smallest ``arrival_seq``, and
     ``deliveries``, the number of admitted rows of that id.
 
-    Taking the minimum of a struct led by ``arrival_seq`` is an ordinary aggregate, so
-    Spark combines it map-side before the shuffle. With ``stored_event_ids``, ids already
-    stored are left out, however their content differs."""
-    first = F.min(F.struct(
-        F.col("arrival_seq"), F.col("tile_id"), F.col("mass_kg"),
-        F.col("impact_multiplier"), F.col("event_timestamp"),
-    ))
-    winners = (admitted.groupBy("event_id")
-               .agg(first.alias("_first"), F.count(F.lit(1)).alias("deliveries"))
-               .select("event_id", "_first.*", "deliveries"))
+    The winner's fields are taken with ``min_by`` on ``arrival_seq`` (unique, so the
+    pick is exact). Every aggregated value is a fixed-width number (the admitted tile id
+    is a canonical UUID, carried as two longs), so Spark plans a hash aggregate that
+    combines map-side before the shuffle. With ``stored_event_ids``, ids already stored
+    are left out, however their content differs."""
+    seq = F.col("arrival_seq")
+    high, low = _uuid_halves(F.col("tile_id"))
+    winners = (admitted.groupBy("event_id").agg(
+        F.min(seq).alias("arrival_seq"),
+        F.min_by(high, seq).alias("_tile_high"),
+        F.min_by(low, seq).alias("_tile_low"),
+        F.min_by("mass_kg", seq).alias("mass_kg"),
+        F.min_by("impact_multiplier", seq).alias("impact_multiplier"),
+        F.min_by(F.unix_micros("event_timestamp"), seq).alias("_micros"),
+        F.count(F.lit(1)).alias("deliveries"))
+        .select("event_id", "arrival_seq", _uuid_text(F.col("_tile_high"), F.col("_tile_low")).alias("tile_id"),
+                "mass_kg", "impact_multiplier", F.timestamp_micros("_micros").alias("event_timestamp"),
+                "deliveries"))
     if stored_event_ids is not None:
         winners = winners.join(stored_event_ids.select("event_id"), "event_id", "left_anti")
     return winners
