@@ -218,3 +218,16 @@ def test_a_busy_client_is_split_into_pieces(spark):
 
 def test_default_rules_never_block():
     assert not qt.can_block(qt.DEFAULT_QUOTA)
+
+
+def test_final_state_matches_the_recursive_walk(spark):
+    from conftest import duck, sf_dir
+    from treadwatt.plans import quota as plans
+    from treadwatt.sources.tables import Tables
+    data = sf_dir("sf0.01")
+    got = sorted(tuple(r) for r in qt.quota_state(qt.attribute_requests(Tables(spark, data).requests)).collect())
+    want = sorted(tuple(r) for r in duck(data).execute(plans.QUOTA_STATE_SQL).fetchall())
+    assert len(got) == len(want) > 0
+    assert got == want
+    # Some clients were penalised; the penalty time stays in the state after it passes.
+    assert any(r[5] is not None for r in got)
