@@ -58,3 +58,25 @@ def test_page_info_falls_back_to_last_page(rows):
     assert (info["total_elements"], info["total_pages"], info["page"], info["first"], info["last"]) == (3, 3, 2, False, True)
     empty = lg.ledger_page_info(rows.filter("false"), page=2).collect()[0]
     assert (empty["total_pages"], empty["page"]) == (0, 2)
+
+
+def test_single_filters_compose(rows):
+    day2 = dt.datetime(2024, 6, 2, 12)
+    assert ids(lg.filter_time_range(rows, since=day2)) == [2, 3]
+    assert ids(lg.filter_time_range(rows, until=day2 - dt.timedelta(microseconds=1))) == [1]
+    assert ids(lg.filter_time_range(rows, since=day2, until=day2)) == [2, 3]
+    assert ids(rows.transform(lg.filter_location, "haifa").transform(lg.filter_activated, False)) == [2]
+    assert ids(rows.transform(lg.filter_energy, 0.5).transform(lg.filter_impact, None, 1.0)) == [1]
+    assert ids(lg.filter_id_prefix(rows, tile_id_prefix=" 3333")) == [3]
+    assert ids(lg.filter_id_prefix(rows, event_id_prefix="   ")) == [1, 2, 3]
+    with pytest.raises(ValueError):
+        lg.filter_time_range(rows, preset="3d")
+
+
+def test_time_bounds_reach_the_parquet_scan(spark, scratch_dir):
+    import os
+    path = os.path.join(scratch_dir, "ledger")
+    spark.createDataFrame(ROWS, SCHEMA).write.parquet(path)
+    plan = lg.filter_time_range(spark.read.parquet(path), since=dt.datetime(2024, 6, 2))._jdf \
+        .queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(event_timestamp), GreaterThanOrEqual(event_timestamp" in plan

@@ -69,44 +69,81 @@ def _tighter(a: float | None, b: float | None, pick) -> float | None:
     return pick(vals) if vals else None
 
 
-def filter_ledger(rows: DataFrame, f: LedgerFilter, as_of: dt.datetime | None = None) -> DataFrame:
-    """Apply the given filters: time bounds (a preset sets ``since`` to ``as_of`` minus
-    its days), a literal case-insensitive substring of the site or city name, joule
-    bounds (watt bounds are joules over one second; the tighter wins), impact bounds,
-    activations only, and literal case-insensitive id prefixes."""
-    out = rows
-    since = f.since
-    preset = _text(f.preset)
-    if preset is not None:
-        if preset not in PRESET_DAYS:
+def filter_time_range(rows: DataFrame, since: dt.datetime | None = None, until: dt.datetime | None = None,
+                      preset: str | None = None, as_of: dt.datetime | None = None) -> DataFrame:
+    """Event time within [since, until], both inclusive and each optional. A preset
+    (``1d``, ``2d``, ``7d``, ``30d`` or ``all``) sets ``since`` to ``as_of`` minus that many
+    24-hour days. The bounds are literals on the stored column, so they reach the scan."""
+    p = _text(preset)
+    if p is not None:
+        if p not in PRESET_DAYS:
             raise ValueError(f"preset must be one of {tuple(PRESET_DAYS)}")
-        now = as_of or DEFAULT_AS_OF
-        since = now - dt.timedelta(days=PRESET_DAYS[preset])
+        since = (as_of or DEFAULT_AS_OF) - dt.timedelta(days=PRESET_DAYS[p])
     if since is not None:
-        out = out.filter(F.col("event_timestamp") >= _ts(since))
-    if f.until is not None:
-        out = out.filter(F.col("event_timestamp") <= _ts(f.until))
-    loc = _text(f.location)
-    if loc is not None:
-        needle = F.lit(loc.lower())
-        out = out.filter(F.lower(F.col("location")).contains(needle) | F.lower(F.col("city")).contains(needle))
-    lo = _tighter(f.min_joules, f.min_watts, max)
-    hi = _tighter(f.max_joules, f.max_watts, min)
+        rows = rows.filter(F.col("event_timestamp") >= _ts(since))
+    if until is not None:
+        rows = rows.filter(F.col("event_timestamp") <= _ts(until))
+    return rows
+
+
+def filter_location(rows: DataFrame, text: str | None) -> DataFrame:
+    """Rows whose site or city name contains the trimmed text, ignoring case; the text is
+    matched literally (``%``, ``_`` and backslash are plain characters)."""
+    loc = _text(text)
+    if loc is None:
+        return rows
+    needle = F.lit(loc.lower())
+    return rows.filter(F.lower(F.col("location")).contains(needle) | F.lower(F.col("city")).contains(needle))
+
+
+def filter_energy(rows: DataFrame, min_joules: float | None = None, max_joules: float | None = None,
+                  min_watts: float | None = None, max_watts: float | None = None) -> DataFrame:
+    """Inclusive joule bounds; watt bounds are joules over a one-second event, and the
+    tighter bound of each pair wins."""
+    lo = _tighter(min_joules, min_watts, max)
+    hi = _tighter(max_joules, max_watts, min)
     if lo is not None:
-        out = out.filter(F.col("calculated_energy_joules") >= F.lit(float(lo)))
+        rows = rows.filter(F.col("calculated_energy_joules") >= F.lit(float(lo)))
     if hi is not None:
-        out = out.filter(F.col("calculated_energy_joules") <= F.lit(float(hi)))
-    if f.min_impact is not None:
-        out = out.filter(F.col("impact_multiplier") >= F.lit(float(f.min_impact)))
-    if f.max_impact is not None:
-        out = out.filter(F.col("impact_multiplier") <= F.lit(float(f.max_impact)))
-    if f.activated_only:
-        out = out.filter(F.col("activation_successful"))
-    for col, prefix in (("event_id", f.event_id_prefix), ("tile_id", f.tile_id_prefix)):
+        rows = rows.filter(F.col("calculated_energy_joules") <= F.lit(float(hi)))
+    return rows
+
+
+def filter_impact(rows: DataFrame, min_impact: float | None = None, max_impact: float | None = None) -> DataFrame:
+    """Inclusive bounds on the impact multiplier."""
+    if min_impact is not None:
+        rows = rows.filter(F.col("impact_multiplier") >= F.lit(float(min_impact)))
+    if max_impact is not None:
+        rows = rows.filter(F.col("impact_multiplier") <= F.lit(float(max_impact)))
+    return rows
+
+
+def filter_activated(rows: DataFrame, activated_only: bool | None) -> DataFrame:
+    """Only activations when the flag is true; false or absent filters nothing (it does
+    not select failures)."""
+    return rows.filter(F.col("activation_successful")) if activated_only else rows
+
+
+def filter_id_prefix(rows: DataFrame, event_id_prefix: str | None = None,
+                     tile_id_prefix: str | None = None) -> DataFrame:
+    """Trimmed, case-insensitive, literal prefixes of the event id and of the tile id."""
+    for col, prefix in (("event_id", event_id_prefix), ("tile_id", tile_id_prefix)):
         p = _text(prefix)
         if p is not None:
-            out = out.filter(F.lower(F.col(col)).startswith(F.lit(p.lower())))
-    return out
+            rows = rows.filter(F.lower(F.col(col)).startswith(F.lit(p.lower())))
+    return rows
+
+
+def filter_ledger(rows: DataFrame, f: LedgerFilter, as_of: dt.datetime | None = None) -> DataFrame:
+    """All given filters of ``f``, combined with AND: time range, place text, energy,
+    impact, activations only and id prefixes."""
+    return (rows
+            .transform(filter_time_range, f.since, f.until, f.preset, as_of)
+            .transform(filter_location, f.location)
+            .transform(filter_energy, f.min_joules, f.max_joules, f.min_watts, f.max_watts)
+            .transform(filter_impact, f.min_impact, f.max_impact)
+            .transform(filter_activated, f.activated_only)
+            .transform(filter_id_prefix, f.event_id_prefix, f.tile_id_prefix))
 
 
 # Accepted sort names (lower case) for each ledger column; anything else sorts by time.
