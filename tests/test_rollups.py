@@ -95,3 +95,12 @@ def test_positions_match_a_single_window(spark):
     single = {(r["id"], r["position"]) for r in small_position(df, order).collect()}
     assert spread == single
     assert sorted(p for _, p in spread) == list(range(5000))
+
+
+def test_positions_stay_exact_when_the_range_shuffle_samples(spark):
+    n = 200_000
+    # Keys are a permutation of the ids (200003 is prime), spread over many input partitions.
+    df = spark.range(0, n, numPartitions=16).select((F.col("id") * 7919 % 200003).alias("k"), "id")
+    ranked = with_position(df, [F.col("k").asc()])
+    got = [r["position"] for r in ranked.orderBy("k").select("position").collect()]
+    assert got == list(range(n))

@@ -5,18 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Adds the 0-based place of each row in ``order`` (which must be total).
 
     The rows are range-partitioned and sorted by ``order``; each partition's rows are
     numbered locally, and a table of partition sizes (one row per partition) gives each
-    partition its starting offset. No step holds more than one partition of rows."""
+    partition its starting offset. No step holds more than one partition of rows. The
+    numbered rows are materialized once, so the sizes and the local numbers come from
+    the same range shuffle (two evaluations could sample different bounds or coalesce
+    partitions differently)."""
     ranked = (df.orderBy(*order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()))
     local = F.col("_local") - F.shiftleft(F.col("_part").cast("long"), 33)
-    ranked = ranked.withColumn("_local", local)
+    ranked = materialize(ranked.withColumn("_local", local))
     sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",

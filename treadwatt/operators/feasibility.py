@@ -65,17 +65,21 @@ def site_feasibility(rows: DataFrame, devices: DataFrame, device_id: str) -> Dat
     )
 
 
-def device_coverage(total: DataFrame, devices: DataFrame, hidden: Iterable[str] = ()) -> DataFrame:
-    """A one-row total (with ``total_watt_hours``) against every device not hidden."""
-    hidden = list(hidden)
+def device_coverage(total: DataFrame, devices: DataFrame, hidden: Iterable[str] = (),
+                    carry: Iterable[str] = ()) -> DataFrame:
+    """A one-row total (with ``total_watt_hours``) against every device not hidden. The
+    total's columns named in ``carry`` are kept on every row, so a caller that also
+    shows the total reads it from the same one-row broadcast."""
+    hidden, carry = list(hidden), list(carry)
     shown = devices if not hidden else devices.filter(~F.col("id").isin(hidden))
-    wh = F.broadcast(total.select(F.col("total_watt_hours").alias("_wh")))
+    wh = F.broadcast(total.select(F.col("total_watt_hours").alias("_wh"), *carry))
     pct = coverage_pct(F.col("_wh"), F.col("daily_required_wh"))
     return shown.crossJoin(wh).select(
         "id", "name", "daily_required_wh",
         runtime_days(F.col("_wh"), F.col("daily_required_wh")).alias("runtime_days"),
         pct.alias("coverage_pct"),
         coverage_tier(pct).alias("tier"),
+        *carry,
     )
 
 

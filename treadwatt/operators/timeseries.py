@@ -217,15 +217,20 @@ def window_days(spark, window: CalendarWindow) -> DataFrame:
 
 def fill_daily_gaps(daily: DataFrame, window: CalendarWindow) -> DataFrame:
     """One row per (day of the window, series seen in it): the day's watt-hours, or 0.
-    Rows outside the window are dropped; with no series there are no rows. The day list
-    is bounded by the window cap, so it is broadcast against the series list."""
-    inside = daily.filter((F.col("day") >= F.lit(window.start)) & (F.col("day") <= F.lit(window.end)))
-    keys = series_keys(inside).select("series")
-    days = F.broadcast(window_days(daily.sparkSession, window))
-    grid = keys.crossJoin(days)
-    sums = inside.groupBy("day", "series").agg(F.sum("total_watt_hours").alias("_wh"))
-    return (grid.join(sums, ["day", "series"], "left")
-            .select("day", "series", F.coalesce(F.col("_wh"), F.lit(0.0)).alias("total_watt_hours")))
+    Rows outside the window are dropped; with no series there are no rows.
+
+    One pass: the in-window sums are gathered per series into a day map (at most one
+    entry per day of the capped window), and each series row is expanded over the
+    window's days, so the facts behind ``daily`` are computed once and no series list
+    is joined against a day list."""
+    inside = daily.filter((F.col("day") >= F.lit(window.start)) & (F.col("day") <= F.lit(window.end))
+                          & F.col("series").isNotNull() & ~F.col("series").rlike(r"^\s*$"))
+    sums = inside.groupBy("series", "day").agg(F.sum("total_watt_hours").alias("_wh"))
+    per_series = sums.groupBy("series").agg(
+        F.map_from_entries(F.collect_list(F.struct("day", "_wh"))).alias("_by_day"))
+    days = F.sequence(F.lit(window.start), F.lit(window.end), F.expr("interval 1 day"))
+    return (per_series.select("series", "_by_day", F.explode(days).alias("day"))
+            .select("day", "series", F.coalesce(F.col("_by_day")[F.col("day")], F.lit(0.0)).alias("total_watt_hours")))
 
 
 def pivot_daily_wh(daily: DataFrame, keys: list[str]) -> DataFrame:

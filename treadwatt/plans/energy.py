@@ -132,10 +132,9 @@ def activation_device_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network summary's watt-hours and activations beside each device's coverage."""
     t = tables(spark, data_dir)
     total = metrics.network_summary(facts(spark, data_dir))
-    ranked = feasibility.rank_devices(feasibility.device_coverage(total, t.devices))
-    summary = F.broadcast(total.select("total_watt_hours", "successful_activations"))
-    return ranked.crossJoin(summary).select("position", "id", "coverage_pct", "tier", "total_watt_hours",
-                                            "successful_activations")
+    coverage = feasibility.device_coverage(total, t.devices, carry=["total_watt_hours", "successful_activations"])
+    return feasibility.rank_devices(coverage).select(
+        "position", "id", "coverage_pct", "tier", "total_watt_hours", "successful_activations")
 
 
 # Reference SQL for the queries above, over the stored tables as views.

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -49,3 +49,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one job run."""
     return os.path.join(checkpoint_root(spark), purpose, uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared checkpoint folder (an eager
+    ``checkpoint``). Use it where several branches of one plan read the same derived
+    rows: each branch then reads the written rows instead of recomputing them, and a
+    result that depends on one evaluation (a sampled range shuffle, partition ids) stays
+    consistent, also after a lost executor."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
