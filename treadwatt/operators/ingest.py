@@ -103,9 +103,11 @@ def decode_events(df: DataFrame) -> DataFrame:
     than the six event keys. Missing or null fields decode as null, except numbers, which
     read as 0. ``event_type`` must be ``tile_compression`` after trimming, in any case;
     ``tile_id`` a UUID in any case (returned lower-cased)."""
-    wire = F.from_json("value", _WIRE_SCHEMA, _JSON_OPTIONS)
-    keys = F.json_object_keys("value")
-    single = F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit("]"))) == 1
+    # Payloads the gate already rejected (blank or oversized) are not parsed at all.
+    text = F.when(F.col("gate").isNull(), F.col("value")) if "gate" in df.columns else F.col("value")
+    wire = F.from_json(text, _WIRE_SCHEMA, _JSON_OPTIONS)
+    keys = F.json_object_keys(text)
+    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     known = F.array(*[F.lit(f) for f in EVENT_FIELDS])
     df = df.withColumns({"_wire": wire, "_keys": keys})
     w = F.col("_wire")
