@@ -142,3 +142,19 @@ def test_first_delivery_keeps_the_earliest_arrival_and_exact_tile_ids(spark):
         r = got[f"e{i}"]
         assert (r["arrival_seq"], r["tile_id"], r["mass_kg"], r["deliveries"]) == (100 - i, tile, 80.0 + i, 3)
         assert r["event_timestamp"] == t
+
+
+def test_large_catalog_is_joined_by_shuffle_with_the_same_outcomes(spark):
+    as_of = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    want = {a: o for a, _, _, o in DELIVERIES}
+    small = ingest.route_events(raw(spark, DELIVERIES), tiles(spark), as_of)
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = ingest.route_events(raw(spark, DELIVERIES), tiles(spark), as_of, max_broadcast_tiles=2)
+        plan = large._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+        assert {r["arrival_seq"]: r["outcome"] for r in large.collect()} == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)

@@ -14,6 +14,10 @@ UTC = dt.timezone.utc
 # The reporting clock used when a caller gives none: the end of the 2025 data.
 DEFAULT_AS_OF = dt.datetime(2026, 1, 1, tzinfo=UTC)
 
+# Largest tile catalog broadcast to the event join: four narrow columns per tile, about
+# 150 MB at this bound. A larger catalog is joined by shuffle.
+MAX_BROADCAST_TILES = 2_000_000
+
 # Largest payload accepted by ingest, in UTF-8 bytes.
 MAX_PAYLOAD_BYTES = 8192
 

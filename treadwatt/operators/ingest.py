@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..config import (DEFAULT_AS_OF, DEFAULT_TILE, EVENT_FIELDS, EVENT_TYPE, MAX_EVENT_ID_LENGTH,
-                      MAX_PAYLOAD_BYTES, TileModel)
+from ..config import (DEFAULT_AS_OF, DEFAULT_TILE, EVENT_FIELDS, EVENT_TYPE, MAX_BROADCAST_TILES,
+                      MAX_EVENT_ID_LENGTH, MAX_PAYLOAD_BYTES, TileModel)
 from ..functions import energy
 from ..functions.partitioning import spread_narrow_input
 from ..functions.text import (EPOCH_INT_PATTERN, EPOCH_NUMBER_PATTERN, UUID_PATTERN,
@@ -157,23 +157,30 @@ def validate_events(df: DataFrame, as_of: dt.datetime | None = None,
     return df.withColumn("violations", F.when(F.col("decode_ok"), violations(as_of, tile)))
 
 
-def _tile_service(tiles: DataFrame) -> DataFrame:
-    return tiles.select(
+def _tile_service(tiles: DataFrame, max_broadcast_tiles: int = MAX_BROADCAST_TILES) -> DataFrame:
+    """The catalog's service columns, marked for broadcast when the catalog has at most
+    ``max_broadcast_tiles`` rows (counted: one small job over the catalog). A larger
+    catalog is joined by shuffle, with adaptive skew-join splitting of a hot tile."""
+    service = tiles.select(
         F.col("tile_id").alias("_tile_key"),
         F.col("is_active").alias("_active"),
         F.col("installation_date").alias("_installed"),
         F.col("removal_date").alias("_removed"),
     )
+    return F.broadcast(service) if tiles.count() <= max_broadcast_tiles else service
 
 
 def route_events(raw: DataFrame, tiles: DataFrame, as_of: dt.datetime | None = None,
-                 max_bytes: int = MAX_PAYLOAD_BYTES, tile: TileModel = DEFAULT_TILE) -> DataFrame:
+                 max_bytes: int = MAX_PAYLOAD_BYTES, tile: TileModel = DEFAULT_TILE,
+                 max_broadcast_tiles: int = MAX_BROADCAST_TILES) -> DataFrame:
     """Every delivered row with its ``outcome`` (one of the rejection reasons, ``dropped``
     or ``admitted``), its dead-letter ``reason`` and the decoded event fields.
 
-    Admission is one left join with the tile catalog. Rows that cannot be admitted carry a
-    join key that matches no tile and spreads evenly, so they never pile up in one
-    partition; a hot tile is split by adaptive skew-join handling."""
+    Admission is one left join with the tile catalog, broadcast when the catalog's size
+    is checked to be small, so the delivered rows (payloads included) are not shuffled.
+    Otherwise rows that cannot be admitted carry a join key that matches no tile and
+    spreads evenly, so they never pile up in one partition, and a hot tile is split by
+    adaptive skew-join handling."""
     df = validate_events(decode_events(gate_payloads(spread_narrow_input(raw), max_bytes)), as_of, tile)
     candidate = F.col("gate").isNull() & F.col("decode_ok") & (F.size("violations") == 0)
     df = df.withColumn("_candidate", candidate).withColumn(
@@ -181,7 +188,7 @@ def route_events(raw: DataFrame, tiles: DataFrame, as_of: dt.datetime | None = N
         F.when(F.col("_candidate"), F.col("tile_id"))
         .otherwise(F.concat(F.lit("~"), F.col("arrival_seq").cast("string"))),
     )
-    service = _tile_service(tiles)
+    service = _tile_service(tiles, max_broadcast_tiles)
     joined = df.join(service, df["_join_key"] == service["_tile_key"], "left")
     day = utc_date(F.col("event_timestamp"))
     in_service = (
