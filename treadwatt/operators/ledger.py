@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT_AS_OF, PAGE_SIZE_DEFAULT, PAGE_SIZE_MAX
+from ..config import DEFAULT_AS_OF, MAX_BROADCAST_TILES, PAGE_SIZE_DEFAULT, PAGE_SIZE_MAX
 from ..functions.ordering import small_position
 from .dimensions import tile_sites
 
@@ -23,12 +23,16 @@ LEDGER_COLUMNS = ("id", "event_id", "tile_id", "city", "location", "manufacturer
 
 
 def ledger(facts: DataFrame, tiles: DataFrame, chokepoints: DataFrame, cities: DataFrame,
-           manufacturers: DataFrame) -> DataFrame:
-    """Each fact with its city, site and manufacturer names (inner joins through the tile)."""
+           manufacturers: DataFrame, max_broadcast_tiles: int = MAX_BROADCAST_TILES) -> DataFrame:
+    """Each fact with its city, site and manufacturer names (inner joins through the tile).
+    The per-tile names are broadcast to the facts when a count shows the catalog within
+    ``max_broadcast_tiles``; otherwise the join shuffles."""
     places = tile_sites(tiles, chokepoints, cities).join(
         tiles.select("tile_id", "manufacturer_id"), "tile_id")
     makers = manufacturers.select(F.col("id").alias("manufacturer_id"), F.col("name").alias("manufacturer_name"))
     dim = places.join(makers, "manufacturer_id").select("tile_id", "city", "location", "manufacturer_name")
+    if tiles.count() <= max_broadcast_tiles:
+        dim = F.broadcast(dim)
     return facts.join(dim, "tile_id").select(*LEDGER_COLUMNS)
 
 
