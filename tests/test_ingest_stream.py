@@ -81,3 +81,20 @@ def test_stream_in_many_batches_with_restart(spark, scratch_dir):
     # Events from the whole year are kept: nothing is dropped for lateness.
     months = {r[0] for r in store.facts().select(F.month("event_timestamp")).distinct().collect()}
     assert len(months) == 12
+
+
+def test_kafka_records_map_to_delivered_events(spark):
+    from treadwatt.streaming.ingest_stream import from_kafka_records
+    # Made-up records shaped like the Kafka source's rows.
+    records = spark.createDataFrame([
+        (bytearray(b"tile-a"), bytearray(b'{"event_id": "e1"}'), 0, 7),
+        (None, bytearray(b"  "), 3, 7),
+        (bytearray(b"tile-b"), None, 1, 8),
+        (bytearray(b"tile-a"), bytearray("{\"event_id\": \"é\"}".encode()), 0, 8),
+    ], "key binary, value binary, partition int, offset long")
+    rows = from_kafka_records(records).collect()
+    assert [r["arrival_seq"] for r in rows] == [7 << 16, (7 << 16) + 3, (8 << 16) + 1, 8 << 16]
+    assert rows[0]["key"] == "tile-a" and rows[1]["key"] is None and rows[2]["value"] is None
+    assert rows[3]["value"] == '{"event_id": "é"}'
+    # Within a partition the sequence follows the offsets.
+    assert rows[0]["arrival_seq"] < rows[3]["arrival_seq"]

@@ -70,6 +70,34 @@ def read_raw_stream(spark: SparkSession, folder: str, file_glob: str | None = No
     return reader.parquet(folder)
 
 
+# Room for partition numbers in ``arrival_seq``: a topic may have up to 2^16 partitions.
+PARTITION_BITS = 16
+
+
+def from_kafka_records(records: DataFrame) -> DataFrame:
+    """Delivered events from Kafka records (``key`` and ``value`` bytes, ``partition``,
+    ``offset``): the key and payload as UTF-8 text and ``arrival_seq`` =
+    offset * 2^16 + partition. Within a partition the sequence follows the offsets, which
+    is the only delivery order Kafka gives; a tile's events share a key and so a
+    partition, which is what de-duplication by first arrival needs."""
+    seq = F.shiftleft(F.col("offset").cast("long"), PARTITION_BITS) + F.col("partition").cast("long")
+    return records.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
+                          seq.alias("arrival_seq"))
+
+
+def read_raw_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
+                   max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """Delivered events as a stream from a Kafka topic, from the earliest offset, with the
+    columns of ``read_raw_stream``. Needs the Spark Kafka connector on the cluster."""
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", topic)
+              .option("startingOffsets", "earliest"))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    return from_kafka_records(reader.load())
+
+
 def ingest_stream(raw_stream: DataFrame, tiles: DataFrame, store_root: str, checkpoint: str,
                   as_of: dt.datetime | None = None, available_now: bool = True,
                   processing_time: str | None = None) -> StreamingQuery:
