@@ -81,3 +81,20 @@ def test_visible_total_and_slice(spark):
     assert hidden_selected == {1: 5.0, 2: 0.0, 3: 0.0}
     sliced = sorted({r["day"].day for r in ts.slice_series(by_city, w, 5, 1).collect()})
     assert sliced == [2, 3]
+
+
+def test_pivot_matches_the_dense_table_reshaped(spark):
+    from conftest import sf_dir
+    from treadwatt.plans import series
+    data = sf_dir("sf0.01")
+    dense = series.fill_daily_gaps(spark, data).collect()
+    keys = sorted({r["series"] for r in dense})
+    want = {}
+    for r in dense:
+        want.setdefault(r["day"], {k: 0.0 for k in keys})[r["series"]] += r["total_watt_hours"]
+    wide = series.pivot_daily_wh(spark, data)
+    assert wide.columns == ["day", *keys]
+    got = {r["day"]: {k: r[k] for k in keys} for r in wide.collect()}
+    assert got.keys() == want.keys() and len(keys) > 1
+    for day, cells in want.items():
+        assert all(abs(got[day][k] - v) < 1e-9 for k, v in cells.items())
