@@ -98,3 +98,29 @@ def test_pivot_matches_the_dense_table_reshaped(spark):
     assert got.keys() == want.keys() and len(keys) > 1
     for day, cells in want.items():
         assert all(abs(got[day][k] - v) < 1e-9 for k, v in cells.items())
+
+
+def test_hourly_profile_uses_utc_hours_and_shares(spark):
+    from pyspark.sql import functions as F
+    from treadwatt import schemas
+    # 2025-03-01 23:30 UTC twice (3 J, 2 J) and 2025-03-02 05:00 UTC (5 J), all on one tile.
+    base = 1740871800 * 1_000_000
+    facts = spark.createDataFrame(
+        [(1, 3.0, True, base), (2, 2.0, False, base), (3, 5.0, True, base + 5 * 3600 * 1_000_000 + 1800 * 1_000_000)],
+        "id long, calculated_energy_joules double, activation_successful boolean, micros long",
+    ).select("id", F.lit("t1").alias("tile_id"), "calculated_energy_joules", "activation_successful",
+             F.timestamp_micros("micros").alias("event_timestamp"))
+    tiles = spark.createDataFrame([(1, "t1", 1, 1, "s", "c", dt.date(2024, 1, 1), None, dt.date(2024, 1, 1), True)],
+                                  schemas.TILES)
+    sites = spark.createDataFrame([(1, 1, 1, "S1", "Pier")], schemas.CHOKEPOINTS)
+    cities = spark.createDataFrame([(1, "C1", "Haifa")], schemas.CITIES)
+    window = ts.series_window(as_of=dt.datetime(2026, 1, 1, tzinfo=UTC))
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        rows = {r["hour"]: r for r in ts.hourly_site_profile(facts, window, tiles, sites, cities).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert set(rows) == {23, 5}
+    assert (rows[23]["total_joules"], rows[23]["total_compressions"], rows[23]["successful_activations"]) == (5.0, 2, 1)
+    assert rows[23]["energy_share_pct"] == 50.0 and rows[5]["energy_share_pct"] == 50.0

@@ -14,6 +14,7 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..config import CALENDAR_MAX_MONTHS, DEFAULT_AS_OF, SERIES_MAX_DAYS
 from ..functions.ordering import with_position
@@ -88,6 +89,28 @@ def daily_by_city(facts: DataFrame, window: SeriesWindow, tiles: DataFrame, chok
     return _daily(per, ["city"])
 
 
+def hourly_site_profile(facts: DataFrame, window: SeriesWindow, tiles: DataFrame, chokepoints: DataFrame,
+                        cities: DataFrame) -> DataFrame:
+    """Per city name, site name and UTC hour of day (0 to 23) over the window: the four
+    measures and ``energy_share_pct``, the hour's share of the site's joules in the
+    window (null when the site harvested nothing). Shows when each site harvests, for
+    planning when devices there can run.
+
+    Facts are reduced per (tile, hour) before the catalog join; the share divides by a
+    sum over a site's at most 24 hour rows."""
+    kept = filter_series_window(facts, window)
+    # The UTC hour from epoch microseconds, whatever the session time zone.
+    hour = F.pmod(F.floor(F.unix_micros(F.col("event_timestamp")) / F.lit(3_600_000_000)), 24).cast("int")
+    per = per_tile_totals(kept, hour.alias("hour")) \
+        .join(tile_sites(tiles, chokepoints, cities), "tile_id")
+    grouped = per.groupBy("city", "location", "hour").agg(
+        F.sum("_joules").alias("_j"), F.sum("_count").alias("_n"), F.sum("_activations").alias("_a"))
+    site_joules = F.sum("_j").over(Window.partitionBy("city", "location"))
+    return grouped.select(
+        "city", "location", "hour", *_measures(F.col("_j"), F.col("_n"), F.col("_a")),
+        F.when(site_joules > 0, F.col("_j") / site_joules * 100.0).alias("energy_share_pct"))
+
+
 def daily_by_location(facts: DataFrame, window: SeriesWindow, tiles: DataFrame, chokepoints: DataFrame,
                       cities: DataFrame, city: str) -> DataFrame:
     """The four measures per UTC day, city and site for the city whose trimmed,

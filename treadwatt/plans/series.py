@@ -41,6 +41,12 @@ def daily_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
                                 default_city(spark, data_dir))
 
 
+def hourly_site_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures per site and UTC hour of day over the default 744-day window."""
+    t = tables(spark, data_dir)
+    return ts.hourly_site_profile(facts(spark, data_dir), ts.series_window(), t.tiles, t.chokepoints, t.cities)
+
+
 def calendar_window_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts in the default calendar window."""
     return ts.calendar_window_facts(facts(spark, data_dir), _window()).select(
@@ -146,3 +152,13 @@ GROUP BY 1
 SLICE_SERIES_SQL = with_ctes(FACTS_CTE, _CITY_DAILY_CTE, _FILLED_CTE, body="""
 SELECT day, series, total_watt_hours FROM fg WHERE day <= (SELECT min(day) FROM fg) + 6
 """)
+
+HOURLY_SITE_PROFILE_SQL = with_ctes(FACTS_CTE, body=f"""
+SELECT city, location, hour, total_joules, total_watt_hours, total_compressions, successful_activations,
+       CASE WHEN sum(total_joules) OVER (PARTITION BY city, location) > 0
+            THEN total_joules / sum(total_joules) OVER (PARTITION BY city, location) * 100.0 END AS energy_share_pct
+FROM (
+  SELECT ci.name AS city, c.name AS location, hour(event_timestamp)::INTEGER AS hour, {_MEASURES}
+  FROM {_SITE_FACTS} WHERE {_SERIES_BOUNDS} GROUP BY 1, 2, 3
+)
+""")
