@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "treadwatt", extra: dict | None = None) -> SparkSession:
     """A session with the settings the jobs assume: UTC, AQE with skew-join splitting,
-    Arrow for pandas exchange, and no web UI."""
+    Arrow for pandas exchange, no web UI, and clean-up of unused checkpoint files."""
     builder = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
@@ -22,6 +22,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        # Checkpoint files of materialized intermediate results are removed once unused.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for k, v in (extra or {}).items():
         builder = builder.config(k, v)
