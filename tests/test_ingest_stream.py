@@ -98,3 +98,22 @@ def test_kafka_records_map_to_delivered_events(spark):
     assert rows[3]["value"] == '{"event_id": "é"}'
     # Within a partition the sequence follows the offsets.
     assert rows[0]["arrival_seq"] < rows[3]["arrival_seq"]
+
+
+def test_compacted_facts_prune_by_date(spark, scratch_dir):
+    import datetime as dt
+    from treadwatt.sources.store import read_facts_by_date
+    t = Tables(spark, sf_dir("sf0.01"))
+    store = FactStore(spark, os.path.join(scratch_dir, "store"))
+    mid = t.raw_events.agg(F.percentile_approx("arrival_seq", 0.5)).first()[0]
+    load_batch(store, t.raw_events.filter(F.col("arrival_seq") <= mid), t.tiles, 0)
+    load_batch(store, t.raw_events.filter(F.col("arrival_seq") > mid), t.tiles, 1)
+    target = store.compact_by_date(os.path.join(scratch_dir, "by_date"), 4)
+    cols = ["id", "event_id", "tile_id", "calculated_energy_joules", "event_timestamp"]
+    assert _rows(read_facts_by_date(spark, target), cols) == _rows(store.facts(), cols)
+    since, until = dt.date(2025, 6, 1), dt.date(2025, 6, 30)
+    june = read_facts_by_date(spark, target, since, until)
+    plan = june._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    want = store.facts().filter(F.col("event_timestamp").between(dt.datetime(2025, 6, 1), dt.datetime(2025, 6, 30, 23, 59, 59, 999999)))
+    assert _rows(june, cols) == _rows(want, cols) and june.count() > 0

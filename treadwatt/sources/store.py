@@ -13,12 +13,14 @@ De-duplication looks only at batches before N, so a replay does not find its own
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..functions.text import utc_date
 
 
 def empty_frame(spark: SparkSession, schema) -> DataFrame:
@@ -109,9 +111,37 @@ class FactStore:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(part).parquet(self._path(name)))
 
+    def compact_by_date(self, target: str, files_per_date: int | None = None) -> str:
+        """Rewrite every stored fact under ``target`` partitioned by UTC ``event_date``,
+        files sorted by tile and event time, and return ``target``.
+
+        Reports over a time window then read only the window's dates (partition pruning),
+        and Parquet min/max statistics skip row groups by tile. The rows are range
+        partitioned on (event_date, tile_id, event_timestamp), so a date holding most of
+        the events is spread over many tasks instead of one, and each task writes few
+        files. ``target`` must not be the store's own folder."""
+        facts = self.facts().withColumn("event_date", utc_date(F.col("event_timestamp")))
+        keys = [F.col("event_date"), F.col("tile_id"), F.col("event_timestamp")]
+        ranged = facts.repartitionByRange(files_per_date, *keys) if files_per_date else facts.repartitionByRange(*keys)
+        (ranged.sortWithinPartitions(*keys)
+         .write.mode("overwrite").partitionBy("event_date").parquet(target))
+        return target
+
     def write_batch(self, batch_id: int, facts: DataFrame, dead_letters: DataFrame,
                     activity: DataFrame) -> None:
         """Replace batch ``batch_id``'s facts, dead letters and activity snapshot."""
         self._write(facts.select(*schemas.FACTS.fieldNames()), "facts", "batch_id", batch_id)
         self._write(dead_letters.select(*schemas.DEAD_LETTERS.fieldNames()), "dead_letters", "batch_id", batch_id)
         self._write(activity.select(*schemas.ACTIVITY.fieldNames()), "activity", "snapshot", batch_id)
+
+
+def read_facts_by_date(spark: SparkSession, path: str, since: dt.date | None = None,
+                       until: dt.date | None = None) -> DataFrame:
+    """Facts compacted by ``FactStore.compact_by_date``, optionally only UTC dates in
+    [since, until]; the date bounds prune partitions before any file is opened."""
+    df = spark.read.parquet(path)
+    if since is not None:
+        df = df.filter(F.col("event_date") >= F.lit(since))
+    if until is not None:
+        df = df.filter(F.col("event_date") <= F.lit(until))
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.FACTS.fields])
