@@ -117,3 +117,21 @@ def test_compacted_facts_prune_by_date(spark, scratch_dir):
     assert "PartitionFilters: [isnotnull(event_date" in plan
     want = store.facts().filter(F.col("event_timestamp").between(dt.datetime(2025, 6, 1), dt.datetime(2025, 6, 30, 23, 59, 59, 999999)))
     assert _rows(june, cols) == _rows(want, cols) and june.count() > 0
+
+
+def test_not_seen_same_rows_with_and_without_broadcast(spark):
+    from treadwatt.streaming.ingest_stream import not_seen
+    history = spark.range(0, 50_000).selectExpr("concat('e', id) AS event_id")
+    batch = spark.createDataFrame([(f"e{i}", i) for i in (3, 49_999, 50_000, 77_777)] + [("e3", 9)],
+                                  "event_id string, n long")
+    small = not_seen(batch, history, "event_id")
+    plan = small._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+    assert sorted(r["n"] for r in small.collect()) == [50_000, 77_777]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = not_seen(batch, history, "event_id", max_broadcast_keys=2)
+        assert "SortMergeJoin" in large._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r["n"] for r in large.collect()) == [50_000, 77_777]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

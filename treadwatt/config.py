@@ -18,6 +18,10 @@ DEFAULT_AS_OF = dt.datetime(2026, 1, 1, tzinfo=UTC)
 # 150 MB at this bound. A larger catalog is joined by shuffle.
 MAX_BROADCAST_TILES = 2_000_000
 
+# Largest micro-batch whose keys (event ids, delivery numbers) are broadcast when it is
+# checked against the stored history; a larger batch is checked by shuffle.
+MAX_BROADCAST_BATCH_KEYS = 2_000_000
+
 # Largest payload accepted by ingest, in UTF-8 bytes.
 MAX_PAYLOAD_BYTES = 8192
 

@@ -16,33 +16,54 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
-from ..config import DEFAULT_AS_OF, MAX_PAYLOAD_BYTES
+from ..config import DEFAULT_AS_OF, MAX_BROADCAST_BATCH_KEYS, MAX_PAYLOAD_BYTES
 from ..operators import ingest
 from ..operators.inventory import merge_activity, tile_activity
 from ..sources.store import FactStore
 
 
+def not_seen(batch: DataFrame, history: DataFrame, key: str,
+             max_broadcast_keys: int = MAX_BROADCAST_BATCH_KEYS) -> DataFrame:
+    """Rows of ``batch`` whose ``key`` does not occur in ``history``.
+
+    When a count shows the batch has at most ``max_broadcast_keys`` rows, its keys are
+    broadcast and the history is only scanned against them (a semi-join with no shuffle
+    of the history); the few keys found again, at most one per batch row, are then
+    broadcast back to an anti-join. A larger batch falls back to a shuffled anti-join.
+    ``batch`` is evaluated more than once, so pass a persisted frame."""
+    if batch.count() > max_broadcast_keys:
+        return batch.join(history.select(key), key, "left_anti")
+    seen = history.select(key).join(F.broadcast(batch.select(key)), key, "left_semi")
+    return batch.join(F.broadcast(seen), key, "left_anti")
+
+
 def load_batch(store: FactStore, raw: DataFrame, tiles: DataFrame, batch_id: int,
                as_of: dt.datetime | None = None, max_bytes: int = MAX_PAYLOAD_BYTES) -> None:
-    """Route, de-duplicate against batches before ``batch_id`` and write one batch."""
+    """Route, de-duplicate against batches before ``batch_id`` and write one batch.
+
+    A micro-batch is bounded by its trigger, while the stored history only grows, so the
+    checks against earlier batches broadcast the batch's keys rather than shuffle the
+    history (see ``not_seen``)."""
     as_of = as_of or DEFAULT_AS_OF
     routed = ingest.route_events(raw, tiles, as_of, max_bytes).persist()
+    winners = ingest.first_deliveries(routed.filter(F.col("outcome") == ingest.ADMITTED)).persist()
+    letters = ingest.dead_letters(routed).persist()
     try:
-        admitted = routed.filter(F.col("outcome") == ingest.ADMITTED)
-        letters = ingest.dead_letters(routed)
-        if store.has_batches_before(batch_id):
-            prior_ids = store.facts(before=batch_id).select("event_id")
-            letters = letters.join(store.dead_letters(before=batch_id).select("arrival_seq"), "arrival_seq",
-                                   "left_anti")
+        earlier = store.has_batches_before(batch_id)
+        if earlier:
+            new = not_seen(winners, store.facts(before=batch_id), "event_id")
+            letters_new = not_seen(letters, store.dead_letters(before=batch_id), "arrival_seq")
         else:
-            prior_ids = None
-        facts = ingest.to_facts(ingest.first_deliveries(admitted, prior_ids), ingest.as_of_literal(as_of)).persist()
+            new, letters_new = winners, letters
+        facts = ingest.to_facts(new, ingest.as_of_literal(as_of)).persist()
         activity = tile_activity(facts)
-        if prior_ids is not None:
+        if earlier:
             activity = merge_activity(store.activity(before=batch_id), activity)
-        store.write_batch(batch_id, facts, letters, activity)
+        store.write_batch(batch_id, facts, letters_new, activity)
         facts.unpersist()
     finally:
+        letters.unpersist()
+        winners.unpersist()
         routed.unpersist()
 
 
