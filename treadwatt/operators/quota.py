@@ -18,6 +18,7 @@ import datetime as dt
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -149,7 +150,12 @@ def segment_history(attributed: DataFrame, rules: QuotaRules) -> DataFrame:
     The cut points come from per-client bucket summaries (count, first and last time),
     an aggregate combined map-side, whose size follows the time span, not the request
     volume. Each request finds its piece by an equi-join on (client, bucket), so a client
-    with most of the traffic is spread over many keys."""
+    with most of the traffic is spread over many keys.
+
+    ``_hot_piece`` marks pieces with a bucket that could hold a violation; every request
+    of any other piece is allowed (it starts from a fresh state and never exceeds the
+    limit). ``_last_piece`` marks each client's last piece, whose end state is the
+    client's."""
     width = rules.window_seconds * 1_000_000
     limit = max(1, rules.limit)
     keyed = attributed.select("request_id", "client", F.unix_micros("ts").alias("_t")) \
@@ -167,8 +173,13 @@ def segment_history(attributed: DataFrame, rules: QuotaRules) -> DataFrame:
            | (((F.col("_first") - F.col("_prev_last")) >= F.lit(width))
               & (last_hot.isNull() | ((F.col("_first") - last_hot) >= F.lit(state_horizon_micros(rules))))))
     pieces = marked.withColumn("_cut", cut) \
-        .select("client", "_b", F.max(F.when(F.col("_cut"), F.col("_b"))).over(upto).alias("_seg"))
-    return keyed.join(pieces, ["client", "_b"]).select("request_id", "client", "_t", "_seg")
+        .select("client", "_b", "_hot", F.max(F.when(F.col("_cut"), F.col("_b"))).over(upto).alias("_seg"))
+    flags = pieces.select(
+        "client", "_b", "_seg",
+        (F.max(F.col("_hot").cast("int")).over(Window.partitionBy("client", "_seg")) == 1).alias("_hot_piece"),
+        (F.col("_seg") == F.max("_seg").over(Window.partitionBy("client"))).alias("_last_piece"))
+    return keyed.join(flags, ["client", "_b"]).select("request_id", "client", "_t", "_seg", "_hot_piece",
+                                                      "_last_piece")
 
 
 def _ordered(segmented: DataFrame, num_partitions: int | None) -> DataFrame:
@@ -196,26 +207,31 @@ def _state_frame(rows: list[tuple]) -> pd.DataFrame:
 
 def _walk(batches: Iterator[pd.DataFrame], rules: QuotaRules, emit_state: bool) -> Iterator[pd.DataFrame]:
     """Walks sorted (client, piece) runs, each from a fresh state; yields decisions, or
-    the state at the end of every piece."""
+    the state at the end of every walked piece. Only pieces that could hold a violation
+    run the machine (and, for states, each client's last piece); the other rows are
+    allowed in bulk."""
     machine = QuotaMachine(rules)
     key, state = None, None
     for pdf in batches:
         clients = pdf["client"].tolist()
         segs = pdf["_seg"].tolist()
         times = pdf["_t"].tolist()
-        ids = pdf["request_id"].tolist()
-        allowed, finished = [], []
-        for c, g, t in zip(clients, segs, times):
+        needed = pdf["_hot_piece"] | pdf["_last_piece"] if emit_state else pdf["_hot_piece"]
+        allowed = np.ones(len(pdf), dtype=bool)
+        finished = []
+        for i in np.flatnonzero(needed.to_numpy()):
+            c, g, t = clients[i], segs[i], times[i]
             if (c, g) != key:
                 if state is not None and emit_state:
                     finished.append((key[1], key[0], *state.as_row()))
                 key, state = (c, g), machine.start(t)
-            allowed.append(machine.decide(state, t))
+            allowed[i] = machine.decide(state, t)
         if emit_state:
             if finished:
                 yield _state_frame(finished)
         else:
-            yield pd.DataFrame({"request_id": ids, "client": clients, "_seg": segs, "allowed": allowed})
+            yield pd.DataFrame({"request_id": pdf["request_id"], "client": pdf["client"], "_seg": pdf["_seg"],
+                                "allowed": allowed})
     if emit_state and state is not None:
         yield _state_frame([(key[1], key[0], *state.as_row())])
 
