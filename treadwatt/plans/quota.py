@@ -44,7 +44,7 @@ _QUOTA_WALK_CTE = """
 att AS (""" + ATTRIBUTE_REQUESTS_SQL + """),
 seq AS (
   SELECT request_id, client, epoch_us(ts) AS t,
-         row_number() OVER (PARTITION BY client ORDER BY ts, request_id) AS rn
+         row_number() OVER (PARTITION BY client ORDER BY {order}) AS rn
   FROM att
 ),
 walk(client, rn, request_id, t, allowed, ws, cnt, vc, fva, pu, blocked) AS (
@@ -70,7 +70,13 @@ walk(client, rn, request_id, t, allowed, ws, cnt, vc, fva, pu, blocked) AS (
 )
 """
 
-QUOTA_DECISIONS_SQL = "WITH RECURSIVE " + _QUOTA_WALK_CTE.strip() + """
+QUOTA_DECISIONS_SQL = "WITH RECURSIVE " + _QUOTA_WALK_CTE.strip().replace("{order}", "ts, request_id") + """
+SELECT request_id, client, allowed FROM walk
+"""
+
+# The same rules with each client's requests taken in arrival (request id) order, as a
+# stream receives them.
+QUOTA_DECISIONS_ARRIVAL_SQL = "WITH RECURSIVE " + _QUOTA_WALK_CTE.strip().replace("{order}", "request_id") + """
 SELECT request_id, client, allowed FROM walk
 """
 
@@ -83,11 +89,11 @@ FROM (SELECT *, row_number() OVER (PARTITION BY client ORDER BY rn DESC) AS last
 WHERE last = 1
 """
 
-QUOTA_STATE_SQL = "WITH RECURSIVE " + _QUOTA_WALK_CTE.strip() + _QUOTA_STATE_SELECT
+QUOTA_STATE_SQL = "WITH RECURSIVE " + _QUOTA_WALK_CTE.strip().replace("{order}", "ts, request_id") + _QUOTA_STATE_SELECT
 
 # Idle clients (last seen over 120 minutes before 2026-01-01) are dropped unless blocked
 # for good or still under penalty.
-EXPIRE_IDLE_CLIENTS_SQL = "WITH RECURSIVE " + _QUOTA_WALK_CTE.strip() + ", state AS (" + _QUOTA_STATE_SELECT + """)
+EXPIRE_IDLE_CLIENTS_SQL = "WITH RECURSIVE " + _QUOTA_WALK_CTE.strip().replace("{order}", "ts, request_id") + ", state AS (" + _QUOTA_STATE_SELECT + """)
 SELECT * FROM state
 WHERE permanently_blocked OR penalty_until > TIMESTAMP '2026-01-01 00:00:00'
    OR last_seen_at >= TIMESTAMP '2026-01-01 00:00:00' - INTERVAL 120 MINUTE
