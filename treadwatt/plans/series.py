@@ -162,3 +162,8 @@ FROM (
   FROM {_SITE_FACTS} WHERE {_SERIES_BOUNDS} GROUP BY 1, 2, 3
 )
 """)
+
+# One column per city with energy in the default calendar window, in sorted order.
+PIVOT_DAILY_WH_SQL = "WITH fg AS (" + FILL_DAILY_GAPS_SQL + """)
+PIVOT fg ON series USING sum(total_watt_hours) GROUP BY day
+"""
