@@ -3,7 +3,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from treadwatt import schemas
 from treadwatt.operators import ingest

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import feasibility, ingest, inventory, metrics
 from .common import facts, site_metrics, tables
-from .ingest_sql import FACTS_CTE, ROUTED_CTE, TILE_DIM_CTE, with_ctes
+from .ingest_sql import FACTS_CTE, ROUTED_CTE, with_ctes
 
 
 def site_energy_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
