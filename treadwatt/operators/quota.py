@@ -9,7 +9,9 @@ start from a fresh state: after a silence of one window that comes long enough a
 last possible violation, nothing of the past matters (except a permanent block). The log
 is cut there, each piece is hash-partitioned on (client, piece start) and sorted within
 partitions, and ``mapInPandas`` walks the pieces' Arrow batches, holding one piece's state
-at a time. A client with most of the traffic is thus walked by many tasks at once.
+at a time. A client with most of the traffic is thus walked by many tasks at once. A
+piece with no window-sized bucket busy enough to hold a violation needs no walk: all of
+its requests are allowed.
 """
 
 from __future__ import annotations
