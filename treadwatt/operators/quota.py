@@ -263,6 +263,16 @@ def quota_decisions(attributed: DataFrame, rules: QuotaRules = DEFAULT_QUOTA,
             .select("request_id", "client", (F.col("allowed") & ~after_block).alias("allowed")))
 
 
+def client_summary(decisions: DataFrame) -> DataFrame:
+    """Per client: requests, allowed, denied and the denial rate in percent, to review
+    which clients run into the quota. A partial aggregate, so a busy client costs one
+    row per task."""
+    return (decisions.groupBy("client")
+            .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("allowed")).alias("allowed"))
+            .select("client", "requests", "allowed", (F.col("requests") - F.col("allowed")).alias("denied"),
+                    ((F.col("requests") - F.col("allowed")) / F.col("requests") * 100.0).alias("denied_pct")))
+
+
 def _state_times(df: DataFrame) -> DataFrame:
     return df.select("client_ip", *[
         F.timestamp_micros(F.col(c)).alias(c) if c in ("window_start", "first_violation_at", "penalty_until",

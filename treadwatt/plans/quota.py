@@ -18,6 +18,11 @@ def quota_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return qt.quota_decisions(qt.attribute_requests(tables(spark, data_dir).requests))
 
 
+def quota_client_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, allowed, denied and denial rate per client under the default rules."""
+    return qt.client_summary(qt.quota_decisions(qt.attribute_requests(tables(spark, data_dir).requests)))
+
+
 def expire_idle_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client quota state after the whole log, idle benign clients removed."""
     state = qt.quota_state(qt.attribute_requests(tables(spark, data_dir).requests))
@@ -98,3 +103,10 @@ SELECT * FROM state
 WHERE permanently_blocked OR penalty_until > TIMESTAMP '2026-01-01 00:00:00'
    OR last_seen_at >= TIMESTAMP '2026-01-01 00:00:00' - INTERVAL 120 MINUTE
 """
+
+QUOTA_CLIENT_SUMMARY_SQL = "WITH RECURSIVE " + _QUOTA_WALK_CTE.strip().replace("{order}", "ts, request_id") + """
+SELECT client, count(*)::BIGINT AS requests, count(*) FILTER (WHERE allowed)::BIGINT AS allowed,
+       count(*) FILTER (WHERE NOT allowed)::BIGINT AS denied,
+       count(*) FILTER (WHERE NOT allowed) / count(*) * 100.0 AS denied_pct
+FROM walk GROUP BY client
+"""
