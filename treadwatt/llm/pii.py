@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .arrays import let, running
+from .arrays import matches
 
 
 @dataclass(frozen=True)
@@ -71,28 +71,16 @@ def _confirmed(kind: str, value: Column) -> Column:
 
 
 def _spans(text: Column, kind: Kind) -> Column:
-    """Confirmed matches of one kind. A match starts where the texts between the matches and
-    the matches before it end, so the text is never cut character by character."""
-    pattern = F.lit(kind.pattern)
-
-    def located(found: Column, between: Column) -> Column:
-        length = F.transform(found, lambda m, i: F.length(between[i]) + F.when(i > 0, F.length(F.get(found, i - 1))).otherwise(0))
-        near = F.lit(0.0)
-
-        def span(value: Column, i: Column, starts: Column) -> Column:
-            boost = F.when(F.rlike(F.lower(F.right(between[i], F.lit(WINDOW))), F.lit(kind.context)), kind.boost).otherwise(near) if kind.context else near
-            return F.struct(F.lit(kind.name).alias("kind"), starts[i].alias("start"), (starts[i] + F.length(value)).alias("end"),
-                            value.alias("value"), (F.lit(kind.score) + boost).alias("score"))
-
-        return let(running(length, lambda a, b: a + b), lambda starts: F.filter(
-            F.transform(found, lambda m, i: span(m, i, starts)),
-            lambda s: (s["score"] >= 0.5) & _confirmed(kind.name, s["value"])))
-
-    none = F.array().cast(SPANS)
-    return F.when(text.contains(kind.sign) if kind.sign else F.lit(True), let(
-        F.regexp_extract_all(text, pattern, F.lit(0)),
-        lambda found: F.when(F.size(found) > 0, let(F.split(text, kind.pattern, -1), lambda between: located(found, between))).otherwise(none),
-    )).otherwise(none)
+    """Confirmed matches of one kind."""
+
+    def scored(m: Column) -> Column:
+        near = F.rlike(F.lower(m["before"]), F.lit(kind.context)) if kind.context else F.lit(False)
+        return F.struct(F.lit(kind.name).alias("kind"), m["start"], m["end"], m["value"],
+                        (F.lit(kind.score) + F.when(near, kind.boost).otherwise(0.0)).alias("score"))
+
+    found = F.filter(F.transform(matches(text, kind.pattern, WINDOW), scored),
+                     lambda s: (s["score"] >= 0.5) & _confirmed(kind.name, s["value"]))
+    return F.when(text.contains(kind.sign), found).otherwise(F.array().cast(SPANS))
 
 
 def find_personal_data(texts: DataFrame, text: str = "text", kinds: tuple[Kind, ...] = KINDS) -> DataFrame:

@@ -40,13 +40,16 @@ def fit_classifier(documents: DataFrame, labels: DataFrame, rows: int = TRAINING
     """A classifier of good documents, fitted on at most about ``rows`` labelled ones.
 
     ``labels`` has ``doc_id``, ``quality`` and ``toxic``; good means quality 1 and not toxic.
-    Rows with a null in ``doc_id`` or ``quality`` are ignored; a null ``toxic`` counts as 0."""
+    Rows with a null in ``doc_id`` or ``quality`` are ignored; a null ``toxic`` counts as 0. Two
+    empty documents, one with each label, are added, so that any labels give a classifier."""
     known = labels.filter("doc_id is not null and quality is not null").select(
         "doc_id", F.expr("cast(quality = 1 and coalesce(toxic, 0) = 0 as double)").alias("label"))
     share = rows / max(known.count(), 1)
     chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).dropDuplicates(["doc_id"])
     # At most about ``rows`` narrow rows are broadcast, so the texts are not shuffled.
-    training = materialize(_features(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")).select("features", "label"))
+    blank = documents.sparkSession.createDataFrame([("", 0.0), ("", 1.0)], "text string, label double")
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label").union(blank)
+    training = materialize(_features(texts).select("features", "label"))
     return LogisticRegression(regParam=0.001, elasticNetParam=1.0, maxIter=50).fit(training.coalesce(8))
 
 
