@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Words whose ids a task remembers, about 150 MB at most; then it starts afresh.
-REMEMBERED = 500_000
+#: Words whose ids a task remembers, about 75 MB at most; then it starts afresh.
+REMEMBERED = 250_000
 #: Characters of text encoded at once.
 PART_CHARS = 4_000_000
 #: Marks in the array of symbols: a word's edge, and a symbol merged into the one before.

@@ -7,7 +7,7 @@ have, and a document's probability is moved by how its section differs from the
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +32,9 @@ def _features(texts: DataFrame) -> DataFrame:
     split = texts.select("*", every.alias("_every")).select("*", F.array_distinct("_every").alias("_words"))
     shape = F.array(*shares, F.size("_words") / F.size("_every"), F.log1p(F.length(text)), F.length(text) / F.size("_every"))
     hashed = HashingTF(inputCol="_words", outputCol="_hashed", numFeatures=WORD_FEATURES, binary=True).transform(split)
+    sized = VectorSizeHint(inputCol="_shape", size=len(MARKS) + 3, handleInvalid="optimistic")
     return (VectorAssembler(inputCols=["_hashed", "_shape"], outputCol="features")
-            .transform(hashed.withColumn("_shape", array_to_vector(shape))).drop("_every", "_words", "_hashed", "_shape"))
+            .transform(sized.transform(hashed.withColumn("_shape", array_to_vector(shape)))).drop("_every", "_words", "_hashed", "_shape"))
 
 
 def fit_classifier(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> LogisticRegressionModel:

@@ -4,7 +4,7 @@ labelled ones, removes the false positives."""
 from __future__ import annotations
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +52,8 @@ def _features(findings: DataFrame, path: str) -> DataFrame:
     near = F.concat(F.slice(F.reverse(words(F.col("before"), "<")), 1, 3), F.slice(words(F.col("after"), ">"), 1, 1), words(F.col(path), "/"))
     hashed = HashingTF(inputCol="_near", outputCol="_hashed", numFeatures=256, binary=True).transform(
         findings.withColumn("_near", near).withColumn("_numbers", array_to_vector(numbers)))
-    return VectorAssembler(inputCols=["_numbers", "_hashed"], outputCol="features").transform(hashed).drop("_near", "_numbers", "_hashed")
+    sized = VectorSizeHint(inputCol="_numbers", size=7, handleInvalid="optimistic").transform(hashed)
+    return VectorAssembler(inputCols=["_numbers", "_hashed"], outputCol="features").transform(sized).drop("_near", "_numbers", "_hashed")
 
 
 def fit_forest(labelled: DataFrame, path: str, rows: int = TRAINING_ROWS) -> RandomForestClassificationModel:
