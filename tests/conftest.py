@@ -1,22 +1,10 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from treadwatt.session import build_session
 
-TABLES = ("raw_events", "tiles", "chokepoints", "cities", "manufacturers", "place_types",
-          "devices", "requests", "scenarios", "registry")
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(name: str = "sf0.01") -> str:
-    return os.path.join(data_root(), name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -33,22 +21,3 @@ def spark():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="treadwatt-run-")
-
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def rows(df):
-    """Rows of a Spark DataFrame as a sorted list of tuples."""
-    return sorted((tuple(r) for r in df.collect()), key=repr)
-
-
-def duck_rows(con, sql):
-    return sorted((tuple(r) for r in con.execute(sql).fetchall()), key=repr)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck, duck_rows, rows, sf_dir
+from sample_tables import duck, duck_rows, rows, sf_dir
 from treadwatt.operators import ingest
 from treadwatt.plans.ingest_sql import FACTS_CTE, ROUTED_CTE, with_ctes
 from treadwatt.sources.tables import Tables

@@ -4,11 +4,15 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from sample_tables import sf_dir
 from treadwatt.operators import ingest
 from treadwatt.operators.inventory import tile_activity
 from treadwatt.sources.store import FactStore
 from treadwatt.sources.tables import Tables
+import pytest
+
+from treadwatt.config import DEFAULT_AS_OF
+from treadwatt.plans import streams
 from treadwatt.streaming.ingest_stream import ingest_batch, ingest_stream, load_batch, read_raw_stream
 
 
@@ -62,7 +66,7 @@ def test_stream_in_many_batches_with_restart(spark, scratch_dir):
 
     def run():
         stream = read_raw_stream(spark, os.path.join(src, "*"), max_files_per_trigger=1)
-        ingest_stream(stream, t.tiles, root, ckpt).awaitTermination()
+        ingest_stream(stream, t.tiles, root, ckpt, DEFAULT_AS_OF).awaitTermination()
 
     stage(0)
     stage(1)
@@ -135,3 +139,35 @@ def test_not_seen_same_rows_with_and_without_broadcast(spark):
         assert sorted(r["n"] for r in large.collect()) == [50_000, 77_777]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("writes", [1, 2, 3])
+def test_a_stopped_load_is_completed_by_the_next(spark, scratch_dir, monkeypatch, writes):
+    t = Tables(spark, sf_dir("sf0.001"))
+    whole = ingest_batch(spark, t.raw_events, t.tiles, os.path.join(scratch_dir, "whole"))
+    write, done = FactStore._write, []
+
+    def stops(self, *args):
+        if len(done) == writes:
+            raise RuntimeError("stopped")
+        done.append(args)
+        write(self, *args)
+
+    root = os.path.join(scratch_dir, "stopped")
+    monkeypatch.setattr(FactStore, "_write", stops)
+    with pytest.raises(RuntimeError):
+        ingest_batch(spark, t.raw_events, t.tiles, root)
+    assert FactStore(spark, root).facts().count() == 0
+    monkeypatch.setattr(FactStore, "_write", write)
+    again = ingest_batch(spark, t.raw_events, t.tiles, root)
+    for name in ("facts", "dead_letters", "activity"):
+        assert sorted(map(str, getattr(again, name)().collect())) == sorted(map(str, getattr(whole, name)().collect()))
+
+
+def test_streams_read_tables_kept_as_folders(spark, scratch_dir):
+    t = Tables(spark, sf_dir("sf0.001"))
+    for name in ("raw_events", "requests", "tiles"):
+        getattr(t, name).repartition(3).write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
+    for job in (streams.ingest_events_stream, streams.tile_activity_stream):
+        assert sorted(map(str, job(spark, scratch_dir).collect())) == sorted(map(str, job(spark, sf_dir("sf0.001")).collect()))
+    assert streams.quota_decisions_stream(spark, scratch_dir).count() == streams.quota_decisions_stream(spark, sf_dir("sf0.001")).count()

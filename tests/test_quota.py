@@ -221,7 +221,7 @@ def test_default_rules_never_block():
 
 
 def test_final_state_matches_the_recursive_walk(spark):
-    from conftest import duck, sf_dir
+    from sample_tables import duck, sf_dir
     from treadwatt.plans import quota as plans
     from treadwatt.sources.tables import Tables
     data = sf_dir("sf0.01")

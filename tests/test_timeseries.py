@@ -84,7 +84,7 @@ def test_visible_total_and_slice(spark):
 
 
 def test_pivot_matches_the_dense_table_reshaped(spark):
-    from conftest import sf_dir
+    from sample_tables import sf_dir
     from treadwatt.plans import series
     data = sf_dir("sf0.01")
     dense = series.fill_daily_gaps(spark, data).collect()

@@ -6,17 +6,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..config import DEFAULT_AS_OF
 from ..session import fresh_folder
 from ..streaming.ingest_stream import FactStore, ingest_batch, ingest_stream, read_raw_stream
 from ..streaming.quota_stream import read_requests_stream, run_quota_stream
 from .common import tables
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """A table for a file stream. As a pattern it may be one file or a folder of files; given
+    plainly, a stream takes folders only."""
+    return f"{data_dir}/{{{name}.parquet}}"
+
+
 def _run_ingest_stream(spark: SparkSession, data_dir: str) -> FactStore:
     store_root = fresh_folder(spark, "ingest-store")
     checkpoint = fresh_folder(spark, "ingest-checkpoint")
-    raw = read_raw_stream(spark, data_dir, "raw_events.parquet")
-    query = ingest_stream(raw, tables(spark, data_dir).tiles, store_root, checkpoint)
+    raw = read_raw_stream(spark, stream_path(data_dir, "raw_events"))
+    query = ingest_stream(raw, tables(spark, data_dir).tiles, store_root, checkpoint, DEFAULT_AS_OF)
     query.awaitTermination()
     return FactStore(spark, store_root)
 
@@ -41,6 +48,6 @@ def quota_decisions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quota decisions of the request log read as a stream; returns the decisions."""
     sink = fresh_folder(spark, "quota-decisions")
     checkpoint = fresh_folder(spark, "quota-checkpoint")
-    query = run_quota_stream(read_requests_stream(spark, data_dir, "requests.parquet"), sink, checkpoint)
+    query = run_quota_stream(read_requests_stream(spark, stream_path(data_dir, "requests")), sink, checkpoint)
     query.awaitTermination()
     return spark.read.parquet(sink)

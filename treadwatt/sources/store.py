@@ -4,11 +4,14 @@ Layout under one root folder (on a shared file system):
 
 - ``facts/batch_id=N``: facts first stored by batch N;
 - ``dead_letters/batch_id=N``: payloads rejected in batch N;
-- ``activity/snapshot=N``: the whole tile activity table after batch N.
+- ``activity/snapshot=N``: the whole tile activity table after batch N;
+- ``started/batch_id=N``: the load clock of batch N, written before its rows;
+- ``finished/batch_id=N``: written after them. Batches without it are not read.
 
 A batch writes only its own partitions, replacing them, so a replayed batch (a retried
 micro-batch, or a load run again) writes the same rows again instead of adding rows.
-De-duplication looks only at batches before N, so a replay does not find its own facts.
+De-duplication looks only at batches before N, so a replay does not find its own facts. A
+load that was stopped halfway is run again under the same id and clock.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,8 +54,10 @@ class FactStore:
         path = self._path(name)
         try:
             return self.spark.read.option("basePath", path).parquet(path)
-        except Exception:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None  # nothing was written yet
+            raise
 
     def _typed(self, df: DataFrame, schema, part: str) -> DataFrame:
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
@@ -59,7 +65,11 @@ class FactStore:
 
     def _read(self, name: str, schema, part: str) -> DataFrame | None:
         df = self._scan(name)
-        return None if df is None else self._typed(df, schema, part)
+        if df is None:
+            return None
+        # At most the batch that was stopped halfway, or is being written.
+        unfinished = self._ids(name, part) - self._ids("finished", "batch_id")
+        return self._typed(df.filter(~F.col(part).isin(*unfinished)) if unfinished else df, schema, part)
 
     def _ids(self, name: str, part: str) -> set[int]:
         """Partition values of a stored table, from the file listing (no job runs)."""
@@ -89,7 +99,7 @@ class FactStore:
     def activity(self, before: int | None = None) -> DataFrame:
         """The latest activity snapshot (of a batch before ``before``, if given). Only that
         snapshot's folder is read."""
-        ids = {i for i in self._ids("activity", "snapshot") if before is None or i < before}
+        ids = {i for i in self.batch_ids() if before is None or i < before}
         if not ids:
             return empty_frame(self.spark, schemas.ACTIVITY)
         latest = max(ids)
@@ -97,7 +107,16 @@ class FactStore:
         return snap.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.ACTIVITY.fields])
 
     def batch_ids(self) -> list[int]:
-        return sorted(self._ids("facts", "batch_id") | self._ids("activity", "snapshot"))
+        """Finished batches."""
+        return sorted(self._ids("finished", "batch_id"))
+
+    def clock(self, batch_id: int) -> dt.datetime:
+        """The time by which batch ``batch_id`` is judged: now, or when it first started."""
+        path = os.path.join(self._path("started"), f"batch_id={batch_id}")
+        if batch_id not in self._ids("started", "batch_id"):
+            self.spark.range(1).select(F.unix_micros(F.current_timestamp()).alias("micros")).coalesce(1).write.mode("overwrite").parquet(path)
+        micros = self.spark.read.parquet(path).first()["micros"]
+        return dt.datetime.fromtimestamp(micros / 1_000_000, dt.timezone.utc)
 
     def has_batches_before(self, batch_id: int) -> bool:
         return any(i < batch_id for i in self.batch_ids())
@@ -107,9 +126,7 @@ class FactStore:
         return (max(ids) + 1) if ids else 0
 
     def _write(self, df: DataFrame, name: str, part: str, value: int) -> None:
-        (df.withColumn(part, F.lit(value).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(part).parquet(self._path(name)))
+        df.write.mode("overwrite").parquet(os.path.join(self._path(name), f"{part}={value}"))
 
     def compact_by_date(self, target: str, files_per_date: int | None = None) -> str:
         """Rewrite every stored fact under ``target`` partitioned by UTC ``event_date``,
@@ -133,6 +150,7 @@ class FactStore:
         self._write(facts.select(*schemas.FACTS.fieldNames()), "facts", "batch_id", batch_id)
         self._write(dead_letters.select(*schemas.DEAD_LETTERS.fieldNames()), "dead_letters", "batch_id", batch_id)
         self._write(activity.select(*schemas.ACTIVITY.fieldNames()), "activity", "snapshot", batch_id)
+        self._write(self.spark.range(1).coalesce(1), "finished", "batch_id", batch_id)
 
 
 def read_facts_by_date(spark: SparkSession, path: str, since: dt.date | None = None,

@@ -76,19 +76,16 @@ def ingest_batch(spark: SparkSession, raw: DataFrame, tiles: DataFrame, store_ro
     return store
 
 
-def read_raw_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Delivered events as a stream from the Parquet files in ``folder`` (optionally only
-    those whose name matches ``file_glob``), with the ``key``, ``value`` and
+def read_raw_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Delivered events as a stream from the Parquet files that ``path`` matches, be it a
+    folder or a pattern of folders and files, with the ``key``, ``value`` and
     ``arrival_seq`` columns, oldest files first. A Kafka topic read with
     ``format("kafka")`` and ``arrival_seq`` derived from partition and offset gives the
     same columns."""
     reader = spark.readStream.schema(schemas.RAW_EVENTS)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 # Room for partition numbers in ``arrival_seq``: a topic may have up to 2^16 partitions.
@@ -123,13 +120,13 @@ def ingest_stream(raw_stream: DataFrame, tiles: DataFrame, store_root: str, chec
                   as_of: dt.datetime | None = None, available_now: bool = True,
                   processing_time: str | None = None) -> StreamingQuery:
     """Start the continuous ingest. Each micro-batch is loaded with its epoch id as the
-    batch id; progress is kept in ``checkpoint``."""
+    batch id; progress is kept in ``checkpoint``. Events are judged by ``as_of``, or else by
+    the time when their micro-batch first started."""
     spark = raw_stream.sparkSession
     store = FactStore(spark, store_root)
-    as_of = as_of or DEFAULT_AS_OF
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        load_batch(store, batch, tiles, int(epoch_id), as_of)
+        load_batch(store, batch, tiles, int(epoch_id), as_of or store.clock(int(epoch_id)))
 
     writer = raw_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if processing_time:

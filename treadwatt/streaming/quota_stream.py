@@ -57,16 +57,13 @@ def quota_decision_stream(requests_stream: DataFrame, rules: QuotaRules = DEFAUL
         _decider(rules), DECISION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
-def read_requests_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """The request log as a stream from the Parquet files in ``folder`` (optionally only
-    those matching ``file_glob``), oldest files first."""
+def read_requests_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The request log as a stream from the Parquet files that ``path`` matches, be it a folder
+    or a pattern of folders and files, oldest files first."""
     reader = spark.readStream.schema(schemas.REQUESTS)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def run_quota_stream(requests_stream: DataFrame, sink: str, checkpoint: str, rules: QuotaRules = DEFAULT_QUOTA,
