@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 # A UUID in 8-4-4-4-12 hexadecimal form, either case.
 UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
 
-# An ISO-8601 instant with seconds, optional fraction and a zone (Z or +hh:mm).
+# An ISO-8601 instant with a zone (Z, +hh:mm or +hhmm); seconds and fraction are optional.
 ZONED_INSTANT_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})$"
 )
 
 # Epoch seconds: an integer, or a decimal or exponent number.
@@ -32,8 +32,8 @@ def is_blank(c: Column) -> Column:
 
 
 def is_whitespace_only(c: Column) -> Column:
-    """True for null, empty or white-space-only text."""
-    return c.isNull() | c.rlike(r"^\s*$")
+    """True for text of Unicode white space only, no-break spaces excepted; also if empty."""
+    return c.rlike(r"^[\s\x1c-\x1f\p{Z}&&[^\u00a0\u2007\u202f]]*\z")
 
 
 DAY_MICROS = 86_400_000_000
@@ -60,18 +60,3 @@ def local_date(ts: Column, tz: str) -> Column:
     if tz.upper() == "UTC":
         return utc_date(ts)
     return F.to_date(F.from_utc_timestamp(ts, tz))
-
-
-def local_midnight(day: Column, tz: str) -> Column:
-    """The instant of local midnight at the start of ``day`` in ``tz``."""
-    return F.to_utc_timestamp(day.cast("timestamp"), tz)
-
-
-def literal_contains(c: Column, needle: str) -> Column:
-    """Literal substring test; wildcard characters in the needle have no meaning."""
-    return F.locate(F.lit(needle), c) > 0
-
-
-def literal_startswith(c: Column, prefix: str) -> Column:
-    """Literal prefix test."""
-    return F.substring(c, 1, len(prefix)) == F.lit(prefix)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from ..functions.ordering import small_position, with_position
 from .metrics import activation_rate
 
-# Device catalogs are small; a larger one is refused rather than broadcast.
-MAX_DEVICES = 10_000
+# Most devices that are broadcast, about 1 MB; a larger catalog is shuffled.
+MAX_BROADCAST_DEVICES = 10_000
 
 
 def runtime_days(wh: Column, load: Column) -> Column:
@@ -35,12 +35,9 @@ def coverage_tier(pct: Column) -> Column:
             .otherwise(F.lit("viable")))
 
 
-def bounded_devices(devices: DataFrame, limit: int = MAX_DEVICES) -> DataFrame:
-    """The device catalog as a broadcast side, after checking it is small."""
-    n = devices.count()
-    if n > limit:
-        raise ValueError(f"device catalog has {n} rows; at most {limit} can be broadcast")
-    return F.broadcast(devices)
+def device_side(devices: DataFrame, limit: int = MAX_BROADCAST_DEVICES) -> DataFrame:
+    """The device catalog for a join, broadcast if a count finds it within ``limit``."""
+    return F.broadcast(devices) if devices.count() <= limit else devices
 
 
 def device_load(devices: DataFrame, device_id: str) -> DataFrame:

@@ -30,7 +30,7 @@ from ..config import (DEFAULT_AS_OF, DEFAULT_TILE, EVENT_FIELDS, EVENT_TYPE, MAX
 from ..functions import energy
 from ..functions.partitioning import spread_narrow_input
 from ..functions.text import (EPOCH_INT_PATTERN, EPOCH_NUMBER_PATTERN, UUID_PATTERN,
-                              ZONED_INSTANT_PATTERN, is_blank, jvm_trim, utc_date)
+                              ZONED_INSTANT_PATTERN, is_blank, is_whitespace_only, jvm_trim, utc_date)
 
 DROPPED = "dropped"
 TOO_LARGE = "payload_too_large"
@@ -58,6 +58,10 @@ _JSON_OPTIONS = {
 }
 
 
+# The years 1 to 9999 in epoch seconds.
+MIN_EPOCH_SECOND, MAX_EPOCH_SECOND = -62_135_596_800, 253_402_300_799
+
+
 def as_of_literal(as_of: dt.datetime | None) -> Column:
     """A timestamp literal for the job clock (aware datetimes are taken as given)."""
     value = as_of or DEFAULT_AS_OF
@@ -73,7 +77,7 @@ def gate_payloads(raw: DataFrame, max_bytes: int = MAX_PAYLOAD_BYTES) -> DataFra
     size = F.octet_length("value")
     return raw.withColumns({
         "payload_bytes": size,
-        "gate": F.when(F.col("value").isNull() | F.col("value").rlike(r"^\s*$"), F.lit(DROPPED))
+        "gate": F.when(F.col("value").isNull() | is_whitespace_only(F.col("value")), F.lit(DROPPED))
                  .when(size > max_bytes, F.lit(TOO_LARGE)),
     })
 
@@ -88,10 +92,15 @@ def _number_text(text: Column) -> tuple[Column, Column]:
 
 def _timestamp_text(text: Column) -> tuple[Column, Column]:
     """(value, ok) for the timestamp: a zoned ISO-8601 instant or epoch seconds."""
-    iso = F.when(text.rlike(ZONED_INSTANT_PATTERN), text.try_cast("timestamp"))
-    epoch_int = F.when(text.rlike(EPOCH_INT_PATTERN), F.timestamp_seconds(text.try_cast("bigint")))
-    epoch_num = F.when(text.rlike(EPOCH_NUMBER_PATTERN),
-                       text.try_cast("decimal(38,9)").try_cast("timestamp"))
+    full = F.regexp_replace(text, r"(T[0-9]{2}:[0-9]{2})(Z|[+-])", "$1:00$2")
+    iso = F.when(text.rlike(ZONED_INSTANT_PATTERN), F.regexp_replace(full, "([+-][0-9]{2})([0-9]{2})$", "$1:$2").try_cast("timestamp"))
+    # A number beyond the calendar's range, such as microseconds, is its first or last second:
+    # still a time, for the rules to judge.
+    number = F.when(text.rlike(EPOCH_NUMBER_PATTERN), text.try_cast("double"))
+    inside = F.abs(number) <= MAX_EPOCH_SECOND
+    epoch_int = F.when(inside & text.rlike(EPOCH_INT_PATTERN), F.timestamp_seconds(text.try_cast("bigint")))
+    epoch_num = F.when(inside, text.try_cast("decimal(38,9)").try_cast("timestamp")).otherwise(
+        F.when(number > 0, F.timestamp_seconds(F.lit(MAX_EPOCH_SECOND))).when(number < 0, F.timestamp_seconds(F.lit(MIN_EPOCH_SECOND))))
     value = F.coalesce(iso, epoch_int, epoch_num)
     return value, text.isNull() | value.isNotNull()
 
@@ -113,10 +122,12 @@ def decode_events(df: DataFrame) -> DataFrame:
     w = F.col("_wire")
     is_object = (
         F.col("_keys").isNotNull() & single & w["_corrupt_record"].isNull()
-        & F.rtrim(F.col("value")).endswith("}")
+        & F.col("value").rlike(r"\}[ \t\r\n]*\z")
     )
     only_known = F.size(F.array_except(F.col("_keys"), known)) == 0
 
+    # An object or list reads as its JSON text, which a quoted id may look like too.
+    id_ok = w["event_id"].isNull() | ~w["event_id"].rlike(r"^[\[{]") | ~text.rlike(r'"event_id"\s*:\s*[\[{]')
     etype_text = w["event_type"]
     etype_ok = etype_text.isNull() | (F.lower(jvm_trim(etype_text)) == F.lit(EVENT_TYPE))
     tile_text = w["tile_id"]
@@ -125,7 +136,7 @@ def decode_events(df: DataFrame) -> DataFrame:
     impact, impact_ok = _number_text(w["impact_multiplier"])
     ts, ts_ok = _timestamp_text(w["timestamp"])
 
-    ok = F.coalesce(is_object & only_known & etype_ok & tile_ok & mass_ok & impact_ok & ts_ok, F.lit(False))
+    ok = F.coalesce(is_object & only_known & id_ok & etype_ok & tile_ok & mass_ok & impact_ok & ts_ok, F.lit(False))
     return df.withColumns({
         "decode_ok": ok,
         "event_id": w["event_id"],
@@ -137,6 +148,12 @@ def decode_events(df: DataFrame) -> DataFrame:
     }).drop("_wire", "_keys")
 
 
+def computed_once(df: DataFrame, *columns: str) -> DataFrame:
+    """The named columns of ``df``, behind a step that a later filter stays above. Spark would
+    otherwise move the filter below decoding and parse the payload again for each condition."""
+    return df.select(F.inline(F.array(F.struct(*columns))))
+
+
 def violations(as_of: dt.datetime | None = None, tile: TileModel = DEFAULT_TILE) -> Column:
     """Sorted names of the broken field rules of a decoded event."""
     eid, m, i, ts = F.col("event_id"), F.col("mass_kg"), F.col("impact_multiplier"), F.col("event_timestamp")
@@ -218,7 +235,8 @@ def event_violations(raw: DataFrame, as_of: dt.datetime | None = None,
                      max_bytes: int = MAX_PAYLOAD_BYTES, tile: TileModel = DEFAULT_TILE) -> DataFrame:
     """For each non-blank, not oversized, decodable payload that breaks a rule: its
     ``arrival_seq`` and the sorted names of the broken fields."""
-    df = validate_events(decode_events(gate_payloads(spread_narrow_input(raw), max_bytes)), as_of, tile)
+    df = computed_once(validate_events(decode_events(gate_payloads(spread_narrow_input(raw), max_bytes)), as_of, tile),
+                       "arrival_seq", "gate", "decode_ok", "violations")
     return (df.filter(F.col("gate").isNull() & F.col("decode_ok") & (F.size("violations") > 0))
             .select("arrival_seq", F.col("violations").alias("fields")))
 

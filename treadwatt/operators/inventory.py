@@ -204,9 +204,11 @@ def inventory_breakdown(tiles: DataFrame, manufacturers: DataFrame) -> DataFrame
 
 def natural_key(c: Column) -> Column:
     """Text sort key that ignores case and accents and compares digit runs as numbers:
-    every digit run is zero-padded to 20 places, then the result is collated."""
+    a digit run loses its leading zeros and is preceded by its length, so a longer number of
+    any size comes later; then the result is collated."""
     parts = F.regexp_extract_all(F.coalesce(c, F.lit("")), F.lit(r"(\d+|\D+)"), 1)
-    padded = F.transform(parts, lambda t: F.when(t.rlike(r"^\d+$"), F.lpad(t, 20, "0")).otherwise(t))
+    padded = F.transform(parts, lambda t: F.when(t.rlike(r"^\d+$"), F.concat(
+        F.lpad(F.length(F.regexp_replace(t, "^0+", "")).cast("string"), 10, "0"), F.regexp_replace(t, "^0+", ""))).otherwise(t))
     return F.collate(F.array_join(padded, ""), "UNICODE_CI_AI")
 
 

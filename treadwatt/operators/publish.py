@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_TILE, MAX_EVENT_ID_LENGTH, MAX_PAYLOAD_BYTES, TileModel
 from ..functions.partitioning import spread_narrow_input
-from .ingest import decode_events, gate_payloads
+from .ingest import computed_once, decode_events, gate_payloads
 
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -41,7 +41,9 @@ def publish_events(events: DataFrame, max_bytes: int = MAX_PAYLOAD_BYTES, tile:
 def publish_raw_events(raw: DataFrame, max_bytes: int = MAX_PAYLOAD_BYTES, tile: TileModel = DEFAULT_TILE) -> DataFrame:
     """Re-publish the decodable payloads of a delivery table: ``arrival_seq``, ``key``,
     ``value``, ``published`` and ``refusal``."""
-    decoded = decode_events(gate_payloads(spread_narrow_input(raw), max_bytes))
+    decoded = computed_once(decode_events(gate_payloads(spread_narrow_input(raw), max_bytes)), 
+                            "arrival_seq", "gate", "decode_ok", "event_id", "event_type", "tile_id", "mass_kg",
+                            "impact_multiplier", "event_timestamp")
     decodable = decoded.filter(F.col("gate").isNull() & F.col("decode_ok"))
     out = publish_events(decodable, max_bytes, tile)
     return out.select("arrival_seq", "key", "value", F.col("refusal").isNull().alias("published"), "refusal")

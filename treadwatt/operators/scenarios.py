@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_TILE, TileModel
 from ..functions import energy
-from .feasibility import bounded_devices, coverage_pct, coverage_tier, runtime_days
+from .feasibility import device_side, coverage_pct, coverage_tier, runtime_days
 
 # Unit conversion factors to kilograms and to km/h.
 KG_PER_LB = 0.45359237
@@ -77,8 +77,8 @@ def score_scenarios(normalized: DataFrame, tile: TileModel = DEFAULT_TILE) -> Da
 
 def scenario_device_cards(scored: DataFrame, devices: DataFrame) -> DataFrame:
     """Each scored scenario against every device: runtime days, coverage and tier. The
-    device catalog is size-checked and broadcast; each scenario row meets it map-side."""
-    dev = bounded_devices(devices.select(F.col("id").alias("device_id"), "daily_required_wh"))
+    device catalog is broadcast if small, so that each scenario row meets it map-side."""
+    dev = device_side(devices.select(F.col("id").alias("device_id"), "daily_required_wh"))
     pairs = scored.select("scenario_id", "total_watt_hours").crossJoin(dev)
     pct = coverage_pct(F.col("total_watt_hours"), F.col("daily_required_wh"))
     return pairs.select("scenario_id", "device_id",
