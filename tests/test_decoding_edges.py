@@ -25,7 +25,9 @@ CASES = [
     (event(time='"2025-12-20T10:00Z"'), "admitted"),
     (event(time='"2025-12-20T12:00:00+0200"'), "admitted"),
     (event() + "\n\t\r\n ", "admitted"),
-    (event() + "x", "json_parse_error"),
+    (event() + "x}", "admitted"),
+    ("x" + event(), "json_parse_error"),
+    (event(time='" "'), "validation_failed"),
     (" 　\n", "dropped"),
     (" ", "json_parse_error"),
     (event('{"a": 1}'), "json_parse_error"),

@@ -91,7 +91,9 @@ def _number_text(text: Column) -> tuple[Column, Column]:
 
 
 def _timestamp_text(text: Column) -> tuple[Column, Column]:
-    """(value, ok) for the timestamp: a zoned ISO-8601 instant or epoch seconds."""
+    """(value, ok) for the timestamp: a zoned ISO-8601 instant or epoch seconds; blank text
+    counts as missing."""
+    text = F.when(~is_whitespace_only(text), text)
     full = F.regexp_replace(text, r"(T[0-9]{2}:[0-9]{2})(Z|[+-])", "$1:00$2")
     iso = F.when(text.rlike(ZONED_INSTANT_PATTERN), F.regexp_replace(full, "([+-][0-9]{2})([0-9]{2})$", "$1:$2").try_cast("timestamp"))
     # A number beyond the calendar's range, such as microseconds, is its first or last second:
@@ -108,22 +110,18 @@ def _timestamp_text(text: Column) -> tuple[Column, Column]:
 def decode_events(df: DataFrame) -> DataFrame:
     """Adds the typed event fields and ``decode_ok``.
 
-    The payload must be one JSON object, nothing before or after it, with no key other
-    than the six event keys. Missing or null fields decode as null, except numbers, which
+    The payload must start, white space aside, with a JSON object with no key other than the
+    six event keys; what follows the object is ignored. Missing or null fields decode as null, except numbers, which
     read as 0. ``event_type`` must be ``tile_compression`` after trimming, in any case;
     ``tile_id`` a UUID in any case (returned lower-cased)."""
     # Payloads the gate already rejected (blank or oversized) are not parsed at all.
     text = F.when(F.col("gate").isNull(), F.col("value")) if "gate" in df.columns else F.col("value")
     wire = F.from_json(text, _WIRE_SCHEMA, _JSON_OPTIONS)
     keys = F.json_object_keys(text)
-    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     known = F.array(*[F.lit(f) for f in EVENT_FIELDS])
     df = df.withColumns({"_wire": wire, "_keys": keys})
     w = F.col("_wire")
-    is_object = (
-        F.col("_keys").isNotNull() & single & w["_corrupt_record"].isNull()
-        & F.col("value").rlike(r"\}[ \t\r\n]*\z")
-    )
+    is_object = F.col("_keys").isNotNull() & w["_corrupt_record"].isNull()
     only_known = F.size(F.array_except(F.col("_keys"), known)) == 0
 
     # An object or list reads as its JSON text, which a quoted id may look like too.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_AS_OF, STALE_AFTER_DAYS
@@ -253,3 +253,21 @@ def tile_lifetime_yield(tiles: DataFrame, facts: DataFrame, as_of: dt.datetime |
                 watt_hours_rounded(joules).alias("total_watt_hours"),
                 F.when(days >= 1, joules / F.lit(3600.0) / days).alias("wh_per_day"),
             ))
+
+
+def tile_outages(facts: DataFrame, as_of: dt.datetime | None = None, days: int = STALE_AFTER_DAYS) -> DataFrame:
+    """Every spell of more than ``days`` days (at least 1) in which a used tile sent nothing:
+    ``tile_id``, ``silent_from``, ``silent_until`` (null if still silent at ``as_of``) and whole
+    ``idle_days``.
+
+    No such spell lies within one day, so each tile's events are first reduced to the first and
+    last of each day; a busy tile then has no more rows than days."""
+    if days < 1:
+        raise ValueError("days must be at least 1")
+    micros = F.unix_micros("event_timestamp")
+    used = (facts.groupBy("tile_id", F.floor(micros / DAY_MICROS).alias("_day"))
+            .agg(F.min("event_timestamp").alias("_first"), F.max("event_timestamp").alias("silent_from")))
+    until = F.lead("_first").over(Window.partitionBy("tile_id").orderBy("_day"))
+    idle = F.unix_micros(F.coalesce("silent_until", _ts(as_of))) - F.unix_micros("silent_from")
+    return (used.withColumn("silent_until", until).withColumn("_idle", idle).filter(F.col("_idle") > days * DAY_MICROS)
+            .select("tile_id", "silent_from", "silent_until", F.floor(F.col("_idle") / DAY_MICROS).cast("bigint").alias("idle_days")))

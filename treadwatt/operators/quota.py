@@ -312,6 +312,6 @@ def expire_idle_clients(state: DataFrame, as_of: dt.datetime | None = None,
     now = now if now.tzinfo else now.replace(tzinfo=dt.timezone.utc)
     now_lit = F.timestamp_micros(F.lit(int(now.timestamp() * 1_000_000)))
     cutoff = F.timestamp_micros(F.lit(int(now.timestamp() * 1_000_000) - idle_minutes * MINUTE_MICROS))
-    keep = (F.col("permanently_blocked") | (F.col("penalty_until") > now_lit)
+    keep = (F.col("permanently_blocked") | (F.col("penalty_until") >= now_lit)
             | (F.col("last_seen_at") >= cutoff))
     return state.filter(F.coalesce(keep, F.lit(False)))

@@ -15,9 +15,9 @@ gated AS (
   FROM raw_events
 ),
 shaped AS (
-  SELECT *,
-         CASE WHEN gate IS NULL AND json_valid(value) THEN json_type(value) END AS jtype
-  FROM gated
+  SELECT * REPLACE (body AS value), value AS payload,
+         CASE WHEN gate IS NULL AND json_valid(body) THEN json_type(body) END AS jtype
+  FROM (SELECT *, CASE WHEN json_valid(value) THEN value ELSE regexp_extract(value, '^\s*(\{[^{}]*\})', 1) END AS body FROM gated)
 ),
 fields AS (
   SELECT *,
@@ -51,7 +51,7 @@ typed AS (
               WHEN regexp_full_match(s_ts, '-?[0-9]+') THEN to_timestamp(TRY_CAST(s_ts AS BIGINT))
               WHEN regexp_full_match(s_ts, '-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN to_timestamp(TRY_CAST(s_ts AS DOUBLE))
          END AS event_ts,
-         (t_ts IS NULL OR t_ts = 'NULL') AS ts_absent
+         (t_ts IS NULL OR t_ts = 'NULL' OR trim(s_ts) = '') AS ts_absent
   FROM fields
 ),
 decoded AS (
@@ -78,7 +78,7 @@ validated AS (
   FROM decoded
 ),
 routed AS (
-  SELECT v.arrival_seq, v.key, v.value, v.event_id, v.tile_id, v.mass_kg, v.impact_multiplier,
+  SELECT v.arrival_seq, v.key, v.payload AS value, v.event_id, v.tile_id, v.mass_kg, v.impact_multiplier,
          v.event_ts, v.violations,
          CASE WHEN v.gate IS NOT NULL THEN v.gate
               WHEN NOT v.decode_ok THEN 'json_parse_error'

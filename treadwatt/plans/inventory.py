@@ -34,6 +34,11 @@ def stale_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
         "tile_id", "city_name", "chokepoint_name", "last_compression_at", "total_compressions")
 
 
+def tile_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintenance history: spells of more than five days in which a used tile sent nothing."""
+    return inv.tile_outages(facts(spark, data_dir))
+
+
 def active_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids of the active tiles; fails when there are none."""
     return inv.active_tiles(tables(spark, data_dir).tiles)
@@ -222,3 +227,10 @@ FROM (SELECT *, date_diff('day', installation_date,
 LEFT JOIN (SELECT tile_id, sum(calculated_energy_joules) AS j, count(*) AS n FROM facts GROUP BY tile_id) p
   ON p.tile_id = t.tile_id
 """)
+
+TILE_OUTAGES_SQL = "WITH " + FACTS_CTE + """
+SELECT tile_id, event_timestamp AS silent_from, next_at AS silent_until,
+       floor(epoch_us(coalesce(next_at, TIMESTAMP '2026-01-01') - event_timestamp) / 86400000000)::BIGINT AS idle_days
+FROM (SELECT tile_id, event_timestamp, lead(event_timestamp) OVER (PARTITION BY tile_id ORDER BY event_timestamp) AS next_at FROM facts)
+WHERE coalesce(next_at, TIMESTAMP '2026-01-01') - event_timestamp > INTERVAL 5 DAY
+"""

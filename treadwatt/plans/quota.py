@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import quota as qt
 from .common import tables
@@ -24,9 +27,11 @@ def quota_client_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expire_idle_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Client quota state after the whole log, idle benign clients removed."""
-    state = qt.quota_state(qt.attribute_requests(tables(spark, data_dir).requests))
-    return qt.expire_idle_clients(state)
+    """Client quota state after the whole log, without clients idle at its last request."""
+    requests = qt.attribute_requests(tables(spark, data_dir).requests)
+    last = requests.agg(F.unix_micros(F.max("ts"))).first()[0]
+    as_of = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=last or 0)
+    return qt.expire_idle_clients(qt.quota_state(requests), as_of)
 
 
 ATTRIBUTE_REQUESTS_SQL = r"""
@@ -100,8 +105,8 @@ QUOTA_STATE_SQL = "WITH RECURSIVE " + _QUOTA_WALK_CTE.strip().replace("{order}",
 # for good or still under penalty.
 EXPIRE_IDLE_CLIENTS_SQL = "WITH RECURSIVE " + _QUOTA_WALK_CTE.strip().replace("{order}", "ts, request_id") + ", state AS (" + _QUOTA_STATE_SELECT + """)
 SELECT * FROM state
-WHERE permanently_blocked OR penalty_until > TIMESTAMP '2026-01-01 00:00:00'
-   OR last_seen_at >= TIMESTAMP '2026-01-01 00:00:00' - INTERVAL 120 MINUTE
+WHERE permanently_blocked OR penalty_until >= (SELECT max(last_seen_at) FROM state)
+   OR last_seen_at >= (SELECT max(last_seen_at) FROM state) - INTERVAL 120 MINUTE
 """
 
 QUOTA_CLIENT_SUMMARY_SQL = "WITH RECURSIVE " + _QUOTA_WALK_CTE.strip().replace("{order}", "ts, request_id") + """
