@@ -252,3 +252,14 @@ def test_near_vectors_match_all_pairs(spark, monkeypatch):
     assert all(got[i]["n_links"] <= len(linked[i]) for i in unit)
     assert all((got[i]["n_links"], got[i]["component_id"]) == (0, i) for i, *_ in odd)
     assert near_vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_large_ids_beside_nulls_stay_exact(spark):
+    ids = [2**53 + 1, 2**62 + 1, None]
+    rows = spark.createDataFrame([(i, f"text {n}", f"http://a.net/{n}") for n, i in enumerate(ids)], "id long, text string, url string").coalesce(1)
+    texts = rows.select(F.col("id").alias("doc_id"), "text")
+    assert {r["doc_id"] for r in near_text.near_duplicates(texts).collect()} == set(ids)
+    rules = spark.createDataFrame([("block", "net", "/")], "verdict string, host string, path string")
+    assert {r["page_id"] for r in url_rules.judge_urls(rows.select(F.col("id").alias("page_id"), "url"), rules).collect()} == set(ids)
+    if "TOKENIZER_DIR" in os.environ:
+        assert {r["doc_id"] for r in bpe.encode(texts, bpe.default_vocabulary()).collect()} == set(ids)

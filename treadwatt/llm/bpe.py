@@ -15,7 +15,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -185,20 +185,23 @@ def encode(texts: DataFrame, vocabulary_path: str, text: str = "text") -> DataFr
     as empty: no ids, and an empty decoded text. Input columns named like a result column
     are replaced. The vocabulary file is read once and sent to every task."""
     vocabulary = texts.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
-    texts = texts.select(text, *[c for c in texts.columns if c not in (text, "token_ids", "decoded")])
+    others = [c for c in texts.columns if c not in (text, "token_ids", "decoded")]
+    texts = texts.select(text, *others)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(vocabulary)
         for batch in batches:
-            plain = [t or "" for t in batch[text]]
+            plain = [t or "" for t in batch.column(0).to_pylist()]
             part = np.cumsum([len(t) for t in plain]) // PART_CHARS
             cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(plain)]
             for start, end in zip(cuts, cuts[1:]):
                 ids = encoder.encode(plain[start:end])
-                yield batch.iloc[start:end].drop(columns=text).assign(token_ids=ids, decoded=[encoder.decode(i) for i in ids])
+                decoded = pa.array([encoder.decode(i) for i in ids], pa.string())
+                yield pa.RecordBatch.from_arrays([*batch.slice(start, end - start).columns[1:], pa.array(ids, pa.binary()), decoded],
+                                                 names=[*others, "token_ids", "decoded"])
 
     schema = T.StructType([f for f in texts.schema if f.name != text]).add("token_ids", "binary").add("decoded", "string")
-    return texts.mapInPandas(run, schema)
+    return texts.mapInArrow(run, schema)
 
 
 def encode_documents(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:

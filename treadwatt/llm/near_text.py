@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,12 +94,15 @@ def _sketch(how: Similarity):
         return (len(found), xxhash.xxh3_128_digest(found.tobytes()), (low >> np.uint64(40)).astype(np.uint8).tobytes(),
                 keys.view(np.int64))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    types = {"n_shingles": pa.int64(), "set_key": pa.binary(), "signature": pa.binary(), "bands": pa.list_(pa.int64())}
+
+    # Arrow batches, since pandas turns ids next to a null into floats.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.iloc[at:at + 1000]
-                yield pd.DataFrame([(i, *one(t)) for i, t in zip(part["doc_id"], part["text"])],
-                                   columns=["doc_id", "n_shingles", "set_key", "signature", "bands"])
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                found = zip(*[one(t) for t in part.column("text").to_pylist()])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, found, types.values())], names=["doc_id", *types])
 
     return run
 
@@ -188,7 +192,7 @@ def near_duplicates(documents: DataFrame, how: Similarity = DEFAULT) -> DataFram
 
     Texts with equal shingle sets are one node from the start, so a group of any number of
     copies costs one row. Groups of different texts are compared in blocks."""
-    sketch = materialize(documents.select("doc_id", "text").mapInPandas(
+    sketch = materialize(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _sketch(how), "doc_id long, n_shingles long, set_key binary, signature binary, bands array<long>"))
     named = sketch.filter("doc_id is not null and n_shingles > 0")
     first = materialize(named.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")))

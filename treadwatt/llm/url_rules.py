@@ -73,7 +73,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     spread over many tasks; each rule goes to every part that its interval touches."""
     url, pattern = F.coalesce("url", F.lit("")), "://([^/?#]*)([^?#]*)"
     small = F.translate(F.regexp_extract(url, pattern, 1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    placed = (pages.select("page_id", small.alias("host"), F.regexp_extract(url, pattern, 2).alias("path"))
+    # Ids travel as text, since pandas turns numbers next to a null into floats.
+    placed = (pages.select(F.col("page_id").cast("string"), small.alias("host"), F.regexp_extract(url, pattern, 2).alias("path"))
               .withColumn("key", _backwards(F.col("host"))).withColumn("_salt", F.xxhash64("page_id", "path")))
     order = F.concat("key", F.lit("\x00"), F.hex("_salt"))
     every = max(1, pages.count() // SAMPLE)
@@ -86,10 +87,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     by_host = rules.dropna(subset=["verdict", "host", "path"]).withColumn("key", _backwards(F.lower("host")))
     spread = by_host.select(F.explode(F.sequence(part(F.col("key")), part(F.concat("key", F.lit("\U0010ffff"))))).alias("part"),
-                            "key", F.lit(None).cast("long").alias("page_id"), F.lower("host").alias("host"), "path", "verdict")
+                            "key", F.lit(None).cast("string").alias("page_id"), F.lower("host").alias("host"), "path", "verdict")
     rows = placed.select(part(order).alias("part"), "key", "page_id", "host", "path", F.lit(None).cast("string").alias("verdict"))
     return (spread.unionByName(rows).repartition("part").sortWithinPartitions("part", "key", F.col("verdict").isNull())
-            .mapInPandas(_sweep(default), "page_id long, host string, path string, rule string, verdict string"))
+            .mapInPandas(_sweep(default), "page_id string, host string, path string, rule string, verdict string")
+            .withColumn("page_id", F.col("page_id").cast("long")))
 
 
 def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
