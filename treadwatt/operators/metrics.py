@@ -46,7 +46,7 @@ def network_summary(facts: DataFrame) -> DataFrame:
     return agg.select(*_measures(F.col("_j"), F.col("_n"), F.col("_a")))
 
 
-def _blank_to(c: Column, label: str) -> Column:
+def blank_to(c: Column, label: str) -> Column:
     return F.when(c.isNull() | c.rlike(r"^\s*$"), F.lit(label)).otherwise(c)
 
 
@@ -58,8 +58,8 @@ def location_metrics(facts: DataFrame, tiles: DataFrame, chokepoints: DataFrame,
     grouped = per_tile.groupBy("city", "location").agg(
         F.sum("_joules").alias("_j"), F.sum("_count").alias("_n"), F.sum("_activations").alias("_a"))
     return grouped.select(
-        _blank_to(F.col("city"), UNKNOWN_LABEL).alias("city"),
-        _blank_to(F.col("location"), UNKNOWN_LABEL).alias("location"),
+        blank_to(F.col("city"), UNKNOWN_LABEL).alias("city"),
+        blank_to(F.col("location"), UNKNOWN_LABEL).alias("location"),
         *_measures(F.col("_j"), F.col("_n"), F.col("_a")),
     )
 
@@ -98,7 +98,7 @@ def scope_locations(metrics: DataFrame, q: str | None = None, city: str | None =
 def city_rollup(metrics: DataFrame) -> DataFrame:
     """Site rows summed per city with a site count. Watt-hours add the rows' rounded
     values rather than converting the summed joules. A blank city shows as an em dash."""
-    return (metrics.groupBy(_blank_to(F.col("city"), EM_DASH).alias("city"))
+    return (metrics.groupBy(blank_to(F.col("city"), EM_DASH).alias("city"))
             .agg(F.count(F.lit(1)).alias("site_count"),
                  F.sum("total_joules").alias("total_joules"),
                  F.sum("total_watt_hours").alias("total_watt_hours"),

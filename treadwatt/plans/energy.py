@@ -138,7 +138,7 @@ def activation_device_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL for the queries above, over the stored tables as views.
 _WH = "floor(sum(calculated_energy_joules) / 3600.0 * 1000.0 + 0.5) / 1000.0"
-_SITE_FACTS = (
+SITE_FACTS = (
     "facts f JOIN tiles t ON t.tile_id = f.tile_id JOIN chokepoints c ON c.id = t.chokepoint_id "
     "JOIN cities ci ON ci.id = c.city_id"
 )
@@ -150,7 +150,7 @@ lm AS (
          sum(calculated_energy_joules) AS total_joules, {_WH} AS total_watt_hours,
          count(*)::BIGINT AS total_compressions,
          count(*) FILTER (WHERE activation_successful)::BIGINT AS successful_activations
-  FROM {_SITE_FACTS}
+  FROM {SITE_FACTS}
   GROUP BY ci.name, c.name
 )
 """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators import timeseries as ts
 from .common import facts, first_value, tables
-from .energy import _SITE_FACTS, _WH
+from .energy import SITE_FACTS, _WH
 from .ingest_sql import FACTS_CTE, with_ctes
 
 
@@ -98,7 +98,7 @@ SELECT {_DAY} AS bucket_start, {_MEASURES} FROM facts WHERE {_SERIES_BOUNDS} GRO
 """)
 
 DAILY_BY_CITY_SQL = with_ctes(FACTS_CTE, body=f"""
-SELECT {_DAY} AS bucket_start, ci.name AS city, {_MEASURES} FROM {_SITE_FACTS} WHERE {_SERIES_BOUNDS} GROUP BY 1, 2
+SELECT {_DAY} AS bucket_start, ci.name AS city, {_MEASURES} FROM {SITE_FACTS} WHERE {_SERIES_BOUNDS} GROUP BY 1, 2
 """)
 
 # The default window: the 30 UTC days that end on 2026-01-01.
@@ -113,7 +113,7 @@ FROM facts WHERE {_CAL_BOUNDS}
 _CITY_DAILY_CTE = f"""
 cd AS (
   SELECT CAST(event_timestamp AS DATE) AS day, ci.name AS series, {_WH} AS total_watt_hours
-  FROM {_SITE_FACTS} WHERE {_CAL_BOUNDS} GROUP BY 1, 2
+  FROM {SITE_FACTS} WHERE {_CAL_BOUNDS} GROUP BY 1, 2
 )
 """
 
@@ -133,7 +133,7 @@ GROUP BY 1, 2
 # The city whose name comes first among cities with sites, over the default 744-day window.
 DAILY_BY_LOCATION_SQL = with_ctes(FACTS_CTE, body=f"""
 SELECT {_DAY} AS bucket_start, ci.name AS city, c.name AS location, {_MEASURES}
-FROM {_SITE_FACTS}
+FROM {SITE_FACTS}
 CROSS JOIN (SELECT min(name) AS name FROM cities WHERE id IN (SELECT city_id FROM chokepoints)) dc
 WHERE {_SERIES_BOUNDS} AND lower(trim(ci.name)) = lower(trim(dc.name))
 GROUP BY 1, 2, 3
@@ -159,7 +159,7 @@ SELECT city, location, hour, total_joules, total_watt_hours, total_compressions,
             THEN total_joules / sum(total_joules) OVER (PARTITION BY city, location) * 100.0 END AS energy_share_pct
 FROM (
   SELECT ci.name AS city, c.name AS location, hour(event_timestamp)::INTEGER AS hour, {_MEASURES}
-  FROM {_SITE_FACTS} WHERE {_SERIES_BOUNDS} GROUP BY 1, 2, 3
+  FROM {SITE_FACTS} WHERE {_SERIES_BOUNDS} GROUP BY 1, 2, 3
 )
 """)
 
