@@ -180,6 +180,19 @@ def test_quality_on_held_out_documents(spark):
     assert quality.score_quality(empty, quality.fit_classifier(empty, labels), "source", "lang").count() == 0
 
 
+def test_rare_words_decide_and_texts_are_described_whole(spark):
+    rng = np.random.default_rng(4)
+    texts = [" ".join(rng.choice(["river", "stone", "garden", "letter", "Straße"], 60)) + (" Grumbling." if i % 5 == 0 else "") for i in range(400)]
+    rows = docs(spark, texts + ["grumbled " * 3 + "river stone garden letter"])
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(200)], "doc_id long, quality int, toxic int")
+    got = {r["doc_id"]: r["text_score"] for r in quality.score_texts(rows, quality.fit_classifier(rows, labels)).collect()}
+    assert all((got[i] < 0.5) == (i % 5 == 0) for i in range(200, 400))
+    words, numbers = quality.describe("Aa, aa BEGINNING 1é")
+    assert words == {b"aa", b"beginning", b"begin*", "é".encode()}
+    assert numbers[:3] == [10 / 19, 1 / 19, 1 / 19] and numbers[4] == 3 / 4
+    assert quality.describe(None) == quality.describe("") and quality.describe("")[0] == set()
+
+
 # ---- rules on urls
 
 def test_url_rules_match_a_loop(spark, monkeypatch):

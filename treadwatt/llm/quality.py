@@ -6,9 +6,15 @@ have, and a document's probability is moved by how its section differs from the
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import math
+import operator
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,27 +23,49 @@ from .groups import small_side
 
 #: Most labelled documents that the classifier is fitted on, chosen by a hash of their ids.
 TRAINING_ROWS = 20_000
+#: Words that have a weight: those whose labelled documents differ most from the others.
+WORDS = 1000
 #: Kinds of characters whose share of a text is a feature.
-MARKS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", ".,;:!?", "#$%&*|<>{}[]=+~^\\@")
-WORD_FEATURES = 1 << 14
-
-
-def _features(texts: DataFrame) -> DataFrame:
-    """Adds ``features``: which words occur, and numbers that describe how the text is written."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    length = F.greatest(F.length(text), F.lit(1))
-    shares = [(F.length(text) - F.length(F.translate(text, marks, ""))) / length for marks in MARKS]
-    # Line ends become spaces; the other marks are left out.
-    every = F.split(F.translate(F.lower(text), "\n\t\r" + "".join(MARKS[1:]), "   "), " ")
-    split = texts.select("*", every.alias("_every")).select("*", F.array_distinct("_every").alias("_words"))
-    shape = F.array(*shares, F.size("_words") / F.size("_every"), F.log1p(F.length(text)), F.length(text) / F.size("_every"))
-    hashed = HashingTF(inputCol="_words", outputCol="_hashed", numFeatures=WORD_FEATURES, binary=True).transform(split)
-    sized = VectorSizeHint(inputCol="_shape", size=len(MARKS) + 3, handleInvalid="optimistic")
-    return (VectorAssembler(inputCols=["_hashed", "_shape"], outputCol="features")
-            .transform(sized.transform(hashed.withColumn("_shape", array_to_vector(shape)))).drop("_every", "_words", "_hashed", "_shape"))
-
-
-def fit_classifier(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> LogisticRegressionModel:
+MARKS = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:!?", b"#$%&*|<>{}[]=+~^\\@")
+#: Bytes of a word's beginning, which inflected forms of a word share.
+BEGINNING = 5
+LOWER = bytes.maketrans(MARKS[0], MARKS[0].lower())
+
+
+def describe(text: str | None) -> tuple[set[bytes], list[float]]:
+    """The distinct words of a text, in lower case and without marks, with the beginnings of long
+    ones (as in ``begin*``), and numbers that say how it is written: shares of kinds of
+    characters, of distinct words, and lengths."""
+    raw = (text or "").encode("utf-8", "surrogatepass")
+    words = raw.translate(LOWER, b"".join(MARKS[1:])).split()
+    distinct, length, count = set(words), len(text or ""), max(len(words), 1)
+    shares = [(len(raw) - len(raw.translate(None, marks))) / max(length, 1) for marks in MARKS]
+    return distinct | {w[:BEGINNING] + b"*" for w in distinct if len(w) > BEGINNING}, [*shares, len(distinct) / count, math.log1p(length), length / count]
+
+
+@dataclass(frozen=True)
+class TextModel:
+    """A logistic model of good texts: the weights of words and of the numbers that
+    :func:`describe` gives, and a constant."""
+
+    words: dict[bytes, float]
+    numbers: list[float]
+    constant: float
+
+    def score(self, text: str | None) -> float:
+        """The probability that a text is good. The sum is exact, so the order of words is free."""
+        words, numbers = describe(text)
+        odds = math.fsum([self.constant, *map(operator.mul, self.numbers, numbers), *map(self.words.get, self.words.keys() & words)])
+        return 1 / (1 + math.exp(-max(-13.0, min(odds, 13.0))))
+
+
+def _described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        words, numbers = zip(*map(describe, batch["text"])) if len(batch) else ((), ())
+        yield pd.DataFrame({"label": batch["label"], "words": [[w.decode("latin-1") for w in found] for found in words], "numbers": numbers})
+
+
+def fit_classifier(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> TextModel:
     """A classifier of good documents, fitted on at most about ``rows`` labelled ones.
 
     ``labels`` has ``doc_id``, ``quality`` and ``toxic``; good means quality 1 and not toxic.
@@ -48,10 +76,20 @@ def fit_classifier(documents: DataFrame, labels: DataFrame, rows: int = TRAINING
     share = rows / max(known.count(), 1)
     chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).dropDuplicates(["doc_id"])
     # At most about ``rows`` narrow rows are broadcast, so the texts are not shuffled.
-    blank = documents.sparkSession.createDataFrame([("", 0.0), ("", 1.0)], "text string, label double")
-    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label").union(blank)
-    training = materialize(_features(texts).select("features", "label"))
-    return LogisticRegression(regParam=0.001, elasticNetParam=1.0, maxIter=50).fit(training.coalesce(8))
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+    schema = "label double, words array<string>, numbers array<double>"
+    blank = documents.sparkSession.createDataFrame([(label, [""], describe("")[1]) for label in (0.0, 1.0)], schema)
+    training = materialize(texts.mapInPandas(_described, schema).union(blank)).coalesce(4)
+    good = training.agg(F.avg("label")).first()[0]
+    surplus = F.sum(F.col("label") - good) / F.sqrt(F.count("*"))
+    words = [row[0] for row in training.select(F.explode("words").alias("word"), "label").groupBy("word")
+             .agg(F.abs(surplus).alias("surplus")).orderBy(F.desc("surplus"), "word").limit(WORDS).collect()]
+    counter = CountVectorizerModel.from_vocabulary(words, "words", "known").setBinary(True)
+    joined = VectorAssembler(inputCols=["known", "vector"], outputCol="features").transform(
+        counter.transform(training.withColumn("vector", array_to_vector("numbers"))))
+    fitted = LogisticRegression(regParam=0.0003, maxIter=50).fit(joined.select("features", "label"))
+    weights = fitted.coefficients.toArray().tolist()
+    return TextModel({w.encode("latin-1"): x for w, x in zip(words, weights) if x}, weights[len(words):], fitted.intercept)
 
 
 def _shrunk(good: Column, rows: Column, prior: Column, strength: float) -> Column:
@@ -62,21 +100,28 @@ def _odds(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def score_quality(documents: DataFrame, model: LogisticRegressionModel, host: str, path: str, strength: float = 20.0) -> DataFrame:
-    """``documents`` with ``text_score``, ``site_score`` and ``quality_score``, all from 0 to 1.
+def score_texts(documents: DataFrame, model: TextModel) -> DataFrame:
+    """``documents`` with ``text_score``, the model's probability that the ``text`` is good. A
+    null text counts as empty. An input column ``text_score`` is replaced."""
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(map(model.score, texts), dtype=float)
+
+    return documents.withColumn("text_score", score("text"))
 
-    ``text_score`` is the classifier's probability, ``site_score`` the rate of good documents
-    in the document's section (``host`` and ``path``). A section's rate is shrunk towards its
-    host's, and that towards the corpus's, each with the weight of ``strength`` documents. The
-    document itself is left out of its section's rate, so it cannot vouch for itself. Null
-    hosts and paths form groups of their own; a null text counts as empty. Input columns with
-    the names of the scores are replaced.
+
+def score_sites(scored: DataFrame, host: str, path: str, strength: float = 20.0) -> DataFrame:
+    """``scored`` documents, which have a ``text_score``, with ``site_score`` and ``quality_score``.
+
+    ``site_score`` is the rate of good documents in the document's section (``host`` and
+    ``path``). A section's rate is shrunk towards its host's, and that towards the corpus's,
+    each with the weight of ``strength`` documents. The document itself is left out of its
+    section's rate, so it cannot vouch for itself. Null hosts and paths form groups of their
+    own. Input columns with the names of the scores are replaced.
 
     All documents count towards the rates; only sums per section are shuffled."""
-    names = [c for c in documents.columns if c not in ("text_score", "site_score", "quality_score")]
-    probability = vector_to_array("probability")[1]
-    scored = (model.transform(_features(documents.select(names)))
-              .select(*names, F.least(F.greatest(probability, F.lit(1e-6)), F.lit(1 - 1e-6)).alias("text_score")))
+    names = [c for c in scored.columns if c not in ("text_score", "site_score", "quality_score")]
     sections = materialize(scored.groupBy(F.col(host).alias("_host"), F.col(path).alias("_path"))
                            .agg(F.sum("text_score").alias("_good"), F.count("*").alias("_rows")))
     total = sections.agg(F.sum("_good"), F.sum("_rows")).first()
@@ -92,9 +137,16 @@ def score_quality(documents: DataFrame, model: LogisticRegressionModel, host: st
             .select(*names, "text_score", "site_score", "quality_score"))
 
 
+def score_quality(documents: DataFrame, model: TextModel, host: str, path: str, strength: float = 20.0) -> DataFrame:
+    """``documents`` with all three scores, each from 0 to 1. Texts are read and scored twice,
+    for the rates and for the result, rather than stored in between."""
+    return score_sites(score_texts(documents, model), host, path, strength)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality scores of all documents. Sources are the hosts and their languages the sections."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     model = fit_classifier(documents, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return (score_quality(documents, model, "source", "lang")
+    scored = materialize(score_texts(documents.select("doc_id", "source", "lang", "text"), model).drop("text"))
+    return (score_sites(scored, "source", "lang")
             .select("doc_id", "source", "lang", "text_score", "site_score", "quality_score", (F.col("quality_score") >= 0.5).alias("kept")))
