@@ -267,6 +267,19 @@ def test_near_vectors_match_all_pairs(spark, monkeypatch):
     assert near_vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
 
+def test_near_copies_stay_linked_when_many_of_them_are_in_the_pivot_sample(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "LEAST_PIVOTS", 800)
+    rng = np.random.default_rng(5)
+    copies = rng.normal(size=64) + 0.23 * rng.normal(size=(800, 64))
+    held = np.float32(np.concatenate([copies, rng.normal(size=(800, 64))]))
+    rows = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(held)], "vec_id long, embedding array<float>, label int")
+    got = {r["vec_id"]: r["n_links"] for r in near_vectors.near_vectors(rows).collect()}
+    unit = held.astype(float) / np.linalg.norm(held.astype(float), axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    assert all(got[i] <= n for i, n in enumerate(want))
+    assert sum(got.values()) >= 0.9 * want.sum() > 0
+
+
 def test_large_ids_beside_nulls_stay_exact(spark):
     ids = [2**53 + 1, 2**62 + 1, None]
     rows = spark.createDataFrame([(i, f"text {n}", f"http://a.net/{n}") for n, i in enumerate(ids)], "id long, text string, url string").coalesce(1)

@@ -1,6 +1,7 @@
 """Near-duplicate vectors with the same label.
 
-Each vector is described by its nearest pivots, which are vectors of a sample, in order.
+Each vector is described by its nearest pivots, in order. Pivots are vectors of a sample, no two
+of them near-copies.
 Vectors are looked up in the inverted lists of those pivots; two that share enough of them are
 candidates, and their cosine decides."""
 
@@ -30,6 +31,16 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return held / np.linalg.norm(held, axis=1, keepdims=True)
 
 
+def _apart(pivots: np.ndarray, below: float) -> np.ndarray:
+    """``pivots`` without those whose cosine with an earlier one that stays isn't ``below``."""
+    kept, n = np.empty_like(pivots), 0
+    for pivot in pivots:
+        if not n or (kept[:n] @ pivot).max() < below:
+            kept[n] = pivot
+            n += 1
+    return kept[:n]
+
+
 def _describe(pivots: np.ndarray):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -54,9 +65,9 @@ def _linked(least: float):
         np.fill_diagonal(linked, False)
         if group["low"][0] != group["high"][0]:
             linked &= block[:, None] != block[None, :]
-        i, j = np.nonzero(linked)
-        for at in range(0, len(i), 100_000):
-            a, b = i[at:at + 100_000], j[at:at + 100_000]
+        for at in range(0, len(ids), 32):
+            a, b = np.nonzero(linked[at:at + 32])
+            a += at
             both = (near[a][:, :, None] == near[b][:, None, :]).any(axis=2)
             smallest = np.where(both, near[a], np.iinfo(np.int32).max).min(axis=1)
             wrong = (both.sum(axis=1) < min(SHARED, near.shape[1])) | (smallest != group["pivot"][0])
@@ -93,7 +104,9 @@ def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     wanted = int(min(max(LEAST_PIVOTS, nodes.count() ** 0.5), MOST_PIVOTS))
     # At most MOST_PIVOTS vectors, chosen by a hash, come to the driver and go to every task.
     chosen = nodes.select("embedding").orderBy(F.xxhash64("embedding"), "embedding").limit(wanted).toPandas()["embedding"]
-    pivots = _unit(chosen) if len(chosen) else np.empty((0, 1))
+    # Near-copies of one vector have a cosine of about the square of ``least`` with each other.
+    # One pivot stands for them all: which of many is nearest would be chance, and few be shared.
+    pivots = _apart(_unit(chosen), least ** 2) if len(chosen) else np.empty((0, 1))
     described = nodes.mapInPandas(_describe(pivots), T.StructType([*nodes.schema.fields, T.StructField("pivots", T.ArrayType(T.IntegerType()))]))
     listed = materialize(described).select("*", F.explode("pivots").alias("pivot")).withColumn("list", F.concat_ws(":", "label", "pivot"))
     found = materialize(groups.each_group(groups.in_blocks(listed, "list", "node", F.lit(1), BLOCK), ["list", "low", "high"],
