@@ -280,6 +280,12 @@ def test_near_copies_stay_linked_when_many_of_them_are_in_the_pivot_sample(spark
     assert sum(got.values()) >= 0.9 * want.sum() > 0
 
 
+def test_vectors_of_each_length_link_among_themselves(spark):
+    rows = [(0, [1.0, 2.0, 3.0], 0), (1, [1.0, 2.0, 3.0], 0), (2, [1.0, 2.0, 3.1], 0), (3, [1.0, 2.0], 0), (4, [1.0, 2.1], 0), (5, [1.0, 2.0], 1)]
+    got = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == {0: (2, 0), 1: (2, 0), 2: (2, 0), 3: (1, 3), 4: (1, 3), 5: (0, 5)}
+
+
 def test_large_ids_beside_nulls_stay_exact(spark):
     ids = [2**53 + 1, 2**62 + 1, None]
     rows = spark.createDataFrame([(i, f"text {n}", f"http://a.net/{n}") for n, i in enumerate(ids)], "id long, text string, url string").coalesce(1)

@@ -41,14 +41,15 @@ def _apart(pivots: np.ndarray, below: float) -> np.ndarray:
     return kept[:n]
 
 
-def _describe(pivots: np.ndarray):
+def _describe(pivots: dict[int, np.ndarray]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 1024):
-                part = batch.iloc[at:at + 1024]
-                near = _unit(part["embedding"]) @ pivots.T
-                order = np.argsort(-near, axis=1, kind="stable")[:, :NEAREST].astype(np.int32)
-                yield part.assign(pivots=list(order))
+            for length, same in batch.groupby(batch["embedding"].map(len)):
+                for at in range(0, len(same), 1024):
+                    part = same.iloc[at:at + 1024]
+                    near = _unit(part["embedding"]) @ pivots[length].T
+                    order = np.argsort(-near, axis=1, kind="stable")[:, :NEAREST].astype(np.int32)
+                    yield part.assign(pivots=list(order))
 
     return run
 
@@ -89,26 +90,27 @@ def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the smallest
     ``vec_id`` reached through links, itself included) and ``kept`` (it is that one). Vectors
     that are null or zero, hold a null or a non-finite number, or have a null label or id link
-    with nothing, nor do those of another length than the commonest. Rows that repeat a
-    ``vec_id`` share their links.
+    with nothing. Vectors link with others of their length only, and each length has pivots of
+    its own. Rows that repeat a ``vec_id`` share their links.
 
     Equal vectors are one node with a weight, so a group of copies of any size costs one row.
     Lists are compared in blocks; from each, only counts and one link per vector are passed on."""
     broken = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & ~broken & F.exists("embedding", lambda x: x != 0)
     rows = vectors.select("vec_id", "label", "embedding", F.coalesce(usable, F.lit(False)).alias("usable"))
-    lengths = rows.filter("usable").groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    rows = rows.withColumn("usable", F.col("usable") & (F.size("embedding") == (lengths["n"] if lengths else 0)))
     nodes = materialize(rows.filter("usable").groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("weight")))
 
-    wanted = int(min(max(LEAST_PIVOTS, nodes.count() ** 0.5), MOST_PIVOTS))
-    # At most MOST_PIVOTS vectors, chosen by a hash, come to the driver and go to every task.
-    chosen = nodes.select("embedding").orderBy(F.xxhash64("embedding"), "embedding").limit(wanted).toPandas()["embedding"]
-    # Near-copies of one vector have a cosine of about the square of ``least`` with each other.
-    # One pivot stands for them all: which of many is nearest would be chance, and few be shared.
-    pivots = _apart(_unit(chosen), least ** 2) if len(chosen) else np.empty((0, 1))
+    pivots = {}
+    for length, count in nodes.groupBy(F.size("embedding")).count().collect():
+        wanted = int(min(max(LEAST_PIVOTS, count ** 0.5), MOST_PIVOTS))
+        # At most MOST_PIVOTS vectors, chosen by a hash, come to the driver and go to every task.
+        chosen = (nodes.filter(F.size("embedding") == length).select("embedding")
+                  .orderBy(F.xxhash64("embedding"), "embedding").limit(wanted).toPandas()["embedding"])
+        # Near-copies of one vector have a cosine of about the square of ``least`` with each other.
+        # One pivot stands for them all: which of many is nearest would be chance, and few be shared.
+        pivots[length] = _apart(_unit(chosen), least ** 2)
     described = nodes.mapInPandas(_describe(pivots), T.StructType([*nodes.schema.fields, T.StructField("pivots", T.ArrayType(T.IntegerType()))]))
-    listed = materialize(described).select("*", F.explode("pivots").alias("pivot")).withColumn("list", F.concat_ws(":", "label", "pivot"))
+    listed = materialize(described).select("*", F.explode("pivots").alias("pivot")).withColumn("list", F.concat_ws(":", "label", F.size("embedding"), "pivot"))
     found = materialize(groups.each_group(groups.in_blocks(listed, "list", "node", F.lit(1), BLOCK), ["list", "low", "high"],
                                           _linked(least), "node long, root long, links long"))
 
