@@ -123,6 +123,14 @@ def test_personal_data(spark):
     assert pii.find_personal_data(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_an_iban_ends_where_its_country_says(spark):
+    # Published example numbers, in sentences made up for the test.
+    texts = ["ES91 2100 0418 4502 0005 1332 BIC", "BE68 5390 0754 7034 DE89 3704 0044 0532 0130 00 EUR", "NO9386011117947 OK", "ES91 2100 0418 4502 0005 1333 BIC"]
+    found = pii.find_personal_data(docs(spark, texts)).orderBy("doc_id").collect()
+    assert [[s["value"] for s in r["spans"] if s["kind"] == "iban"] for r in found] == [
+        ["ES91 2100 0418 4502 0005 1332"], ["BE68 5390 0754 7034", "DE89 3704 0044 0532 0130 00"], ["NO9386011117947"], []]
+
+
 # ---- fingerprints
 
 def test_fingerprints_follow_edits_and_order(spark):

@@ -26,6 +26,27 @@ class Kind:
     sign: str = ""
 
 
+#: Countries by the length of their IBANs.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """IBANs, whole or in groups of four, that end where their country's do, so that words in
+    capitals after them stay outside. Those of other countries may have any length."""
+    def ending(length: int) -> str:
+        fours, rest = divmod(length - 4, 4)
+        return f"[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{fours}}}" + (f" ?[A-Z0-9]{{{rest}}}" if rest else "")
+
+    known = [f"(?:{names.replace(' ', '|')}){ending(length)}" for length, names in IBAN_COUNTRIES.items()]
+    other = f"(?!{'|'.join(IBAN_COUNTRIES.values()).replace(' ', '|')})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?"
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*known, other])})(?![A-Za-z0-9])"
+
+
 # A match may start where a run of its first characters starts, or where the last match
 # ended. Possessive quantifiers keep long runs linear.
 KINDS = (
@@ -33,7 +54,7 @@ KINDS = (
     Kind("ip", r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", 0.6, r"\b(ip|address|host|server)\b", 0.3, "."),
     Kind("card", r"[0-9](?:[ -]?[0-9])++", 0.8, r"\b(card|visa|credit|payment)\b", 0.1),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.7, r"\b(phone|call|tel|mobile|fax)\b", 0.2, "+"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", 0.9),
+    Kind("iban", _iban_pattern(), 0.9),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.3, r"\b(ssn|social security|national id|tax id)\b", 0.5, "-"),
 )
 
