@@ -235,6 +235,13 @@ def test_secrets_on_held_out_findings(spark):
     assert secret_scan.find_secrets(rows.limit(0), nothing, "source").count() == 0
 
 
+def test_any_value_assigned_to_a_credential_is_proposed(spark):
+    texts = ["password=hunter then", 'Token: "a!b@c#1", next', "the api_key = x9$ and password", "secret=abcdefgh12345678.", 'token = "x!y"### end', "no word=hunter here"]
+    found = secret_scan.propose(docs(spark, texts)).orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["value"]) for r in found] == [(0, "hunter"), (1, "a!b@c#1"), (2, "x9$"), (3, "abcdefgh12345678"), (4, "x!y")]
+    assert all(texts[r["doc_id"]][r["start"]:r["end"]] == r["value"] for r in found)
+
+
 # ---- dialogues; the turns are made up for the test
 
 def test_every_speaker_is_the_assistant_once(spark):

@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 from ..session import materialize
 from .arrays import matches
 
-#: A run of at least 8 letters, digits and the marks of common encodings, with a digit in it.
-FINDING = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,256}[0-9])[A-Za-z0-9+/_-]{8,}+={0,2}"
+#: What follows a credential word and = or :, up to white space or the closing quote, without
+#: marks that end a clause. The first look back is cheap and rules out most places.
+ASSIGNED = (r"(?<=[=:][\s\"']{0,4})(?<=(?i:password|passwd|pwd|secret|token|api[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?)"
+            r"(?:(?<=\")[^\s\"]+|(?<=')[^\s']+|(?<![\"'])[^\s\"'](?:\S*[^\s\"'.,;:)\]}>])?)")
+#: Or a run of at least 8 letters, digits and the marks of common encodings, with a digit in it.
+FINDING = ASSIGNED + r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,256}[0-9])[A-Za-z0-9+/_-]{8,}+={0,2}"
 #: Characters before and after a finding whose words are looked at.
 WINDOW = 24
 #: Most labelled findings that the forest is trained on, chosen by a hash.
