@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from treadwatt.operators import ledger as lg
 
@@ -53,6 +54,15 @@ def test_sort_names_and_pages(rows):
         lg.ledger_page(rows, page=-1)
 
 
+def test_later_pages_are_cut_by_place_and_not_by_offset(spark, rows):
+    many = spark.range(450).select("id", *[F.lit(v).alias(c) for c, v in zip(rows.columns[1:], ROWS[0][1:])])
+    page = lg.ledger_page(many, page=2)
+    assert "Offset" not in page._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r["position"], r["id"]) for r in page.orderBy("position").collect()] == [(i, 100 + i) for i in range(50)]
+    assert page.schema == lg.ledger_page(many).schema
+    assert lg.ledger_page(many, page=9).count() == 0
+
+
 def test_page_info_falls_back_to_last_page(rows):
     info = lg.ledger_page_info(rows, page=3, size=1).collect()[0]
     assert (info["total_elements"], info["total_pages"], info["page"], info["first"], info["last"]) == (3, 3, 2, False, True)

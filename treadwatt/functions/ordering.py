@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ..session import materialize
 
 
-def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Adds the 0-based place of each row in ``order`` (which must be total).
+def with_position(df: DataFrame, order: list[Column], name: str = "position", kind: str = "int") -> DataFrame:
+    """Adds the 0-based place of each row in ``order`` (which must be total), as a ``kind``.
 
     The rows are range-partitioned and sorted by ``order``; each partition's rows are
     numbered locally, and a table of partition sizes (one row per partition) gives each
@@ -28,7 +28,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     )
     return (ranked.join(F.broadcast(offsets), "_part")
-            .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("int"))
+            .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast(kind))
             .drop("_part", "_local", "_offset"))
 
 

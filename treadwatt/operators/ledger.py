@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_AS_OF, MAX_BROADCAST_TILES, PAGE_SIZE_DEFAULT, PAGE_SIZE_MAX
-from ..functions.ordering import small_position
+from ..functions.ordering import small_position, with_position
 from .dimensions import tile_sites
 
 LEDGER_COLUMNS = ("id", "event_id", "tile_id", "city", "location", "manufacturer_name", "mass_kg",
@@ -189,15 +189,18 @@ def ledger_order(sort: str | None = None, direction: str | None = None) -> list[
 def ledger_page(rows: DataFrame, page: int = 0, size: int | None = None, sort: str | None = None,
                 direction: str | None = None) -> DataFrame:
     """Rows at sorted places ``page*size`` .. ``page*size+size-1`` with their 0-based
-    ``position`` in the page."""
+    ``position`` in the page. Only the first page is a plain top list; for a later one, that
+    would bring all rows before it into one task."""
     if page is None:
         page = 0
     if page < 0:
         raise ValueError("page must be >= 0")
     n = clamp_size(size)
     order = ledger_order(sort, direction)
-    top = rows.orderBy(*order).offset(page * n).limit(n)
-    return small_position(top, order)
+    if page == 0:
+        return small_position(rows.orderBy(*order).limit(n), order)
+    place = F.col("position") - page * n
+    return with_position(rows, order, kind="long").filter(place.between(0, n - 1)).withColumn("position", place.cast("int"))
 
 
 def ledger_page_info(rows: DataFrame, page: int = 0, size: int | None = None) -> DataFrame:
