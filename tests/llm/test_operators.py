@@ -88,11 +88,11 @@ def test_near_duplicates_of_nothing_and_of_unnamed_rows(spark):
 # ---- encoding
 
 ODD_TEXTS = ["", None, " ", "aaa aaaaaa", "Hello<|endoftext|>world", "ΑΣ ΣΑΣ", "İstanbul", "it's WE'LL", "a\x1cb \x85c", "日本語 한국어 ½ ²",
-             "x" * 3000, "e\u0301 ,. 1234", "The end."]
+             "x" * 3000, "e\u0301 ,. 1234", "The end.", "a\U00010940b \U0001e6c0c1", "a\U00013460b \U0001e5d0c1"]
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the folder of tokenizer files")
-def test_encoding_matches_the_tokenizers_library(spark):
+def test_encoding_matches_the_tokenizers_library(spark, monkeypatch):
     from tokenizers import Tokenizer
     library = Tokenizer.from_file(bpe.default_vocabulary())
     rows = docs(spark, ODD_TEXTS).withColumn("decoded", F.lit(1))  # a clashing name
@@ -102,6 +102,11 @@ def test_encoding_matches_the_tokenizers_library(spark):
         assert np.frombuffer(got[i]["token_ids"], "<u4").tolist() == ids, text
         assert got[i]["decoded"] == library.decode(ids, skip_special_tokens=False)
     assert bpe.encode(spark.createDataFrame([], DOCS), bpe.default_vocabulary()).count() == 0
+    monkeypatch.setattr(bpe, "REMEMBERED", 4)  # full after each text
+    with open(bpe.default_vocabulary(), encoding="utf-8") as file:
+        encoder = bpe.Encoder(bpe.read_vocabulary(file.read()))
+    for i, text in enumerate([*ODD_TEXTS, *ODD_TEXTS]):
+        assert encoder.encode([text or "", "The end."])[0] == got[i % len(ODD_TEXTS)]["token_ids"]
 
 
 # ---- personal data; all of it is made up for the test

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import functools
 import heapq
+import itertools
 import json
 import os
 import unicodedata
@@ -17,33 +18,46 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Words whose ids a task remembers, about 75 MB at most; then it starts afresh.
-REMEMBERED = 250_000
+#: Pieces of text whose ids a task remembers, about 40 MB; then it keeps those of the latest texts.
+REMEMBERED = 100_000
 #: Characters of text encoded at once.
-PART_CHARS = 4_000_000
+PART_CHARS = 1_000_000
 #: Marks in the array of symbols: a word's edge, and a symbol merged into the one before.
 STOP, GONE = -1, -2
 CONTROLS = regex.compile("[\x1c-\x1f]")
 
 
-def read_vocabulary(path: str) -> dict:
-    """The parts of a tokenizer file that encoding needs: token ids, merges, the end-of-word
-    mark, special tokens, and the pattern that splits a text into words. Supports files with
-    a plain BPE model, lower-casing, byte-level symbols and no decoder."""
-    with open(path, encoding="utf-8") as file:
-        data = json.load(file)
+def read_vocabulary(text: str) -> dict:
+    """The parts of a tokenizer file, given as ``text``, that encoding needs: token ids, merges,
+    the end-of-word mark, special tokens, and the pattern that splits a text into words. Supports
+    files with a plain BPE model, lower-casing, byte-level symbols and no decoder."""
+    data = json.loads(text)
     model = data["model"]
     steps = data["pre_tokenizer"]["pretokenizers"]
-    assert model["type"] == "BPE" and steps[1]["type"] == "ByteLevel" and data["decoder"] is None, path
+    assert model["type"] == "BPE" and steps[1]["type"] == "ByteLevel" and data["decoder"] is None, "another kind of tokenizer"
     return {"vocab": model["vocab"], "merges": [tuple(m) for m in model["merges"]], "end": model["end_of_word_suffix"] or "",
             "special": {t["content"]: t["id"] for t in data["added_tokens"]}, "pattern": steps[0]["pattern"]["Regex"]}
 
 
+#: Letters that Unicode added in version 16.
+UNICODE_16 = regex.compile("[\u1c89\u1c8a\ua7cb-\ua7cd\ua7da-\ua7dc\U000105c0-\U000105f3\U00010d4a-\U00010d85\U00010ec2-\U00010ec4\U00011380-\U000113d3"
+                           "\U00011bc0-\U00011be0\U00013460-\U000143fa\U00016100-\U0001611d\U00016d40-\U00016d6c\U00018cff\U0001e5d0-\U0001e5f0]")
+
+
+@functools.cache
+def later_letters() -> str:
+    """Letters and digits that ``regex`` knows but Unicode 16 does not, as a character class. The
+    tokenizers library takes them for marks."""
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    later = [ord(c) for c in regex.findall(r"[\p{L}\p{N}]", every) if unicodedata.category(c) == "Cn" and not UNICODE_16.match(c)]
+    runs = [[at for _, at in run] for _, run in itertools.groupby(enumerate(later), lambda x: x[1] - x[0])]
+    return "[" + "".join(f"\\U{run[0]:08x}-\\U{run[-1]:08x}" for run in runs) + "]" if runs else ""
+
+
 def _byte_symbols() -> list[str]:
     """The visible character that stands for each byte: itself if printable, else the next
     one from U+0100 on."""
@@ -53,7 +67,7 @@ def _byte_symbols() -> list[str]:
 
 
 class Encoder:
-    """Encodes texts with one vocabulary. Kept in a task for all its batches."""
+    """Encodes texts with one vocabulary. A task keeps one for all its batches and no longer."""
 
     def __init__(self, vocabulary: dict):
         self.ids, self.end, self.special = vocabulary["vocab"], vocabulary["end"], vocabulary["special"]
@@ -68,7 +82,10 @@ class Encoder:
         self.ranks = np.argsort(pairs)
         self.pairs = pairs[self.ranks]
         # \s in the file's pattern means Unicode white space, as \p{White_Space} does here.
-        self.pattern = regex.compile(vocabulary["pattern"].replace("\\s", "\\p{White_Space}"))
+        pattern = vocabulary["pattern"].replace("\\s", "\\p{White_Space}")
+        if later := later_letters():
+            pattern = regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--{later}]", pattern)
+        self.pattern = regex.compile(pattern, regex.VERSION1)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.fixed = {t: np.array([i], "<u4").tobytes() for t, i in self.special.items()}
         self.words: dict[str, bytes] = {}
@@ -162,7 +179,7 @@ class Encoder:
         needed = set().union(*cut)
         new = needed - self.chunks.keys()
         if len(self.chunks) + len(new) > REMEMBERED:
-            self.chunks, self.words, new = dict(self.fixed), {}, needed - self.fixed.keys()
+            self.chunks, self.words = self.fixed | {c: self.chunks[c] for c in needed - new}, {}
         self._learn(new)
         return [b"".join([self.chunks[c] for c in chunks]) for chunks in cut]
 
@@ -171,12 +188,6 @@ class Encoder:
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-@functools.lru_cache(maxsize=1)
-def _encoder(vocabulary: Broadcast) -> Encoder:
-    """The worker's encoder, kept from task to task with the words it remembers."""
-    return Encoder(vocabulary.value)
-
-
 def encode(texts: DataFrame, vocabulary_path: str, text: str = "text") -> DataFrame:
     """``texts`` with ``token_ids`` (binary, little-endian unsigned 32-bit integers) and
     ``decoded``, the text those ids decode to, in place of the column ``text``.
@@ -184,12 +195,13 @@ def encode(texts: DataFrame, vocabulary_path: str, text: str = "text") -> DataFr
     Special tokens written out in a text get their ids; none are added. A null text counts
     as empty: no ids, and an empty decoded text. Input columns named like a result column
     are replaced. The vocabulary file is read once and sent to every task."""
-    vocabulary = texts.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
+    with open(vocabulary_path, encoding="utf-8") as file:
+        vocabulary = texts.sparkSession.sparkContext.broadcast(file.read())
     others = [c for c in texts.columns if c not in (text, "token_ids", "decoded")]
     texts = texts.select(text, *others)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(vocabulary)
+        encoder = Encoder(read_vocabulary(vocabulary.value))
         for batch in batches:
             plain = [t or "" for t in batch.column(0).to_pylist()]
             part = np.cumsum([len(t) for t in plain]) // PART_CHARS
