@@ -193,6 +193,33 @@ def test_quality_on_held_out_documents(spark):
     assert quality.score_quality(empty, quality.fit_classifier(empty, labels), "source", "lang").count() == 0
 
 
+def test_strengths_are_those_that_sites_were_made_with(spark):
+    # Made-up sites: hosts' rates vary with a strength of 10 documents, their sections' with 40.
+    rng, rows = np.random.default_rng(2), []
+    for host in range(300):
+        rate = rng.beta(6, 4)
+        for path in range(8):
+            good = rng.random(int(rng.integers(1, 90))) < rng.beta(40 * rate, 40 * (1 - rate))
+            rows.append((f"h{host}", f"p{path}", float(good.sum()), float(good.sum()), len(good)))
+    schema = "_host string, _path string, _good double, _squares double, _rows long"
+    of_host, of_section = quality.shrinking_strengths(spark.createDataFrame(rows, schema))
+    assert 7 < of_host < 14 and 30 < of_section < 55
+    alike = [(f"h{i}", "p", 50.0, 50.0, 100) for i in range(50)]
+    assert quality.shrinking_strengths(spark.createDataFrame(alike, schema)) == (quality.SAME, quality.SAME)
+
+
+def test_site_scores_match_a_plain_loop(spark):
+    rows = [(i, f"h{i % 3}" if i % 4 else None, f"p{i % 2}", ((i * 37) % 100 + 0.5) / 101) for i in range(60)] + [(60, "alone", None, 0.9)]
+    got = {r["doc_id"]: r for r in quality.score_sites(spark.createDataFrame(rows, "doc_id long, host string, path string, text_score double"), "host", "path", (5.0, 3.0)).collect()}
+    overall = (sum(r[3] for r in rows) + 1) / (len(rows) + 2)
+    for doc_id, host, path, own in rows:
+        of_host = [r[3] for r in rows if r[1] == host]
+        others = [r[3] for r in rows if r[1:3] == (host, path) and r[0] != doc_id]
+        site = (sum(others) + 3 * (sum(of_host) + 5 * overall) / (len(of_host) + 5)) / (len(others) + 3)
+        odds = sum(sign * math.log(p / (1 - p)) for sign, p in ((1, own), (1, site), (-1, overall)))
+        assert got[doc_id]["site_score"] == pytest.approx(site) and got[doc_id]["quality_score"] == pytest.approx(1 / (1 + math.exp(-odds)))
+
+
 def test_rare_words_decide_and_texts_are_described_whole(spark):
     rng = np.random.default_rng(4)
     texts = [" ".join(rng.choice(["river", "stone", "garden", "letter", "Straße"], 60)) + (" Grumbling." if i % 5 == 0 else "") for i in range(400)]

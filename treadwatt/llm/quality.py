@@ -30,6 +30,8 @@ MARKS = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:!?", b"#$%&*|<>{}[]
 #: Bytes of a word's beginning, which inflected forms of a word share.
 BEGINNING = 5
 LOWER = bytes.maketrans(MARKS[0], MARKS[0].lower())
+#: The strength, in documents, with which sites that do not differ are held to the rate above them.
+SAME = 1e6
 
 
 def describe(text: str | None) -> tuple[set[bytes], list[float]]:
@@ -100,6 +102,32 @@ def _odds(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
+def shrinking_strengths(sections: DataFrame) -> tuple[float, float]:
+    """How many documents a host's and a section's prior weigh, estimated from all ``sections``.
+
+    ``sections`` has ``_host``, ``_rows``, and the sums ``_good`` and ``_squares`` of the scores and
+    their squares. The strength is the variance of scores within sections, divided by the variance
+    of the true rates of hosts, and of sections within their hosts: what chance alone would
+    make them differ is taken off. Where nothing is left, rates are as good as equal and the
+    strength is ``SAME``. It is one document at least."""
+    hosts = sections.groupBy("_host").agg(
+        F.count("*").alias("parts"), F.sum("_rows").alias("n"), F.sum("_good").alias("good"), F.sum("_squares").alias("squares"),
+        F.sum(F.col("_good") ** 2 / F.col("_rows")).alias("explained"), F.sum(F.col("_rows") ** 2).alias("even"))
+    known = hosts.agg(
+        F.count("*"), F.sum("parts"), F.sum("n"), F.sum("good"), F.sum("squares"), F.sum("explained"),
+        F.sum(F.col("good") ** 2 / F.col("n")), F.sum(F.col("n") ** 2), F.sum(F.col("even") / F.col("n"))).first()
+    count, parts, n, good, squares, by_section, by_host, even, even_parts = (float(x or 0) for x in known)
+    if n <= parts:
+        return SAME, SAME
+    noise = max(squares - by_section, 0.0) / (n - parts)
+
+    def strength(explained: float, free: float, size: float) -> float:
+        true = (explained - free * noise) / size if free > 0 and size > 0 else 0.0
+        return min(max(noise / true, 1.0), SAME) if true > 0 else SAME
+
+    return strength(by_host - good ** 2 / n, count - 1, n - even / n), strength(by_section - by_host, parts - count, n - even_parts)
+
+
 def score_texts(documents: DataFrame, model: TextModel) -> DataFrame:
     """``documents`` with ``text_score``, the model's probability that the ``text`` is good. A
     null text counts as empty. An input column ``text_score`` is replaced."""
@@ -111,36 +139,39 @@ def score_texts(documents: DataFrame, model: TextModel) -> DataFrame:
     return documents.withColumn("text_score", score("text"))
 
 
-def score_sites(scored: DataFrame, host: str, path: str, strength: float = 20.0) -> DataFrame:
+def score_sites(scored: DataFrame, host: str, path: str, strengths: tuple[float, float] | None = None) -> DataFrame:
     """``scored`` documents, which have a ``text_score``, with ``site_score`` and ``quality_score``.
 
     ``site_score`` is the rate of good documents in the document's section (``host`` and
-    ``path``). A section's rate is shrunk towards its host's, and that towards the corpus's,
-    each with the weight of ``strength`` documents. The document itself is left out of its
-    section's rate, so it cannot vouch for itself. Null hosts and paths form groups of their
-    own. Input columns with the names of the scores are replaced.
-
-    All documents count towards the rates; only sums per section are shuffled."""
+    ``path``). A host's rate is shrunk towards the corpus's and a section's towards its host's,
+    each by so many documents' weight as ``strengths`` say; by default they are estimated from how
+    hosts and sections differ. The document itself is left out of its section's rate, so it cannot
+    vouch for itself. Null hosts and paths form groups of their own. Input columns with the names
+    of the scores are replaced.
+
+    All documents count towards the rates; only sums per section are shuffled. ``scored`` is read
+    twice and should be materialized."""
     names = [c for c in scored.columns if c not in ("text_score", "site_score", "quality_score")]
     sections = materialize(scored.groupBy(F.col(host).alias("_host"), F.col(path).alias("_path"))
-                           .agg(F.sum("text_score").alias("_good"), F.count("*").alias("_rows")))
+                           .agg(F.sum("text_score").alias("_good"), F.sum(F.col("text_score") ** 2).alias("_squares"), F.count("*").alias("_rows")))
+    of_host, of_section = strengths or shrinking_strengths(sections)
     total = sections.agg(F.sum("_good"), F.sum("_rows")).first()
     overall = F.lit((total[0] or 0.0) + 1.0) / F.lit((total[1] or 0) + 2)
     hosts = sections.groupBy(F.col("_host").alias("_of")).agg(F.sum("_good").alias("_host_good"), F.sum("_rows").alias("_host_rows"))
     rates = materialize(sections.join(hosts, F.col("_host").eqNullSafe(F.col("_of"))).withColumn(
-        "_host_rate", _shrunk(F.col("_host_good"), F.col("_host_rows"), overall, strength)).drop("_of", "_host_good", "_host_rows"))
+        "_host_rate", _shrunk(F.col("_host_good"), F.col("_host_rows"), overall, of_host)).drop("_of", "_host_good", "_host_rows", "_squares"))
     own = F.col("text_score")
-    site = _shrunk(F.col("_good") - own, F.col("_rows") - 1, F.col("_host_rate"), strength)
+    site = _shrunk(F.col("_good") - own, F.col("_rows") - 1, F.col("_host_rate"), of_section)
     together = scored.join(small_side(rates), F.col(host).eqNullSafe(F.col("_host")) & F.col(path).eqNullSafe(F.col("_path")))
     return (together.withColumn("site_score", site)
             .withColumn("quality_score", 1 / (1 + F.exp(-(_odds(own) + _odds(F.col("site_score")) - _odds(overall)))))
             .select(*names, "text_score", "site_score", "quality_score"))
 
 
-def score_quality(documents: DataFrame, model: TextModel, host: str, path: str, strength: float = 20.0) -> DataFrame:
-    """``documents`` with all three scores, each from 0 to 1. Texts are read and scored twice,
-    for the rates and for the result, rather than stored in between."""
-    return score_sites(score_texts(documents, model), host, path, strength)
+def score_quality(documents: DataFrame, model: TextModel, host: str, path: str) -> DataFrame:
+    """``documents`` with all three scores, each from 0 to 1. Every text is scored once: the scored
+    rows are written to the shared checkpoint folder."""
+    return score_sites(materialize(score_texts(documents, model)), host, path)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
