@@ -20,6 +20,7 @@ id or tile never lands whole in one task.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,8 +63,11 @@ _JSON_OPTIONS = {
 MIN_EPOCH_SECOND, MAX_EPOCH_SECOND = -62_135_596_800, 253_402_300_799
 
 
-def as_of_literal(as_of: dt.datetime | None) -> Column:
-    """A timestamp literal for the job clock (aware datetimes are taken as given)."""
+def as_of_literal(as_of: dt.datetime | Column | None) -> Column:
+    """A timestamp literal for the job clock (aware datetimes are taken as given). A column, such
+    as the time when each record came in, is used as it is."""
+    if isinstance(as_of, Column):
+        return as_of
     value = as_of or DEFAULT_AS_OF
     if value.tzinfo is None:
         value = value.replace(tzinfo=dt.timezone.utc)
@@ -152,7 +156,7 @@ def computed_once(df: DataFrame, *columns: str) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*columns))))
 
 
-def violations(as_of: dt.datetime | None = None, tile: TileModel = DEFAULT_TILE) -> Column:
+def violations(as_of: dt.datetime | Column | None = None, tile: TileModel = DEFAULT_TILE) -> Column:
     """Sorted names of the broken field rules of a decoded event."""
     eid, m, i, ts = F.col("event_id"), F.col("mass_kg"), F.col("impact_multiplier"), F.col("event_timestamp")
     broken = [
@@ -166,7 +170,7 @@ def violations(as_of: dt.datetime | None = None, tile: TileModel = DEFAULT_TILE)
     return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in broken]))
 
 
-def validate_events(df: DataFrame, as_of: dt.datetime | None = None,
+def validate_events(df: DataFrame, as_of: dt.datetime | Column | None = None,
                     tile: TileModel = DEFAULT_TILE) -> DataFrame:
     """Adds ``violations``, the broken rules of each decoded row (empty when valid)."""
     return df.withColumn("violations", F.when(F.col("decode_ok"), violations(as_of, tile)))
@@ -185,12 +189,26 @@ def _tile_service(tiles: DataFrame, max_broadcast_tiles: int = MAX_BROADCAST_TIL
     return F.broadcast(service) if tiles.count() <= max_broadcast_tiles else service
 
 
-def route_events(raw: DataFrame, tiles: DataFrame, as_of: dt.datetime | None = None,
+def active_now() -> Column:
+    """A tile is in use if the catalog says so today."""
+    return F.coalesce(F.col("_active"), F.lit(False))
+
+
+def active_at(moment: Column) -> Column:
+    """A tile was in use at ``moment``: it still is, or was removed later, on a known date (UTC)
+    whose end counts."""
+    return active_now() | F.coalesce(utc_date(moment) <= F.col("_removed"), F.lit(False))
+
+
+def route_events(raw: DataFrame, tiles: DataFrame, as_of: dt.datetime | Column | None = None,
                  max_bytes: int = MAX_PAYLOAD_BYTES, tile: TileModel = DEFAULT_TILE,
-                 max_broadcast_tiles: int = MAX_BROADCAST_TILES) -> DataFrame:
+                 max_broadcast_tiles: int = MAX_BROADCAST_TILES, active: Column | None = None) -> DataFrame:
     """Every delivered row with its ``outcome`` (one of the rejection reasons, ``dropped``
     or ``admitted``), its dead-letter ``reason`` and the decoded event fields.
 
+    ``as_of`` may be a column of ``raw``; ``recorded_at`` is kept where ``raw`` has it. ``active``
+    says whether a tile is in use, by default today.
+
     Admission is one left join with the tile catalog, broadcast when the catalog's size
     is checked to be small, so the delivered rows (payloads included) are not shuffled.
     Otherwise rows that cannot be admitted carry a join key that matches no tile and
@@ -207,7 +225,7 @@ def route_events(raw: DataFrame, tiles: DataFrame, as_of: dt.datetime | None = N
     joined = df.join(service, df["_join_key"] == service["_tile_key"], "left")
     day = utc_date(F.col("event_timestamp"))
     in_service = (
-        F.col("_tile_key").isNotNull() & F.coalesce(F.col("_active"), F.lit(False))
+        F.col("_tile_key").isNotNull() & (active_now() if active is None else active)
         & (day >= F.col("_installed"))
         & (F.col("_removed").isNull() | (day <= F.col("_removed")))
     )
@@ -225,7 +243,8 @@ def route_events(raw: DataFrame, tiles: DataFrame, as_of: dt.datetime | None = N
         joined.withColumn("outcome", outcome)
         .withColumn("reason", reason)
         .select("arrival_seq", "key", "value", "outcome", "reason", "violations",
-                "event_id", "event_type", "tile_id", "mass_kg", "impact_multiplier", "event_timestamp")
+                "event_id", "event_type", "tile_id", "mass_kg", "impact_multiplier", "event_timestamp",
+                *[c for c in ("recorded_at",) if c in raw.columns])
     )
 
 
@@ -252,28 +271,40 @@ def _uuid_text(high: Column, low: Column) -> Column:
     return F.concat_ws("-", *[F.substring(h, start, n) for start, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))])
 
 
+def _delivery_order(admitted: DataFrame) -> Column:
+    """What the first delivery of an event has least of: the time when it came in, if there is a
+    ``recorded_at``, and then ``arrival_seq``. Both are one number, which aggregates fast."""
+    seq = F.col("arrival_seq")
+    if "recorded_at" not in admitted.columns:
+        return seq
+    return F.unix_micros("recorded_at").cast("decimal(18,0)") * F.lit(Decimal(10) ** 19) + seq.cast("decimal(19,0)")
+
+
 def first_deliveries(admitted: DataFrame, stored_event_ids: DataFrame | None = None) -> DataFrame:
     """One row per event id: the admitted delivery with the smallest ``arrival_seq``, and
-    ``deliveries``, the number of admitted rows of that id.
+    ``deliveries``, the number of admitted rows of that id. With a column ``recorded_at`` the
+    earliest comes first, and ``arrival_seq`` decides between equal times.
 
-    The winner's fields are taken with ``min_by`` on ``arrival_seq`` (unique, so the
+    The winner's fields are taken with ``min_by`` (the order is total, so the
     pick is exact). Every aggregated value is a fixed-width number (the admitted tile id
     is a canonical UUID, carried as two longs), so Spark plans a hash aggregate that
     combines map-side before the shuffle. With ``stored_event_ids``, ids already stored
     are left out, however their content differs."""
-    seq = F.col("arrival_seq")
+    order = _delivery_order(admitted)
     high, low = _uuid_halves(F.col("tile_id"))
+    recorded = "recorded_at" in admitted.columns
     winners = (admitted.groupBy("event_id").agg(
-        F.min(seq).alias("arrival_seq"),
-        F.min_by(high, seq).alias("_tile_high"),
-        F.min_by(low, seq).alias("_tile_low"),
-        F.min_by("mass_kg", seq).alias("mass_kg"),
-        F.min_by("impact_multiplier", seq).alias("impact_multiplier"),
-        F.min_by(F.unix_micros("event_timestamp"), seq).alias("_micros"),
+        F.min_by("arrival_seq", order).alias("arrival_seq"),
+        F.min_by(high, order).alias("_tile_high"),
+        F.min_by(low, order).alias("_tile_low"),
+        F.min_by("mass_kg", order).alias("mass_kg"),
+        F.min_by("impact_multiplier", order).alias("impact_multiplier"),
+        F.min_by(F.unix_micros("event_timestamp"), order).alias("_micros"),
+        *([F.min(F.unix_micros("recorded_at")).alias("_recorded")] if recorded else []),
         F.count(F.lit(1)).alias("deliveries"))
         .select("event_id", "arrival_seq", _uuid_text(F.col("_tile_high"), F.col("_tile_low")).alias("tile_id"),
                 "mass_kg", "impact_multiplier", F.timestamp_micros("_micros").alias("event_timestamp"),
-                "deliveries"))
+                *([F.timestamp_micros("_recorded").alias("recorded_at")] if recorded else []), "deliveries"))
     if stored_event_ids is not None:
         winners = winners.join(stored_event_ids.select("event_id"), "event_id", "left_anti")
     return winners

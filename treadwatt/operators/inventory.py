@@ -39,22 +39,36 @@ def tile_activity(facts: DataFrame) -> DataFrame:
     """Per tile with facts: the count, the event time of the first fact to arrive
     (smallest id, not always the earliest time) and the latest event time. All three are
     partial aggregates, so a hot tile is combined map-side."""
+    return activity_with_first(facts).drop("first_id")
+
+
+def activity_with_first(facts: DataFrame) -> DataFrame:
+    """Tile activity with ``first_id``, the id of the first fact, by which batches merge."""
     return facts.groupBy("tile_id").agg(
+        F.min("id").alias("first_id"),
         F.min_by("event_timestamp", "id").alias("first_compression_at"),
         F.max("event_timestamp").alias("last_compression_at"),
         F.count(F.lit(1)).alias("total_compressions"),
     )
 
 
-def merge_activity(previous: DataFrame, batch: DataFrame) -> DataFrame:
-    """Fold a batch's activity into a stored table: the stored first arrival stays, the
-    latest time is the greater, counts add."""
-    both = previous.withColumn("_prev", F.lit(0)).unionByName(batch.withColumn("_prev", F.lit(1)))
-    return both.groupBy("tile_id").agg(
-        F.min_by("first_compression_at", "_prev").alias("first_compression_at"),
+def changed_activity(previous: DataFrame, facts: DataFrame, corrected: DataFrame | None = None, whole: bool = False) -> DataFrame:
+    """The activity of the tiles that a batch of new ``facts`` touches, or with ``whole`` of all.
+
+    ``previous`` is the stored activity with ``first_id``. ``corrected`` holds new rows for tiles
+    that lost facts, with a count of 0 where none is left. Times and counts of the batch are added
+    to these rows; a tile's first fact is the one with the smallest id, whichever batch brings it."""
+    rows = previous if corrected is None else previous.join(corrected.select("tile_id"), "tile_id", "left_anti")
+    rows = rows.withColumn("_new", F.lit(False)).unionByName(activity_with_first(facts).withColumn("_new", F.lit(True)))
+    if corrected is not None:
+        rows = rows.unionByName(corrected.withColumn("_new", F.lit(True)))
+    merged = rows.groupBy("tile_id").agg(
+        F.min("first_id").alias("first_id"),
+        F.min_by("first_compression_at", "first_id").alias("first_compression_at"),
         F.max("last_compression_at").alias("last_compression_at"),
         F.sum("total_compressions").alias("total_compressions"),
-    )
+        F.max("_new").alias("_new"))
+    return (merged if whole else merged.filter("_new")).drop("_new")
 
 
 DETAIL_COLUMNS = ("tile_id", "manufacturer_name", "size", "color", "installation_date", "removal_date",

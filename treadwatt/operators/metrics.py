@@ -54,8 +54,12 @@ def location_metrics(facts: DataFrame, tiles: DataFrame, chokepoints: DataFrame,
                      cities: DataFrame) -> DataFrame:
     """The four measures per (city name, site name) as stored, so equal names merge.
     Sites without facts are absent; a blank name is shown as ``Unknown``."""
-    per_tile = per_tile_totals(facts).join(tile_sites(tiles, chokepoints, cities), "tile_id")
-    grouped = per_tile.groupBy("city", "location").agg(
+    return site_measures(per_tile_totals(facts), tile_sites(tiles, chokepoints, cities))
+
+
+def site_measures(totals: DataFrame, sites: DataFrame) -> DataFrame:
+    """The four measures per site from totals per tile (see :func:`per_tile_totals`)."""
+    grouped = totals.join(sites, "tile_id").groupBy("city", "location").agg(
         F.sum("_joules").alias("_j"), F.sum("_count").alias("_n"), F.sum("_activations").alias("_a"))
     return grouped.select(
         blank_to(F.col("city"), UNKNOWN_LABEL).alias("city"),

@@ -4,14 +4,20 @@ root, and returns what the stream wrote."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import DEFAULT_AS_OF
 from ..session import fresh_folder
-from ..streaming.ingest_stream import FactStore, ingest_batch, ingest_stream, read_raw_stream
+from ..operators.timeseries import series_window
+from ..sources.reports import refresh_reports
+from ..streaming.ingest_stream import FactStore, ingest_batch, ingest_stream, read_raw_stream, retry_dead_letters
 from ..streaming.quota_stream import read_requests_stream, run_quota_stream
 from .common import tables
 
+RETRY_AS_OF = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
+
 
 def stream_path(data_dir: str, name: str) -> str:
     """A table for a file stream. As a pattern it may be one file or a folder of files; given
@@ -34,6 +40,22 @@ def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_batch(spark, t.raw_events, t.tiles, fresh_folder(spark, "ingest-store")).facts()
 
 
+def refresh_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the delivered events into a fact store and refreshes the report tables from it;
+    returns the rows of all reports."""
+    t = tables(spark, data_dir)
+    store = ingest_batch(spark, t.raw_events, t.tiles, fresh_folder(spark, "ingest-store"))
+    return refresh_reports(store, t.tiles, t.chokepoints, t.cities, series_window())
+
+
+def retry_all_dead_letters(spark: SparkSession, data_dir: str, retry_as_of: dt.datetime = RETRY_AS_OF) -> DataFrame:
+    """Loads the delivered events, then judges the dead letters again a year later; returns what
+    became of each."""
+    t = tables(spark, data_dir)
+    store = ingest_batch(spark, t.raw_events, t.tiles, fresh_folder(spark, "ingest-store"))
+    return retry_dead_letters(store, t.tiles, retry_as_of)
+
+
 def ingest_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered events ingested as a stream; returns the stored facts."""
     return _run_ingest_stream(spark, data_dir).facts()

@@ -118,6 +118,27 @@ ACTIVITY = T.StructType([
     T.StructField("total_compressions", T.LongType()),
 ])
 
+STORED_ACTIVITY = T.StructType([ACTIVITY.fields[0], T.StructField("first_id", T.LongType()), *ACTIVITY.fields[1:]])
+
+REMOVED = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("id", T.LongType()),
+])
+
+TOPIC_RECORDS = T.StructType([
+    T.StructField("partition", T.LongType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("value", T.StringType()),
+])
+
+CATALOG_FILES = T.StructType([
+    T.StructField("file_seq", T.LongType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("body", T.StringType()),
+])
+
 DEAD_LETTERS = T.StructType([
     T.StructField("arrival_seq", T.LongType()),
     T.StructField("dlq_key", T.StringType()),
@@ -148,6 +169,8 @@ BY_NAME = {
     "requests": REQUESTS,
     "scenarios": SCENARIOS,
     "registry": REGISTRY,
+    "topic_records": TOPIC_RECORDS,
+    "catalog_files": CATALOG_FILES,
     "facts": FACTS,
     "activity": ACTIVITY,
     "dead_letters": DEAD_LETTERS,

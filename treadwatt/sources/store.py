@@ -4,8 +4,13 @@ Layout under one root folder (on a shared file system):
 
 - ``facts/batch_id=N``: facts first stored by batch N;
 - ``dead_letters/batch_id=N``: payloads rejected in batch N;
-- ``activity/snapshot=N``: the whole tile activity table after batch N;
-- ``started/batch_id=N``: the load clock of batch N, written before its rows;
+- ``removed/batch_id=N``: ids of stored facts and dead letters that batch N takes out. Readers
+  leave them out from the moment that the batch is finished, so rows move from one table to the
+  other in one step;
+- ``activity/batch_id=N``: the activity of the tiles that batch N changed. The first batch of
+  every ``FOLD`` writes all tiles, so readers need the latest batches only;
+- ``started/batch_id=N``: the load clock of batch N and the tile table it uses, written before
+  its rows;
 - ``finished/batch_id=N``: written after them. Batches without it are not read.
 
 A batch writes only its own partitions, replacing them, so a replayed batch (a retried
@@ -24,8 +29,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..config import MAX_BROADCAST_BATCH_KEYS
 from ..functions.text import utc_date
 
+#: Batches after which the changes of the tile activity table are folded together.
+FOLD = 16
+FACT, LETTER = "fact", "letter"
+
 
 def empty_frame(spark: SparkSession, schema) -> DataFrame:
     """An empty DataFrame of ``schema`` planned on the JVM side (no Python rows)."""
@@ -79,44 +89,74 @@ class FactStore:
     def facts_with_batch(self) -> DataFrame | None:
         return self._read("facts", schemas.FACTS, "batch_id")
 
-    def facts(self, before: int | None = None) -> DataFrame:
-        """Stored facts, optionally only those of batches before ``before``."""
-        df = self.facts_with_batch()
+    def removed(self, kind: str, before: int | None = None) -> DataFrame | None:
+        """``id`` of the facts or dead letters that batches (before ``before``) have taken out,
+        or None if there are none."""
+        df = self._read("removed", schemas.REMOVED, "batch_id")
         if df is None:
-            return empty_frame(self.spark, schemas.FACTS)
-        if before is not None:
-            df = df.filter(F.col("batch_id") < before)
-        return df.drop("batch_id")
+            return None
+        df = df.filter(F.col("kind") == kind) if before is None else df.filter((F.col("kind") == kind) & (F.col("batch_id") < before))
+        return df.select("id").distinct()
+
+    def _without(self, df: DataFrame, key: str, kind: str, before: int | None) -> DataFrame:
+        removed = self.removed(kind, before)
+        if removed is None:
+            return df
+        count = removed.count()
+        removed = removed.withColumnRenamed("id", key)
+        return df.join(F.broadcast(removed) if count <= MAX_BROADCAST_BATCH_KEYS else removed, key, "left_anti") if count else df
+
+    def _rows(self, name: str, schema, before: int | None) -> DataFrame:
+        df = self._read(name, schema, "batch_id")
+        if df is None:
+            return empty_frame(self.spark, schema).withColumn("batch_id", F.lit(None).cast("long"))
+        return df if before is None else df.filter(F.col("batch_id") < before)
+
+    def facts(self, before: int | None = None) -> DataFrame:
+        """Stored facts, optionally as they were before batch ``before``."""
+        return self._without(self._rows("facts", schemas.FACTS, before), "id", FACT, before).drop("batch_id")
 
     def dead_letters(self, before: int | None = None) -> DataFrame:
-        df = self._read("dead_letters", schemas.DEAD_LETTERS, "batch_id")
-        if df is None:
-            return empty_frame(self.spark, schemas.DEAD_LETTERS)
-        if before is not None:
-            df = df.filter(F.col("batch_id") < before)
-        return df.drop("batch_id")
+        """Stored dead letters, optionally as they were before batch ``before``."""
+        return self._without(self._rows("dead_letters", schemas.DEAD_LETTERS, before), "arrival_seq", LETTER, before).drop("batch_id")
+
+    def letters_ever(self, before: int) -> DataFrame:
+        """``arrival_seq`` of all dead letters of earlier batches, those taken out since included."""
+        return self._rows("dead_letters", schemas.DEAD_LETTERS, before).select("arrival_seq")
+
+    def activity_with_first(self, before: int | None = None) -> DataFrame:
+        """The tile activity table with ``first_id``, the id of each tile's first fact: the latest
+        row of every tile since all tiles were last written."""
+        ids = [i for i in self.batch_ids() if before is None or i < before]
+        recent = [i for i in ids if i // FOLD == ids[-1] // FOLD]
+        if not recent:
+            return empty_frame(self.spark, schemas.STORED_ACTIVITY)
+        df = self._read("activity", schemas.STORED_ACTIVITY, "batch_id").filter(F.col("batch_id").isin(recent))
+        if len(recent) > 1:
+            df = df.groupBy("tile_id").agg(F.max_by(F.struct(*schemas.STORED_ACTIVITY.names[1:]), "batch_id").alias("_row")).select("tile_id", "_row.*")
+        return df.filter("total_compressions > 0").select(*schemas.STORED_ACTIVITY.names)
 
     def activity(self, before: int | None = None) -> DataFrame:
-        """The latest activity snapshot (of a batch before ``before``, if given). Only that
-        snapshot's folder is read."""
-        ids = {i for i in self.batch_ids() if before is None or i < before}
-        if not ids:
-            return empty_frame(self.spark, schemas.ACTIVITY)
-        latest = max(ids)
-        snap = self.spark.read.parquet(os.path.join(self._path("activity"), f"snapshot={latest}"))
-        return snap.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.ACTIVITY.fields])
+        """Tile activity, optionally as it was before batch ``before``."""
+        return self.activity_with_first(before).drop("first_id")
+
+    def folds_at(self, batch_id: int) -> bool:
+        """Whether batch ``batch_id`` writes the activity of all tiles."""
+        return not any(i < batch_id and i // FOLD == batch_id // FOLD for i in self.batch_ids())
 
     def batch_ids(self) -> list[int]:
         """Finished batches."""
         return sorted(self._ids("finished", "batch_id"))
 
-    def clock(self, batch_id: int) -> dt.datetime:
-        """The time by which batch ``batch_id`` is judged: now, or when it first started."""
+    def begin(self, batch_id: int, tiles_path: str | None = None) -> tuple[dt.datetime, str | None]:
+        """The time by which batch ``batch_id`` is judged and the tile table it uses: now and
+        ``tiles_path``, or what was noted when the batch first started."""
         path = os.path.join(self._path("started"), f"batch_id={batch_id}")
         if batch_id not in self._ids("started", "batch_id"):
-            self.spark.range(1).select(F.unix_micros(F.current_timestamp()).alias("micros")).coalesce(1).write.mode("overwrite").parquet(path)
-        micros = self.spark.read.parquet(path).first()["micros"]
-        return dt.datetime.fromtimestamp(micros / 1_000_000, dt.timezone.utc)
+            (self.spark.range(1).select(F.unix_micros(F.current_timestamp()).alias("micros"), F.lit(tiles_path).cast("string").alias("tiles"))
+             .coalesce(1).write.mode("overwrite").parquet(path))
+        row = self.spark.read.parquet(path).first()
+        return dt.datetime.fromtimestamp(row["micros"] / 1_000_000, dt.timezone.utc), row["tiles"]
 
     def has_batches_before(self, batch_id: int) -> bool:
         return any(i < batch_id for i in self.batch_ids())
@@ -144,15 +184,50 @@ class FactStore:
          .write.mode("overwrite").partitionBy("event_date").parquet(target))
         return target
 
-    def write_batch(self, batch_id: int, facts: DataFrame, dead_letters: DataFrame,
-                    activity: DataFrame) -> None:
-        """Replace batch ``batch_id``'s facts, dead letters and activity snapshot."""
+    def write_batch(self, batch_id: int, facts: DataFrame, dead_letters: DataFrame, activity: DataFrame,
+                    removed: DataFrame | None = None) -> None:
+        """Replace what batch ``batch_id`` stores. ``activity`` has ``first_id`` and holds the tiles
+        that changed, or all (see :meth:`folds_at`); ``removed`` has ``kind`` and ``id``."""
         self._write(facts.select(*schemas.FACTS.fieldNames()), "facts", "batch_id", batch_id)
         self._write(dead_letters.select(*schemas.DEAD_LETTERS.fieldNames()), "dead_letters", "batch_id", batch_id)
-        self._write(activity.select(*schemas.ACTIVITY.fieldNames()), "activity", "snapshot", batch_id)
+        self._write(activity.select(*schemas.STORED_ACTIVITY.fieldNames()), "activity", "batch_id", batch_id)
+        if removed is None and batch_id in self._ids("removed", "batch_id"):
+            removed = empty_frame(self.spark, schemas.REMOVED)  # what a stopped load left behind
+        if removed is not None:
+            self._write(removed.select(*schemas.REMOVED.fieldNames()), "removed", "batch_id", batch_id)
         self._write(self.spark.range(1).coalesce(1), "finished", "batch_id", batch_id)
 
 
+    # ---- tables derived from batches
+
+    def write_part(self, df: DataFrame, name: str, batch_id: int) -> None:
+        """Replace what the derived table ``name`` holds of batch ``batch_id``."""
+        self._write(df, name, "batch_id", batch_id)
+
+    def one_part(self, name: str, batch_id: int) -> DataFrame:
+        return self.spark.read.parquet(os.path.join(self._path(name), f"batch_id={batch_id}"))
+
+    def part(self, name: str) -> DataFrame:
+        """The derived table ``name`` over all batches. Fails where there is none."""
+        return self.spark.read.option("basePath", self._path(name)).parquet(self._path(name))
+
+    def batches_without(self, name: str) -> list[int]:
+        """Finished batches that the derived table ``name`` does not cover yet."""
+        done = self._ids(name, "batch_id")
+        return [i for i in self.batch_ids() if i not in done]
+
+    def facts_written(self, batch_id: int) -> DataFrame:
+        """The facts that batch ``batch_id`` stored."""
+        return self._rows("facts", schemas.FACTS, None).filter(F.col("batch_id") == batch_id).drop("batch_id")
+
+    def facts_removed(self, batch_id: int) -> DataFrame | None:
+        """The facts that batch ``batch_id`` took out, or None if it took out none."""
+        if batch_id not in self._ids("removed", "batch_id"):
+            return None
+        gone = self.one_part("removed", batch_id).filter(F.col("kind") == FACT).select("id")
+        return self._rows("facts", schemas.FACTS, batch_id).drop("batch_id").join(gone, "id", "left_semi")
+
+
 def read_facts_by_date(spark: SparkSession, path: str, since: dt.date | None = None,
                        until: dt.date | None = None) -> DataFrame:
     """Facts compacted by ``FactStore.compact_by_date``, optionally only UTC dates in
