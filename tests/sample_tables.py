@@ -5,7 +5,7 @@ import os
 import duckdb
 
 TABLES = ("raw_events", "tiles", "chokepoints", "cities", "manufacturers", "place_types",
-          "devices", "requests", "scenarios", "registry")
+          "devices", "requests", "scenarios", "registry", "topic_records", "catalog_files")
 
 
 def data_root() -> str:

@@ -52,11 +52,6 @@ def event_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.event_violations(tables(spark, data_dir).raw_events)
 
 
-def tile_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per tile: stored events, first arrival's time and latest time."""
-    return inventory.tile_activity(facts(spark, data_dir))
-
-
 def scope_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site metrics narrowed by search text, city and site (none given here)."""
     return metrics.scope_locations(site_metrics(spark, data_dir))
@@ -175,10 +170,10 @@ SELECT id, event_id, event_type, tile_id, mass_kg, impact_multiplier, calculated
 FROM facts
 """)
 
-_REASON = "CASE WHEN outcome = 'payload_too_large' THEN 'payload_too_large: ' || nbytes ELSE outcome END"
+REASON = "CASE WHEN outcome = 'payload_too_large' THEN 'payload_too_large: ' || nbytes ELSE outcome END"
 
 INGEST_DEAD_LETTERS_SQL = with_ctes(ROUTED_CTE, body=f"""
-SELECT arrival_seq, coalesce(key, 'unknown') || '|' || {_REASON} AS dlq_key, {_REASON} AS reason,
+SELECT arrival_seq, coalesce(key, 'unknown') || '|' || {REASON} AS dlq_key, {REASON} AS reason,
        value AS payload, substr(sha256(value), 1, 16) AS digest
 FROM routed
 WHERE outcome IN ('payload_too_large', 'json_parse_error', 'validation_failed', 'unknown_or_inactive_tile')

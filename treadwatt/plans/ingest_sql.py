@@ -48,8 +48,8 @@ typed AS (
          CASE WHEN t_ts IS NULL OR t_ts = 'NULL' THEN NULL
               WHEN regexp_full_match(s_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})')
                 THEN TRY_CAST(s_ts AS TIMESTAMPTZ)
-              WHEN regexp_full_match(s_ts, '-?[0-9]+') THEN to_timestamp(TRY_CAST(s_ts AS BIGINT))
-              WHEN regexp_full_match(s_ts, '-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN to_timestamp(TRY_CAST(s_ts AS DOUBLE))
+              WHEN regexp_full_match(s_ts, '-?[0-9]+') THEN to_timestamp(greatest(least(TRY_CAST(s_ts AS BIGINT), 253402300799), -62135596800))
+              WHEN regexp_full_match(s_ts, '-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN to_timestamp(greatest(least(TRY_CAST(s_ts AS DOUBLE), 253402300799), -62135596800))
          END AS event_ts,
          (t_ts IS NULL OR t_ts = 'NULL' OR trim(s_ts) = '') AS ts_absent
   FROM fields

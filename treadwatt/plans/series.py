@@ -101,6 +101,10 @@ DAILY_BY_CITY_SQL = with_ctes(FACTS_CTE, body=f"""
 SELECT {_DAY} AS bucket_start, ci.name AS city, {_MEASURES} FROM {SITE_FACTS} WHERE {_SERIES_BOUNDS} GROUP BY 1, 2
 """)
 
+DAILY_BY_SITE_SQL = with_ctes(FACTS_CTE, body=f"""
+SELECT {_DAY} AS bucket_start, ci.name AS city, c.name AS location, {_MEASURES} FROM {SITE_FACTS} WHERE {_SERIES_BOUNDS} GROUP BY 1, 2, 3
+""")
+
 # The default window: the 30 UTC days that end on 2026-01-01.
 _CAL_BOUNDS = ("event_instant >= TIMESTAMPTZ '2025-12-03 00:00:00+00' "
                "AND event_instant < TIMESTAMPTZ '2026-01-02 00:00:00+00'")

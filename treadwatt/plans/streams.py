@@ -14,7 +14,9 @@ from ..operators.timeseries import series_window
 from ..sources.reports import refresh_reports
 from ..streaming.ingest_stream import FactStore, ingest_batch, ingest_stream, read_raw_stream, retry_dead_letters
 from ..streaming.quota_stream import read_requests_stream, run_quota_stream
+from . import energy, series
 from .common import tables
+from .ingest_sql import AS_OF_SQL, FACTS_CTE, ROUTED_CTE, with_ctes
 
 RETRY_AS_OF = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -40,6 +42,12 @@ def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_batch(spark, t.raw_events, t.tiles, fresh_folder(spark, "ingest-store")).facts()
 
 
+def tile_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch load of the delivered events; returns the tile activity table that it wrote."""
+    t = tables(spark, data_dir)
+    return ingest_batch(spark, t.raw_events, t.tiles, fresh_folder(spark, "ingest-store")).activity()
+
+
 def refresh_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the delivered events into a fact store and refreshes the report tables from it;
     returns the rows of all reports."""
@@ -73,3 +81,27 @@ def quota_decisions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     query = run_quota_stream(read_requests_stream(spark, stream_path(data_dir, "requests")), sink, checkpoint)
     query.awaitTermination()
     return spark.read.parquet(sink)
+
+
+REFRESH_REPORT_TABLES_SQL = f"""
+SELECT 'summary' AS report, NULL::TIMESTAMP AS bucket_start, NULL::VARCHAR AS city, NULL::VARCHAR AS location, * FROM ({energy.NETWORK_SUMMARY_SQL})
+UNION ALL SELECT 'locations', NULL, * FROM ({energy.LOCATION_METRICS_SQL})
+UNION ALL SELECT 'daily_total', bucket_start, NULL, NULL, * EXCLUDE (bucket_start) FROM ({series.DAILY_TOTAL_SQL})
+UNION ALL SELECT 'daily_by_city', bucket_start, city, NULL, * EXCLUDE (bucket_start, city) FROM ({series.DAILY_BY_CITY_SQL})
+UNION ALL SELECT 'daily_by_location', * FROM ({series.DAILY_BY_SITE_SQL})
+"""
+
+# Every row that ingest rejected, judged again by the clock of the retry.
+_JUDGED_AGAIN = with_ctes(ROUTED_CTE.replace(AS_OF_SQL, "TIMESTAMPTZ '2027-01-01 00:00:00+00'"), body="SELECT * FROM routed")
+
+RETRY_DEAD_LETTERS_SQL = with_ctes(FACTS_CTE, f"""
+letters AS (
+  SELECT a.*, r.outcome AS old_outcome, row_number() OVER (PARTITION BY a.outcome, a.event_id ORDER BY a.arrival_seq) AS turn
+  FROM routed r JOIN ({_JUDGED_AGAIN}) a USING (arrival_seq)
+  WHERE r.outcome IN ('payload_too_large', 'json_parse_error', 'validation_failed', 'unknown_or_inactive_tile')
+)""", body=f"""
+SELECT arrival_seq, {energy.REASON.replace("outcome", "old_outcome")} AS old_reason,
+       CASE WHEN outcome <> 'admitted' THEN {energy.REASON}
+            WHEN turn = 1 AND event_id NOT IN (SELECT event_id FROM facts) THEN 'recovered' ELSE 'duplicate' END AS outcome
+FROM letters
+""")
