@@ -83,6 +83,8 @@ def test_near_duplicates_of_nothing_and_of_unnamed_rows(spark):
     assert sorted(map(tuple, near_text.near_duplicates(rows).collect()), key=str) == sorted(
         [(None, 1, None, True), (None, 1, None, True), (1, 1, 1, True)], key=str)
     assert near_text.drop_near_duplicates(docs(spark, ["a b", "a b", None])).count() == 2
+    rows = spark.createDataFrame([(1, "a b"), (2, "a b"), (2, "only here")], "doc_id long, text string")
+    assert {r["text"] for r in near_text.drop_near_duplicates(rows).collect()} == {"a b", "only here"}
 
 
 # ---- encoding
@@ -169,11 +171,33 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_sources(spark.createDataFrame([], DOCS)).count() == 0
 
 
-def test_a_mix_can_favour_longer_documents():
-    size, trait = np.array([100.0, 100.0, 100.0]), np.array([1.0, 2.0, 3.0])
-    rates = mixing._rates(size, trait, 300.0, 0.2)
-    assert rates[0] < rates[1] < rates[2]
-    assert math.isclose((size * rates).sum(), 300, rel_tol=1e-6) and math.isclose((size * rates * trait).sum() / 300, 2.2, rel_tol=1e-6)
+def test_a_mix_keeps_the_share_of_each_language(spark):
+    # Source "a" is mostly English, "b" mostly German, and "b" is wanted twice as much as "a".
+    rng = np.random.default_rng(8)
+    rows = [(i, "w " * int(rng.integers(1, 80)), ("en", "de", None)[0 if x < 0.8 - 0.6 * (i % 2) else 1 + (x > 0.95)], "ab"[i % 2], 0) for i, x in enumerate(rng.random(3000))]
+    got = mixing.mix_sources(spark.createDataFrame(rows, DOCS)).collect()
+
+    def words(column, taken):
+        sums = {}
+        for r in got:
+            sums[r[column]] = sums.get(r[column], 0) + r["size"] * (r["copies"] if taken else 1)
+        return sums
+    targets = {r["source"]: r["target"] for r in got}
+    assert targets["b"] == pytest.approx(2 * targets["a"])
+    assert all(n == pytest.approx(targets[s], rel=0.01) for s, n in words("source", True).items())
+    before = words("lang", False)
+    assert all(n == pytest.approx(before[lang], rel=0.02) for lang, n in words("lang", True).items())
+    one_rate = sum(r["size"] * targets[r["source"]] / r["source_size"] for r in got if r["lang"] == "en")
+    assert abs(one_rate / before["en"] - 1) > 0.1  # what a single rate for each source would do
+
+
+def test_rates_of_a_source_are_tilted_and_limited():
+    rng = np.random.default_rng(1)
+    for _ in range(200):
+        size, tilt = rng.integers(1, 1000, 5).astype(float), rng.normal(0, 1.5, 5).round(1)
+        target = rng.uniform(0.01, 1) * mixing.MOST_COPIES * size.sum()
+        rate = np.minimum(np.exp(mixing.level_of(size, tilt, target) + tilt), mixing.MOST_COPIES)
+        assert (size * rate).sum() == pytest.approx(target)
 
 
 # ---- quality

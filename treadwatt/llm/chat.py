@@ -34,10 +34,11 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
 
     Turns are ordered by ``turn`` (nulls first), then role and text. Exact repeats of a row
     count once. A turn with a null or blank role is spoken by the user ``unknown``, who has no
-    perspective of their own; a null text is an empty turn. Rows with a null ``conv_id`` form
+    perspective of their own; white space in a name, line breaks too, becomes a space. A null text is an
+    empty turn. Rows with a null ``conv_id`` form
     one dialogue. A dialogue in which only the system or unknown speakers appear gives no row."""
-    named = turns.select("conv_id", "turn", F.trim(F.coalesce("role", F.lit(""))).alias("role"), _clean(F.col("text")).alias("text")).distinct()
-    placed = with_position(named, [F.col(c).asc_nulls_first() for c in ("conv_id", "turn", "role", "text")], "place")
+    named = turns.select("conv_id", "turn", F.trim(F.regexp_replace(_clean(F.col("role")), r"\s+", " ")).alias("role"), _clean(F.col("text")).alias("text")).distinct()
+    placed = with_position(named, [F.col(c).asc_nulls_first() for c in ("conv_id", "turn", "role", "text")], "place", "long")
     placed = materialize(placed)
     first = placed.groupBy(F.col("conv_id").alias("_first_of")).agg(F.min("place").alias("first"))
     speakers = placed.filter(~F.col("role").isin("", SYSTEM)).select(F.col("conv_id").alias("_conv"), F.col("role").alias("perspective")).distinct()

@@ -1,8 +1,10 @@
 """Mix documents of several sources so that each source makes up its share of the words.
 
-Entropy balancing: among all ways to repeat documents that meet a source's word total, the
-one closest to the corpus as it is gives document i the rate exp(a + b * z_i), where z_i is a
-trait that the mix may favour. Newton's method finds a and b from sums over the documents."""
+Taking more of one source than of another would also change how much of each language the mix holds.
+Entropy balancing avoids that: among all ways to repeat documents that meet every source's word total
+and keep every language's share, the one closest to the corpus as it is gives a document the rate
+exp(a + b), with a number a for its source and b for its language. Newton's method finds the b's;
+Spark takes each step's sums over the sources, which find their own a's."""
 
 from __future__ import annotations
 
@@ -19,8 +21,11 @@ from .groups import small_side
 MOST_COPIES = 3
 #: Documents of one size class of a source are dealt into so many bins by a hash of their id.
 BINS = 512
-#: Precision of a source's word total, as a share of it, at which Newton's method stops.
-PRECISION = 1e-9
+#: Precision of the languages' totals, as a share of all words, at which Newton's method stops, and
+#: its most steps where sources and languages contradict each other.
+PRECISION, STEPS = 1e-6, 20
+#: Languages that are balanced; all smaller ones count as one.
+LANGUAGES = 50
 
 
 def words(text: Column) -> Column:
@@ -48,80 +53,129 @@ def share_targets(sources: DataFrame, weights: tuple[int, ...]) -> DataFrame:
     return turn.withColumn("target", F.least(most.cast("double"), F.lit(level) * F.col("weight"))).drop("weight")
 
 
-def _rates(size: np.ndarray, trait: np.ndarray, target: float, shift: float) -> np.ndarray:
-    """Rates ``exp(a + b * trait)``, at most ``MOST_COPIES``, by Newton's method on the dual.
-    They meet two sums over the words taken: their number, ``target``, and their mean trait,
-    ``shift`` above that of the source. Steps are halved while they overshoot."""
-    basis = np.stack([np.ones(len(size)), trait - (size * trait).sum() / size.sum()])
-    goal = target * np.array([1.0, shift])
-
-    def at(dual):
-        free = np.exp(np.minimum(dual @ basis, 50))
-        return np.minimum(free, MOST_COPIES), free <= MOST_COPIES
-
-    dual = np.array([np.log(target / size.sum()), 0.0])
-    for _ in range(100):
-        rate, inside = at(dual)
-        miss = basis @ (size * rate) - goal
-        if np.abs(miss).max() <= PRECISION * target:
+def level_of(size: np.ndarray, tilt: np.ndarray, target: float) -> float:
+    """The number a with which a source of parts with these sizes, taken at the rates
+    ``exp(a + tilt)`` up to ``MOST_COPIES``, gives ``target`` words.
+
+    Parts reach the limit in the order of their tilts. So a follows from how many do."""
+    order = np.argsort(-tilt)
+    size, tilt = size[order], tilt[order]
+    free = np.cumsum((size * np.exp(tilt))[::-1])[::-1]
+    held = MOST_COPIES * (np.cumsum(size) - size)
+    levels = np.log(np.maximum(target - held, 1e-300) / free)
+    fits = np.flatnonzero(levels + tilt <= np.log(MOST_COPIES) + 1e-12)
+    return float(levels[fits[0]]) if len(fits) else float(np.log(MOST_COPIES) - tilt[-1])
+
+
+def _rates(group: pd.DataFrame, tilts: dict[int, float]) -> np.ndarray:
+    size, tilt = group["words"].to_numpy(float), group["part"].map(tilts).to_numpy(float)
+    return np.minimum(np.exp(np.minimum(level_of(size, tilt, group["target"].iat[0]) + tilt, 50)), MOST_COPIES)
+
+
+def balance(parts: DataFrame, goals: dict[int, float]) -> dict[int, float]:
+    """The number b of each language, so that the mix takes ``goals`` words of it.
+
+    ``parts`` has a row per ``source`` and ``part`` (the language's number) with its ``words`` and the
+    source's ``target``. Each step brings the driver the words taken of every language, and how
+    they would change, both added up over all sources; a step that makes things worse is halved.
+    Where no rates meet all totals, those of the sources hold and the languages come close."""
+    names = sorted(goals)
+    wanted, whole = np.array([goals[n] for n in names]), max(sum(goals.values()), 1.0)
+
+    def at(tilt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        tilts = dict(zip(names, tilt.tolist()))
+
+        def sums(group: pd.DataFrame) -> pd.DataFrame:
+            rate = _rates(group, tilts)
+            taken, part = rate * group["words"].to_numpy(float), group["part"].to_numpy()
+            bends = np.where(rate < MOST_COPIES, taken, 0.0)
+            bend = np.diag(bends) - np.outer(bends, bends) / max(bends.sum(), 1e-300)
+            return pd.DataFrame({"one": np.append(part, np.repeat(part, len(part))), "two": np.append(np.full(len(part), -1), np.tile(part, len(part))),
+                                 "value": np.append(taken, bend.ravel())})
+
+        taken, bend = np.zeros(len(names)), np.zeros((len(names), len(names)))
+        places = {n: i for i, n in enumerate(names)}
+        for one, two, value in parts.groupBy("source").applyInPandas(sums, "one int, two int, value double").groupBy("one", "two").agg(F.sum("value")).collect():
+            if two < 0:
+                taken[places[one]] = value
+            else:
+                bend[places[one], places[two]] = value
+        return taken - wanted, bend
+
+    tilt = np.zeros(len(names))
+    miss, bend = at(tilt)
+    for _ in range(STEPS):
+        if np.abs(miss).sum() <= PRECISION * whole:
+            break
+        step = np.linalg.lstsq(bend + 1e-9 * whole * np.eye(len(names)), miss, rcond=None)[0]
+        step *= min(1.0, 2.0 / max(np.abs(step).max(), 1e-300))
+        while np.abs(step).max() > 1e-4:
+            new_miss, new_bend = at(tilt - step)
+            if np.abs(new_miss).sum() < np.abs(miss).sum():
+                tilt, miss, bend = tilt - step, new_miss, new_bend
+                break
+            step = step / 4
+        else:
             break
-        bend = (basis * (size * rate * inside)) @ basis.T + 1e-9 * size.sum() * np.eye(2)
-        step = np.linalg.solve(bend, miss)
-        while np.abs(basis @ (size * at(dual - step)[0]) - goal).sum() > np.abs(miss).sum() and np.abs(step).max() > 1e-12:
-            step /= 2
-        dual = dual - step
-    return at(dual)[0]
+    return dict(zip(names, tilt.tolist()))
 
 
-def _rounding(shift: float):
-    """Turns a source's rates into copies. From the largest documents to the smallest, all of a
-    size class get the whole part of their rate, and the bins below ``upto`` one copy more. The
-    words by which a class misses its share are made up by the next, smaller one."""
+def _rounding(tilts: dict[int, float]):
+    """Turns a source's rates into copies. Language by language, from the largest documents to the
+    smallest, all of a size class get the whole part of their rate, and the bins below ``upto`` one copy
+    more. The words by which a class misses its share are made up by the next one."""
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        target = group["target"].iat[0]
-        by_class = group.groupby("size_class")["words"].sum().sort_index(ascending=False)
-        rates = _rates(by_class.to_numpy(float), by_class.index.to_numpy(float), target, shift)
+        parts = group.groupby("part", as_index=False).agg({"words": "sum", "target": "first"})
+        rates = dict(zip(parts["part"], _rates(parts, tilts)))
         rows, owed = [], 0.0
-        for (size_class, size), rate in zip(by_class.items(), rates):
+        for (size_class, part), own in sorted(group.groupby(["size_class", "part"]), key=lambda x: (x[0][1], -x[0][0])):
+            rate = rates[part]
             base = min(int(rate + 1e-9), MOST_COPIES - 1)
             bins = np.zeros(BINS + 1)
-            own = group[group["size_class"] == size_class]
             bins[own["bin"] + 1] = own["words"]
             sums = np.cumsum(bins)
-            owed += (rate - base) * size
+            owed += (rate - base) * sums[-1]
             upto = int(np.argmin(np.abs(sums - owed)))
             owed -= sums[upto]
-            rows.append((group["source"].iat[0], size_class, base, upto))
-        return pd.DataFrame(rows, columns=["_source", "_class", "_base", "_upto"])
+            rows.append((group["source"].iat[0], size_class, part, base, upto))
+        return pd.DataFrame(rows, columns=["_source", "_class", "_of", "_base", "_upto"])
 
     return run
 
 
-def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), shift: float = 0.0) -> DataFrame:
-    """``documents`` (``doc_id``, ``text``, ``source``) with the number of ``copies`` that a mix
-    by source takes of each.
+def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), language: str = "lang") -> DataFrame:
+    """``documents`` (``doc_id``, ``text``, ``source`` and the column ``language``) with the number of
+    ``copies`` that a mix by source takes of each.
 
-    Also adds ``size`` (words), ``source_size`` and ``target`` (see :func:`share_targets`).
-    ``shift`` favours longer (above 0) or shorter documents: by so many doublings the mean
-    length of the taken words' documents moves, as far as the limit on copies allows.
-    Documents without words are not taken. A null source is a source of its own. The choice
-    depends on ids and sizes only, so reruns agree. Input columns with the names of added
-    ones are replaced."""
+    Also adds ``size`` (words), ``source_size`` and ``target`` (see :func:`share_targets`). Every
+    source gives its target and every language keeps its share of the words, as far as the limit
+    on copies and the languages of the sources allow. Documents without words are not taken. A null
+    source or language is one of its own. The choice depends on ids, languages and sizes only, so
+    reruns agree. Input columns with the names of added ones are replaced."""
     added = ("size", "source_size", "target", "copies")
     names = [c for c in documents.columns if c not in added]
     sized = (documents.select(*names, words(F.col("text")).alias("size"))
              .withColumn("_size_class", F.length(F.bin("size"))).withColumn("_bin", F.pmod(F.xxhash64("doc_id"), F.lit(BINS)).cast("int")))
-    bins = materialize(sized.groupBy("source", F.col("_size_class").alias("size_class"), F.col("_bin").alias("bin"))
-                       .agg(F.sum("size").alias("words")))
-    targets = materialize(share_targets(bins.groupBy("source").agg(F.sum("words").alias("source_size")), weights))
+    counted = materialize(sized.groupBy("source", F.col(language).alias("language"), F.col("_size_class").alias("size_class"), F.col("_bin").alias("bin"))
+                          .agg(F.sum("size").alias("words")))
+    largest = counted.groupBy("language").agg(F.sum("words").alias("n")).filter("n > 0").orderBy(F.desc("n"), "language").limit(LANGUAGES).collect()
+    number = F.coalesce(*[F.when(F.col("_language").eqNullSafe(F.lit(row["language"])), F.lit(i)) for i, row in enumerate(largest)], F.lit(len(largest)))
+
+    def numbered(rows: DataFrame, column: str) -> DataFrame:
+        return rows.withColumn("_language", F.col(column)).withColumn("part", number).drop("_language")
+
+    targets = materialize(share_targets(counted.groupBy("source").agg(F.sum("words").alias("source_size")), weights))
     named = targets.select(F.col("source").alias("_source"), "source_size", "target")
-    copies = materialize(bins.filter("words > 0").join(named, F.col("source").eqNullSafe(F.col("_source")))
-                         .select("source", "size_class", "bin", "words", "target")
-                         .groupBy("source").applyInPandas(_rounding(shift), "_source string, _class int, _base int, _upto int"))
-    of_source, of_class = F.col("source").eqNullSafe(F.col("_source")), F.col("_size_class") == F.col("_class")
-    known = sized.join(small_side(named), of_source).drop("_source")
-    return (known.join(small_side(copies), of_source & of_class, "left")
+    bins = materialize(numbered(counted.filter("words > 0"), "language").groupBy("source", "part", "size_class", "bin").agg(F.sum("words").alias("words"))
+                       .join(named, F.col("source").eqNullSafe(F.col("_source"))).drop("_source", "source_size"))
+    parts = materialize(bins.groupBy("source", "part", "target").agg(F.sum("words").alias("words")))
+    tilts = balance(parts, {row["part"]: float(row["n"]) for row in parts.groupBy("part").agg(F.sum("words").alias("n")).collect()})
+
+    copies = materialize(bins.groupBy("source").applyInPandas(_rounding(tilts), "_source string, _class int, _of int, _base int, _upto int"))
+    of_source = F.col("source").eqNullSafe(F.col("_source"))
+    known = numbered(sized, language).join(small_side(named), of_source).drop("_source")
+    return (known.join(small_side(copies), of_source & (F.col("_size_class") == F.col("_class")) & (F.col("part") == F.col("_of")), "left")
             .withColumn("copies", F.when(F.col("size") > 0, F.col("_base") + (F.col("_bin") < F.col("_upto")).cast("int")).otherwise(0))
             .select(*names, *added))
 
@@ -134,5 +188,5 @@ def take_mix(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> Data
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a mix of the ``documents`` table takes, with sources weighing 1, 2 and 3 in turn."""
-    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "source")
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "source", "lang")
     return mix_sources(documents).select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")

@@ -224,8 +224,8 @@ def near_duplicates(documents: DataFrame, how: Similarity = DEFAULT) -> DataFram
 
 def drop_near_duplicates(documents: DataFrame, how: Similarity = DEFAULT) -> DataFrame:
     """``documents`` with one row of each near-duplicate group, the one with the smallest id.
-    Exact repeats of its ``doc_id`` stay."""
-    dropped = materialize(near_duplicates(documents, how).filter("not kept").select("doc_id").distinct())
+    Where several rows have one ``doc_id``, all of them stay if any does, so that no text is lost."""
+    dropped = materialize(near_duplicates(documents, how).groupBy("doc_id").agg(F.max("kept").alias("kept")).filter("not kept").select("doc_id"))
     return documents.join(groups.small_side(dropped), "doc_id", "left_anti").select(documents.columns)
 
 
