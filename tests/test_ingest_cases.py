@@ -7,15 +7,15 @@ import json
 from treadwatt import schemas
 from treadwatt.operators import ingest
 
-TILE = "a3f8c2d1-9b4e-4f1a-8c7d-2e6f5a4b3c1d"
+TILE = "0c5d7e21-6a90-4b38-9f14-d3e2b1a09c87"
 OLD_TILE = "11111111-1111-4111-8111-111111111111"
 GONE_TILE = "22222222-2222-4222-8222-222222222222"
 OFF_TILE = "33333333-3333-4333-8333-333333333333"
 
 
 def event(**over):
-    body = {"event_id": "evt-001", "event_type": "tile_compression", "tile_id": TILE, "mass_kg": 87.4,
-            "impact_multiplier": 1.23, "timestamp": "2024-06-15T10:30:00Z"}
+    body = {"event_id": "step-001", "event_type": "tile_compression", "tile_id": TILE, "mass_kg": 64.2,
+            "impact_multiplier": 1.17, "timestamp": "2024-09-15T09:45:00Z"}
     body.update(over)
     return json.dumps({k: v for k, v in body.items() if v is not ...})
 
@@ -23,8 +23,8 @@ def event(**over):
 def tiles(spark):
     rows = [
         (1, TILE, 1, 1, "600x600", "Slate", dt.date(2023, 1, 1), None, dt.date(2023, 6, 1), True),
-        (2, OLD_TILE, 1, 1, "600x600", "Slate", dt.date(2024, 6, 16), None, dt.date(2024, 7, 1), True),
-        (3, GONE_TILE, 1, 1, "600x600", "Slate", dt.date(2023, 1, 1), dt.date(2024, 6, 14), dt.date(2023, 6, 1), True),
+        (2, OLD_TILE, 1, 1, "600x600", "Slate", dt.date(2024, 9, 16), None, dt.date(2024, 7, 1), True),
+        (3, GONE_TILE, 1, 1, "600x600", "Slate", dt.date(2023, 1, 1), dt.date(2024, 9, 14), dt.date(2023, 6, 1), True),
         (4, OFF_TILE, 1, 1, "600x600", "Slate", dt.date(2023, 1, 1), None, dt.date(2023, 6, 1), False),
     ]
     return spark.createDataFrame(rows, schemas.TILES)
@@ -38,10 +38,10 @@ DELIVERIES = [
     (3, TILE, "x" * 9000, "payload_too_large"),
     (4, TILE, event(extra=1), "json_parse_error"),
     (5, TILE, event(event_type="pedestrian"), "json_parse_error"),
-    (6, TILE, event(event_type=" Tile_Compression\t", event_id="evt-006"), "admitted"),
+    (6, TILE, event(event_type=" Tile_Compression\t", event_id="step-006"), "admitted"),
     (7, TILE, event(event_type=""), "json_parse_error"),
     (8, TILE, event(tile_id="not-a-uuid"), "json_parse_error"),
-    (9, TILE, event(timestamp="2024-06-15"), "json_parse_error"),
+    (9, TILE, event(timestamp="2024-09-15"), "json_parse_error"),
     (10, TILE, event(timestamp="yesterday"), "json_parse_error"),
     (11, TILE, event() + " trailing", "admitted"),
     (12, TILE, "[" + event() + "]", "json_parse_error"),
@@ -58,10 +58,10 @@ DELIVERIES = [
     (22, TILE, event(tile_id=OFF_TILE), "unknown_or_inactive_tile"),
     (23, TILE, event(tile_id=OLD_TILE), "unknown_or_inactive_tile"),
     (24, TILE, event(tile_id=GONE_TILE), "unknown_or_inactive_tile"),
-    (25, TILE, event(tile_id=GONE_TILE, timestamp="2024-06-14T23:59:59Z", event_id="evt-025"), "admitted"),
-    (26, TILE, event(tile_id=TILE.upper(), mass_kg="70.5", event_id="evt-026"), "admitted"),
-    (27, TILE, event(timestamp=1718447400, event_id="evt-027"), "admitted"),
-    (28, TILE, event(timestamp="2024-06-15T12:30:00+02:00", event_id="evt-028"), "admitted"),
+    (25, TILE, event(tile_id=GONE_TILE, timestamp="2024-09-14T23:59:59Z", event_id="step-025"), "admitted"),
+    (26, TILE, event(tile_id=TILE.upper(), mass_kg="70.5", event_id="step-026"), "admitted"),
+    (27, TILE, event(timestamp=1726393500, event_id="step-027"), "admitted"),
+    (28, TILE, event(timestamp="2024-09-15T11:45:00+02:00", event_id="step-028"), "admitted"),
     (29, TILE, event(mass_kg=50.0), "admitted"),
     (30, TILE, event(event_id="e" * 129), "validation_failed"),
     (31, TILE, "42", "json_parse_error"),
@@ -93,11 +93,11 @@ def test_first_delivery_wins_and_outcomes_add_up(spark):
     routed = ingest.route_events(raw(spark, DELIVERIES), tiles(spark), as_of)
     facts = ingest.ingest_facts(raw(spark, DELIVERIES), tiles(spark), as_of)
     by_id = {r["event_id"]: r for r in facts.collect()}
-    # evt-001 arrives at 0 (87.4 kg) and again at 29 with another mass: the first stays.
-    assert by_id["evt-001"]["id"] == 0 and by_id["evt-001"]["mass_kg"] == 87.4
-    assert by_id["evt-026"]["tile_id"] == TILE and by_id["evt-026"]["mass_kg"] == 70.5
-    assert by_id["evt-027"]["event_timestamp"] == dt.datetime(2024, 6, 15, 10, 30)
-    assert by_id["evt-028"]["event_timestamp"] == dt.datetime(2024, 6, 15, 10, 30)
+    # step-001 arrives at 0 (64.2 kg) and again at 29 with another mass: the first stays.
+    assert by_id["step-001"]["id"] == 0 and by_id["step-001"]["mass_kg"] == 64.2
+    assert by_id["step-026"]["tile_id"] == TILE and by_id["step-026"]["mass_kg"] == 70.5
+    assert by_id["step-027"]["event_timestamp"] == dt.datetime(2024, 9, 15, 9, 45)
+    assert by_id["step-028"]["event_timestamp"] == dt.datetime(2024, 9, 15, 9, 45)
     counts = {r["outcome"]: r["rows"] for r in ingest.outcome_counts(routed).collect()}
     assert counts["stored"] == facts.count() == 6
     assert counts["duplicate"] == 2
@@ -126,7 +126,7 @@ def test_plan_pushes_and_combines(spark):
 def test_first_delivery_keeps_the_earliest_arrival_and_exact_tile_ids(spark):
     edge_tiles = ["00000000-0000-0000-0000-000000000000", "ffffffff-ffff-ffff-ffff-ffffffffffff",
                   "80000000-0000-0000-8000-000000000000", "7fffffff-ffff-4fff-bfff-ffffffffffff", TILE]
-    t = dt.datetime(2024, 6, 15, 10, 30, 0, 123456)
+    t = dt.datetime(2024, 9, 15, 9, 45, 0, 123456)
     rows = []
     for i, tile in enumerate(edge_tiles):
         # Three admitted copies of one event id; the later ones differ in tile and mass.

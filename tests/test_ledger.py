@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from treadwatt.operators import ledger as lg
 
+# Made-up facts: one below the activation threshold, two at the same time, and a name with wildcards.
 ROWS = [
-    (1, "evt-a", "11111111-aaaa", "Tel Aviv", "Site A", "Aslan", 80.0, 1.0, 784.8, 5.0, True, dt.datetime(2024, 6, 1, 12)),
-    (2, "evt-b", "22222222-bbbb", "Haifa", "Site B", "Aslan", 8.0, 1.0, 78.48, 0.0, False, dt.datetime(2024, 6, 2, 12)),
-    (3, "evt-c", "33333333-cccc", "Tel Aviv", "Site_C 100%", "Aslan", 70.0, 1.2, 823.0, 5.0, True,
-     dt.datetime(2024, 6, 2, 12)),
+    (1, "walk-1", "5a000000-0001", "Södra Hamn", "Arch Way", "Ostrum", 62.5, 1.05, 643.8, 3.9, True, dt.datetime(2025, 2, 10, 8)),
+    (2, "walk-2", "5b000000-0002", "Marrowgate", "Pier 2", "Ostrum", 9.5, 1.0, 93.2, 0.0, False, dt.datetime(2025, 2, 11, 8)),
+    (3, "walk-3", "5c000000-0003", "Södra Hamn", "Quay_C 100%", "Ostrum", 55.0, 1.3, 701.4, 4.4, True, dt.datetime(2025, 2, 11, 8)),
 ]
 SCHEMA = ("id long, event_id string, tile_id string, city string, location string, manufacturer_name string, "
           "mass_kg double, impact_multiplier double, calculated_force_newtons double, "
@@ -30,14 +30,14 @@ def ids(df):
 def test_filters(rows):
     assert ids(lg.filter_ledger(rows, lg.LedgerFilter(activated_only=True))) == [1, 3]
     assert ids(lg.filter_ledger(rows, lg.LedgerFilter(activated_only=False))) == [1, 2, 3]
-    assert ids(lg.filter_ledger(rows, lg.LedgerFilter(location=" aviv "))) == [1, 3]
+    assert ids(lg.filter_ledger(rows, lg.LedgerFilter(location=" HAMN "))) == [1, 3]
     assert ids(lg.filter_ledger(rows, lg.LedgerFilter(location="_c 100%"))) == [3]
     assert ids(lg.filter_ledger(rows, lg.LedgerFilter(location="%"))) == [3]
-    assert ids(lg.filter_ledger(rows, lg.LedgerFilter(event_id_prefix=" EVT-B"))) == [2]
+    assert ids(lg.filter_ledger(rows, lg.LedgerFilter(event_id_prefix=" WALK-2"))) == [2]
     assert ids(lg.filter_ledger(rows, lg.LedgerFilter(min_joules=1, max_joules=100, min_watts=2, max_watts=99))) == [1, 3]
     assert ids(lg.filter_ledger(rows, lg.LedgerFilter(min_impact=1.1))) == [3]
-    assert ids(lg.filter_ledger(rows, lg.LedgerFilter(preset="1d"), as_of=dt.datetime(2024, 6, 3, 0))) == [2, 3]
-    assert ids(lg.filter_ledger(rows, lg.LedgerFilter(until=dt.datetime(2024, 6, 1, 12)))) == [1]
+    assert ids(lg.filter_ledger(rows, lg.LedgerFilter(preset="1d"), as_of=dt.datetime(2025, 2, 12))) == [2, 3]
+    assert ids(lg.filter_ledger(rows, lg.LedgerFilter(until=dt.datetime(2025, 2, 10, 8)))) == [1]
 
 
 def test_sort_names_and_pages(rows):
@@ -71,13 +71,13 @@ def test_page_info_falls_back_to_last_page(rows):
 
 
 def test_single_filters_compose(rows):
-    day2 = dt.datetime(2024, 6, 2, 12)
+    day2 = dt.datetime(2025, 2, 11, 8)
     assert ids(lg.filter_time_range(rows, since=day2)) == [2, 3]
     assert ids(lg.filter_time_range(rows, until=day2 - dt.timedelta(microseconds=1))) == [1]
     assert ids(lg.filter_time_range(rows, since=day2, until=day2)) == [2, 3]
-    assert ids(rows.transform(lg.filter_location, "haifa").transform(lg.filter_activated, False)) == [2]
-    assert ids(rows.transform(lg.filter_energy, 0.5).transform(lg.filter_impact, None, 1.0)) == [1]
-    assert ids(lg.filter_id_prefix(rows, tile_id_prefix=" 3333")) == [3]
+    assert ids(rows.transform(lg.filter_location, "marrowgate").transform(lg.filter_activated, False)) == [2]
+    assert ids(rows.transform(lg.filter_energy, 0.5).transform(lg.filter_impact, None, 1.05)) == [1]
+    assert ids(lg.filter_id_prefix(rows, tile_id_prefix=" 5c00")) == [3]
     assert ids(lg.filter_id_prefix(rows, event_id_prefix="   ")) == [1, 2, 3]
     with pytest.raises(ValueError):
         lg.filter_time_range(rows, preset="3d")
@@ -87,6 +87,6 @@ def test_time_bounds_reach_the_parquet_scan(spark, scratch_dir):
     import os
     path = os.path.join(scratch_dir, "ledger")
     spark.createDataFrame(ROWS, SCHEMA).write.parquet(path)
-    plan = lg.filter_time_range(spark.read.parquet(path), since=dt.datetime(2024, 6, 2))._jdf \
+    plan = lg.filter_time_range(spark.read.parquet(path), since=dt.datetime(2025, 2, 11))._jdf \
         .queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(event_timestamp), GreaterThanOrEqual(event_timestamp" in plan

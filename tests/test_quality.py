@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from treadwatt import schemas
 from treadwatt.operators import ingest, publish, quality
 
-TILE = "a3f8c2d1-9b4e-4f1a-8c7d-2e6f5a4b3c1d"
+TILE = "e94b2f60-17c3-4d8a-a5b9-08f6c1d27e35"
 FIELDS = ["event_id", "tile_id", "mass_kg", "impact_multiplier", "event_timestamp"]
 
 
