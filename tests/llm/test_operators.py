@@ -351,6 +351,20 @@ def test_near_copies_stay_linked_when_many_of_them_are_in_the_pivot_sample(spark
     assert sum(got.values()) >= 0.9 * want.sum() > 0
 
 
+def test_lonely_pairs_just_above_the_limit_are_found(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "LEAST_PIVOTS", 2000)
+    rng = np.random.default_rng(8)
+    one, other = rng.normal(size=(2, 1500, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (other * one).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    held = np.concatenate([one, 0.935 * one + (1 - 0.935**2) ** 0.5 * other])
+    rows = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(held)], "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors.near_vectors(rows).collect()}
+    assert set(got.values()) <= {(0, i) for i in got} | {(1, i) for i in range(1500)}
+    assert sum(n for n, _ in got.values()) >= 0.99 * 3000
+
+
 def test_vectors_of_each_length_link_among_themselves(spark):
     rows = [(0, [1.0, 2.0, 3.0], 0), (1, [1.0, 2.0, 3.0], 0), (2, [1.0, 2.0, 3.1], 0), (3, [1.0, 2.0], 0), (4, [1.0, 2.1], 0), (5, [1.0, 2.0], 1)]
     got = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()

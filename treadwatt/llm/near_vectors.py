@@ -3,7 +3,7 @@
 Each vector is described by its nearest pivots, in order. Pivots are vectors of a sample, no two
 of them near-copies.
 Vectors are looked up in the inverted lists of those pivots; two that share enough of them are
-candidates, and their cosine decides."""
+candidates, and their cosine decides. One shared pivot is enough unless the caller asks for more."""
 
 from __future__ import annotations
 
@@ -20,8 +20,8 @@ from . import groups
 
 #: Bounds of the number of pivots, which otherwise is the square root of the number of vectors.
 LEAST_PIVOTS, MOST_PIVOTS = 64, 8192
-#: Nearest pivots that describe a vector, and how many of them two candidates share.
-NEAREST, SHARED = 8, 2
+#: Nearest pivots that describe a vector.
+NEAREST = 8
 #: Vectors compared in one task at a time.
 BLOCK = 2048
 
@@ -54,7 +54,7 @@ def _describe(pivots: dict[int, np.ndarray]):
     return run
 
 
-def _linked(least: float):
+def _linked(least: float, shared: int):
     """Counts and joins the links of one unit of an inverted list. A pair is judged in the list
     of the smallest pivot that it shares, so it counts once."""
 
@@ -71,7 +71,7 @@ def _linked(least: float):
             a += at
             both = (near[a][:, :, None] == near[b][:, None, :]).any(axis=2)
             smallest = np.where(both, near[a], np.iinfo(np.int32).max).min(axis=1)
-            wrong = (both.sum(axis=1) < min(SHARED, near.shape[1])) | (smallest != group["pivot"][0])
+            wrong = (both.sum(axis=1) < min(shared, near.shape[1])) | (smallest != group["pivot"][0])
             linked[a[wrong], b[wrong]] = False
         others = linked @ weight
         a, b = groups.spanning_links(linked, ids)
@@ -83,10 +83,11 @@ def _linked(least: float):
     return run
 
 
-def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
+def near_vectors(vectors: DataFrame, least: float = 0.93, shared: int = 1) -> DataFrame:
     """Near-duplicates among ``vectors`` (``vec_id``, ``embedding``, ``label``).
 
-    Vectors with equal labels and a cosine of ``least`` or more are linked. Returns per row
+    Vectors with equal labels and a cosine of ``least`` or more are linked if they have at least
+    ``shared`` of their nearest pivots in common; each one more loses links of lonely pairs. Returns per row
     ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the smallest
     ``vec_id`` reached through links, itself included) and ``kept`` (it is that one). Vectors
     that are null or zero, hold a null or a non-finite number, or have a null label or id link
@@ -112,7 +113,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     described = nodes.mapInPandas(_describe(pivots), T.StructType([*nodes.schema.fields, T.StructField("pivots", T.ArrayType(T.IntegerType()))]))
     listed = materialize(described).select("*", F.explode("pivots").alias("pivot")).withColumn("list", F.concat_ws(":", "label", F.size("embedding"), "pivot"))
     found = materialize(groups.each_group(groups.in_blocks(listed, "list", "node", F.lit(1), BLOCK), ["list", "low", "high"],
-                                          _linked(least), "node long, root long, links long"))
+                                          _linked(least, shared), "node long, root long, links long"))
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     joined = groups.components(found.select("node", "root"))
