@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from treadwatt.functions import ordering
 from treadwatt.operators import ledger as lg
 
 # Made-up facts: one below the activation threshold, two at the same time, and a name with wildcards.
@@ -63,6 +64,24 @@ def test_later_pages_are_cut_by_place_and_not_by_offset(spark, rows):
     assert lg.ledger_page(many, page=9).count() == 0
 
 
+@pytest.mark.parametrize("sort, direction", [("time", "desc"), ("time", "asc"), ("energy", "asc"), ("energy", "desc"), ("city", "asc"), ("id", "desc")])
+def test_a_deep_page_sorts_few_rows(spark, monkeypatch, sort, direction):
+    monkeypatch.setattr(ordering, "SORTED_AT_ONCE", 1000)
+    ranked = []
+    number = ordering.with_position
+    monkeypatch.setattr(ordering, "with_position", lambda df, *rest, **kw: ranked.append(df.count()) or number(df, *rest, **kw))
+    # A third of the rows share one value, and some have none.
+    value = "case when id % 3 = 0 then 7 when id % 10 = 1 then null else pmod(xxhash64(id), 5000) end"
+    many = spark.range(30_000).selectExpr("id", f"timestamp_seconds(1743000000 + {value}) as event_timestamp", f"cast({value} as string) as city",
+                                          f"if(id % 100 = 2, double('NaN'), {value} / 8) as calculated_energy_joules")
+    want = [r["id"] for r in many.orderBy(*lg.ledger_order(sort, direction)).select("id").collect()]
+    for page in (1, 40, 299, 599, 600):
+        got = lg.ledger_page(many, page=page, sort=sort, direction=direction).orderBy("position").collect()
+        assert [r["id"] for r in got] == want[page * 50:page * 50 + 50]
+        assert [r["position"] for r in got] == list(range(len(got)))
+    assert max(ranked) <= 1000
+
+
 def test_page_info_falls_back_to_last_page(rows):
     info = lg.ledger_page_info(rows, page=3, size=1).collect()[0]
     assert (info["total_elements"], info["total_pages"], info["page"], info["first"], info["last"]) == (3, 3, 2, False, True)

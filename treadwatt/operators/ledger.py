@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_AS_OF, MAX_BROADCAST_TILES, PAGE_SIZE_DEFAULT, PAGE_SIZE_MAX
-from ..functions.ordering import small_position, with_position
+from ..functions.ordering import rows_at, small_position
 from .dimensions import tile_sites
 
 LEDGER_COLUMNS = ("id", "event_id", "tile_id", "city", "location", "manufacturer_name", "mass_kg",
@@ -179,18 +179,21 @@ def clamp_size(size: int | None) -> int:
     return max(1, min(PAGE_SIZE_MAX, int(size)))
 
 
+def ascending(direction: str | None) -> bool:
+    return (direction or "").strip().lower() == "asc"
+
+
 def ledger_order(sort: str | None = None, direction: str | None = None) -> list[Column]:
     """Sort keys: the chosen column (ascending only for ``asc``), then ``id`` ascending."""
     col = F.col(sort_column(sort))
-    asc = (direction or "").strip().lower() == "asc"
-    return [col.asc_nulls_first() if asc else col.desc_nulls_last(), F.col("id").asc()]
+    return [col.asc_nulls_first() if ascending(direction) else col.desc_nulls_last(), F.col("id").asc()]
 
 
 def ledger_page(rows: DataFrame, page: int = 0, size: int | None = None, sort: str | None = None,
                 direction: str | None = None) -> DataFrame:
     """Rows at sorted places ``page*size`` .. ``page*size+size-1`` with their 0-based
     ``position`` in the page. Only the first page is a plain top list; for a later one, that
-    would bring all rows before it into one task."""
+    would bring all rows before it into one task, so the page is looked up by its place."""
     if page is None:
         page = 0
     if page < 0:
@@ -199,8 +202,7 @@ def ledger_page(rows: DataFrame, page: int = 0, size: int | None = None, sort: s
     order = ledger_order(sort, direction)
     if page == 0:
         return small_position(rows.orderBy(*order).limit(n), order)
-    place = F.col("position") - page * n
-    return with_position(rows, order, kind="long").filter(place.between(0, n - 1)).withColumn("position", place.cast("int"))
+    return rows_at(rows, sort_column(sort), "id", not ascending(direction), page * n, n)
 
 
 def ledger_page_info(rows: DataFrame, page: int = 0, size: int | None = None) -> DataFrame:
