@@ -121,6 +121,27 @@ def test_stream_equals_batch_and_restarts(spark, scratch_dir):
     assert got == want
 
 
+def test_idle_clients_leave_the_stream_state(spark, scratch_dir):
+    src, sink, ckpt = (os.path.join(scratch_dir, name) for name in ("requests", "sink", "ckpt"))
+    batches = [
+        [("blocked", t) for t in (0, 1, 2, 1200, 1201, 1202, 2400, 2401, 2402)] + [("gone", 0), ("back", 0)] + [("warned", t) for t in (0, 1, 2)],
+        [("busy", 9000)],
+        [("busy", 9070)],  # by now the stream knows that two hours have passed
+        [("busy", 9080), ("back", 9080), ("blocked", 9080), *[("warned", t) for t in (9080, 9081, 9082, 9500)]],
+    ]
+    rows = []
+    for number, batch in enumerate(batches):
+        new = [(len(rows) + i, T0 + dt.timedelta(seconds=t), "/api/v1/a", None, client) for i, (client, t) in enumerate(batch)]
+        rows += new
+        spark.createDataFrame(new, schemas.REQUESTS).coalesce(1).write.parquet(os.path.join(src, str(number)))
+        run_quota_stream(read_requests_stream(spark, os.path.join(src, "*")), sink, ckpt, SMALL, look_every_ms=1).awaitTermination(120)
+    got = {r["request_id"]: r["allowed"] for r in spark.read.parquet(sink).collect()}
+    assert got == brute_force(_micros(rows), SMALL)
+    assert not got[len(rows) - 1]  # the second penalty is longer than a new client's
+    held = spark.read.format("statestore").load(ckpt).select("key.*").collect()
+    assert sorted(r[0] for r in held) == ["back", "blocked", "busy", "warned"]
+
+
 def brute_force_state(rows, rules):
     machine = qt.QuotaMachine(rules)
     states = {}

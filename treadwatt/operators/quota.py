@@ -74,6 +74,14 @@ class QuotaMachine:
     def start(self, ts: int) -> ClientState:
         return ClientState(window_start=ts)
 
+    def forgotten_at(self, s: ClientState) -> int | None:
+        """The time from which a request is judged as if the client were new, unless it comes
+        before that one; None if the client is blocked for good."""
+        if s.permanently_blocked:
+            return None
+        reset = 0 if s.first_violation_at is None else s.first_violation_at + self.rules.reset_hours * 60 * MINUTE_MICROS
+        return max(s.window_start + self.rules.window_seconds * 1_000_000, s.penalty_until or 0, reset)
+
     def decide(self, s: ClientState, ts: int) -> bool:
         r = self.rules
         s.last_seen_at = ts
