@@ -259,8 +259,10 @@ def test_rare_words_decide_and_texts_are_described_whole(spark):
 
 # ---- rules on urls
 
-def test_url_rules_match_a_loop(spark, monkeypatch):
-    monkeypatch.setattr(url_rules, "SAMPLE", 20)
+@pytest.mark.parametrize("cuts, at_once", [(400, 1_000_000), (4, 5)])
+def test_url_rules_match_a_loop(spark, monkeypatch, cuts, at_once):
+    for name, value in (("SAMPLE", 20), ("CUTS", cuts), ("PAGES_AT_ONCE", at_once)):
+        monkeypatch.setattr(url_rules, name, value)
     rules = [("block", "net", "/"), ("allow", "a.net", "/en/"), ("block", "b.a.net", "/en/x"), ("allow", "org", "/fr/"), ("block", "org", "/fr/"), ("allow", None, "/")]
     urls = [f"http{s}://{h}{p}" for s in ("", "s") for h in ("A.net", "b.a.net", "xa.net", "org", "q.org", "net", "")
             for p in ("", "/", "/en/", "/en/xy?q=/fr/", "/fr/#a", "?x://org/fr/")] + [None, "", "no scheme", "http://a.net/"] * 2

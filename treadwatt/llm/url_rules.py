@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 #: Pages looked at to choose where the sorted order is cut into tasks. Affects balance only.
 SAMPLE = 2_000
-#: Most cuts, and so tasks, of the sorted order.
+#: Most cuts of the sorted order.
 CUTS = 400
+#: Pages between two cuts, on average, beyond which they are dealt to several tasks.
+PAGES_AT_ONCE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -70,14 +72,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     ``://`` has an empty host and path. Rules with a null in any column are ignored.
 
     The sorted order is cut between pages of one host too, so a host with most of the pages is
-    spread over many tasks; each rule goes to every part that its interval touches."""
+    spread over many tasks; each rule goes to every part that its interval touches. In a large table
+    the pages of a part are dealt out again, and each share gets the part's rules."""
     url, pattern = F.coalesce("url", F.lit("")), "://([^/?#]*)([^?#]*)"
     small = F.translate(F.regexp_extract(url, pattern, 1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     # Ids travel as text, since pandas turns numbers next to a null into floats.
     placed = (pages.select(F.col("page_id").cast("string"), small.alias("host"), F.regexp_extract(url, pattern, 2).alias("path"))
               .withColumn("key", _backwards(F.col("host"))).withColumn("_salt", F.xxhash64("page_id", "path")))
     order = F.concat("key", F.lit("\x00"), F.hex("_salt"))
-    every = max(1, pages.count() // SAMPLE)
+    total = pages.count()
+    every, shares = max(1, total // SAMPLE), total // (CUTS * PAGES_AT_ONCE) + 1
     # About SAMPLE short strings; a page_id that repeats very often still gives one.
     seen = placed.filter(F.pmod("_salt", F.lit(every)) == 0).select(order.alias("at")).distinct().sort("at").limit(4 * SAMPLE).toPandas()["at"]
     cuts = F.array(*map(F.lit, seen[::max(1, len(seen) // CUTS)])).cast("array<string>")
@@ -86,9 +90,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         return F.size(F.filter(cuts, lambda cut: cut <= at))
 
     by_host = rules.dropna(subset=["verdict", "host", "path"]).withColumn("key", _backwards(F.lower("host")))
-    spread = by_host.select(F.explode(F.sequence(part(F.col("key")), part(F.concat("key", F.lit("\U0010ffff"))))).alias("part"),
+    first, last = part(F.col("key")), part(F.concat("key", F.lit("\U0010ffff")))
+    spread = by_host.select(F.explode(F.sequence(first * F.lit(shares), last * F.lit(shares) + F.lit(shares - 1))).alias("part"),
                             "key", F.lit(None).cast("string").alias("page_id"), F.lower("host").alias("host"), "path", "verdict")
-    rows = placed.select(part(order).alias("part"), "key", "page_id", "host", "path", F.lit(None).cast("string").alias("verdict"))
+    share = F.pmod("_salt", F.lit(shares)).cast("int")
+    rows = placed.select((part(order) * F.lit(shares) + share).alias("part"), "key", "page_id", "host", "path", F.lit(None).cast("string").alias("verdict"))
     return (spread.unionByName(rows).repartition("part").sortWithinPartitions("part", "key", F.col("verdict").isNull())
             .mapInPandas(_sweep(default), "page_id string, host string, path string, rule string, verdict string")
             .withColumn("page_id", F.col("page_id").cast("long")))
