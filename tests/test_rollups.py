@@ -58,7 +58,7 @@ def test_tier_edges(spark):
     assert tiers == ["no_target", "insufficient", "partial", "partial", "viable"]
 
 
-def test_device_coverage(spark):
+def test_device_coverage(spark, monkeypatch):
     total = spark.createDataFrame([(0.05,)], "total_watt_hours double")
     devices = spark.createDataFrame([("a", "A", 0.01), ("b", "B", 0.0), ("c", "C", None)],
                                     "id string, name string, daily_required_wh double")
@@ -66,8 +66,10 @@ def test_device_coverage(spark):
     assert set(rows) == {"a", "b"}
     assert rows["a"]["runtime_days"] == pytest.approx(5.0) and rows["a"]["coverage_pct"] == pytest.approx(500.0)
     assert rows["b"]["coverage_pct"] is None and rows["b"]["tier"] == "no_target"
-    ranked = feasibility.rank_devices(feasibility.device_coverage(total, devices)).orderBy("position").collect()
-    assert [r["id"] for r in ranked] == ["a", "b", "c"]
+    for most in (feasibility.MAX_BROADCAST_DEVICES, 2):
+        monkeypatch.setattr(feasibility, "MAX_BROADCAST_DEVICES", most)
+        ranked = feasibility.rank_devices(feasibility.device_coverage(total, devices)).orderBy("position").collect()
+        assert [(r["position"], r["id"]) for r in ranked] == [(0, "a"), (1, "b"), (2, "c")]
 
 
 def test_site_feasibility(spark, sites):

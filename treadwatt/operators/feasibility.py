@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ordering import small_position, with_position
+from ..session import materialize
 from .metrics import activation_rate
 
-# Most devices that are broadcast, about 1 MB; a larger catalog is shuffled.
+# Most devices that are broadcast, about 1 MB, or ranked in one task; a larger catalog is shuffled.
 MAX_BROADCAST_DEVICES = 10_000
 
 
@@ -95,7 +96,9 @@ def rank_devices(coverage: DataFrame, order: str = "coverage") -> DataFrame:
         keys = [F.col("daily_required_wh").asc_nulls_last()] + tail
     else:
         keys = tail
-    return small_position(coverage, keys)
+    coverage = materialize(coverage)
+    few = coverage.limit(MAX_BROADCAST_DEVICES + 1).count() <= MAX_BROADCAST_DEVICES
+    return small_position(coverage, keys) if few else with_position(coverage, keys)
 
 
 LOCATION_ORDERS = ("wh_desc", "wh_asc", "joules_desc", "joules_asc", "name")
