@@ -16,8 +16,8 @@ SLOTS = 64
 #: A run of letters and marks, cut after 16; of scripts written without spaces, each sign.
 TOKEN = r"[⺀-퟿]|[^\s⺀-퟿]{1,16}"
 
-# A k-mer is one number: 39 bits of its hash, then 24 bits of its place in the text.
-_PLACE_BITS, _HASH_BITS = 24, 39
+# A k-mer is one number: 32 bits of its hash, then 31 bits of its place, enough for any text.
+_PLACE_BITS, _HASH_BITS = 31, 32
 _SLOT_SHIFT = _PLACE_BITS + _HASH_BITS - (SLOTS.bit_length() - 1)
 
 
